@@ -34,7 +34,7 @@ class HiringCatalog:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     # -- reads -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:

@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators import quality
-from hirelake.plans import approx, reports, trends
+from hirelake.operators.ingest import run_ingest, upsert_by_id
+from hirelake.plans import approx, ingest_reports, reports, trends
 from hirelake.session import configure
-from hirelake.tables import read_table
+from hirelake.tables import HIRED_EMPLOYEES, read_table
+from hirelake.workspace import Workspace
 
 
 def _hires(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,3 +224,111 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def utc_today() -> _dt.date:
     return _dt.datetime.now(_dt.timezone.utc).date()
+
+
+# -- ingest ---------------------------------------------------------------------
+
+def _batches(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(configure(spark), folder, "hire_batches")
+
+
+def batch_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each received batch classified by the shape checks alone."""
+    return ingest_reports.batch_gate(_batches(spark, folder))
+
+
+def batch_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per array element of every shape-valid batch."""
+    return ingest_reports.batch_records(_batches(spark, folder))
+
+
+def typed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Elements of shape-valid hire batches typed onto the hired_employees schema."""
+    return ingest_reports.typed_records(_batches(spark, folder))
+
+
+def batch_type_reject(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape-valid batches that ingest rejects whole because an element cannot be typed."""
+    return ingest_reports.batch_type_reject(_batches(spark, folder))
+
+
+def _ingested(spark: SparkSession, folder: str):
+    ws = Workspace.create(spark, "ingest").seed_from(folder)
+    result = run_ingest(ws.catalog, _batches(spark, folder), ws.quarantine_root)
+    return ws, result
+
+
+def ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every received batch into a fresh workspace and return one receipt per batch."""
+    _, result = _ingested(spark, folder)
+    return result.receipts
+
+
+def ingest_hired_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every batch; return the records appended to hired_employees."""
+    _, result = _ingested(spark, folder)
+    return result.appended["hired_employees"]
+
+
+def ingest_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every batch; return the records appended to departments."""
+    _, result = _ingested(spark, folder)
+    return result.appended["departments"]
+
+
+def ingest_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every batch; return the records appended to jobs."""
+    _, result = _ingested(spark, folder)
+    return result.appended["jobs"]
+
+
+def quarantine_hired_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every batch; return the hire records written to quarantine, with batch and position."""
+    _, result = _ingested(spark, folder)
+    return result.quarantined["hired_employees"]
+
+
+def hires_by_quarter_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every batch, then Report 1 over the tables as they now stand."""
+    ws, _ = _ingested(spark, folder)
+    cat = ws.catalog
+    return reports.hires_by_quarter(cat.table("hired_employees"), cat.table("departments"),
+                                    cat.table("jobs"))
+
+
+def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Incomplete records of accepted batches per target and null field."""
+    return ingest_reports.quarantine_reasons(ingest_reports.ingest_plan(_batches(spark, folder)))
+
+
+def late_batch_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Hire records arriving more than 30 days after their hire time."""
+    return ingest_reports.late_records(ingest_reports.ingest_plan(_batches(spark, folder)), 30)
+
+
+def ingest_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches, rejections, inserted and quarantined records per arrival date and target."""
+    return ingest_reports.daily_summary(ingest_reports.ingest_plan(_batches(spark, folder)), "day")
+
+
+def resent_employee_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming employee ids that hired_employees already holds."""
+    plan = ingest_reports.ingest_plan(_batches(spark, folder))
+    return ingest_reports.resent_employee_ids(plan, _hires(spark, folder))
+
+
+def replayed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads received more than once, under one batch id or several."""
+    return ingest_reports.replayed_batches(_batches(spark, folder))
+
+
+def upsert_hires_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge accepted hire records into hired_employees by id (latest arrival wins) and return the table."""
+    ws = Workspace.create(spark, "upsert").seed_from(folder, ("hired_employees",))
+    plan = ingest_reports.ingest_plan(_batches(spark, folder))
+    incoming = plan.records("hired_employees").where("complete")
+    cat = ws.catalog
+    merged = upsert_by_id(cat.table("hired_employees"), incoming, HIRED_EMPLOYEES.columns,
+                          ["received_at", "batch_id", "position"])
+    cat.replace("hired_employees", merged)
+    return cat.table("hired_employees")

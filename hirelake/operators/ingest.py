@@ -180,3 +180,22 @@ def run_ingest(catalog, batches: DataFrame, quarantine_root: str,
     return IngestResult(result_receipts,
                         {name: plan.appended(name) for name in plan.specs},
                         {name: plan.quarantined(name) for name in plan.specs})
+
+
+def upsert_by_id(stored: DataFrame, incoming: DataFrame, columns: list[str],
+                 order: list[str]) -> DataFrame:
+    """Merge ``incoming`` records into ``stored`` by ``id``, the latest record winning.
+
+    The winner per incoming id is the record with the greatest ``order``
+    tuple (e.g. received_at, batch_id, position), found with one partial
+    aggregation of a struct maximum rather than a window over each id.  Stored
+    rows whose id is null or not incoming stay as they are, repeats included;
+    stored rows with an incoming id are replaced by the single winner.
+    Running the merge twice gives the same table.
+    """
+    ranked = F.struct(*[F.col(c) for c in order], F.struct(*[F.col(c) for c in columns]).alias("_r"))
+    winners = (incoming.where(F.col("id").isNotNull()).groupBy("id")
+               .agg(F.max(ranked).alias("_w"))
+               .select(*[F.col(f"_w._r.{c}").alias(c) for c in columns]))
+    kept = stored.join(winners.select("id"), "id", "left_anti").select(*columns)
+    return kept.unionByName(winners)
