@@ -18,11 +18,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators import quality
+from hirelake.operators import bulk, quality, snapshots
 from hirelake.operators.ingest import run_ingest, upsert_by_id
 from hirelake.plans import approx, ingest_reports, reports, trends
 from hirelake.session import configure
-from hirelake.tables import HIRED_EMPLOYEES, read_table
+from hirelake.sources import csv_files
+from hirelake.tables import HIRED_EMPLOYEES, HIRING_TABLES, read_table
 from hirelake.workspace import Workspace
 
 
@@ -332,3 +333,62 @@ def upsert_hires_by_id(spark: SparkSession, folder: str) -> DataFrame:
                           ["received_at", "batch_id", "position"])
     cat.replace("hired_employees", merged)
     return cat.table("hired_employees")
+
+
+# -- bulk loads from CSV ------------------------------------------------------------
+
+def _uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(configure(spark), folder, "csv_uploads")
+
+
+def csv_file_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a load would take or reject each uploaded CSV file, and why."""
+    return csv_files.file_verdicts(_uploads(spark, folder), HIRING_TABLES)
+
+
+def _loaded(spark: SparkSession, folder: str, tables: list[str] | None = None):
+    ws = Workspace.create(spark, "csvload")
+    summary = bulk.load_tables(ws.catalog, _uploads(spark, folder), tables)
+    return ws, summary
+
+
+def csv_load_hired_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace hired_employees from its uploaded CSV files; return the loaded table."""
+    ws, _ = _loaded(spark, folder, ["hired_employees"])
+    return ws.catalog.table("hired_employees")
+
+
+def csv_load_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace departments from its uploaded CSV files; return the loaded table."""
+    ws, _ = _loaded(spark, folder, ["departments"])
+    return ws.catalog.table("departments")
+
+
+def csv_load_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all three tables from their CSV files; files loaded and rejected and rows per table."""
+    _, summary = _loaded(spark, folder)
+    return summary
+
+
+def hires_by_quarter_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all three tables from CSV, then Report 1 over what was loaded."""
+    ws, _ = _loaded(spark, folder)
+    cat = ws.catalog
+    return reports.hires_by_quarter(cat.table("hired_employees"), cat.table("departments"),
+                                    cat.table("jobs"))
+
+
+# -- snapshots -------------------------------------------------------------------
+
+def backup_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot hired_employees under today's UTC date and return the snapshot read back."""
+    ws = Workspace.create(spark, "backup").seed_from(folder, ("hired_employees",))
+    today = snapshots.utc_today()
+    snapshots.backup_tables(ws.catalog, ws.backup_root, ["hired_employees"], today)
+    return snapshots.read_snapshot(spark, ws.backup_root, "hired_employees", today)
+
+
+def backup_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot every hiring table under one shared date; rows per snapshot."""
+    ws = Workspace.create(spark, "backup").seed_from(folder)
+    return snapshots.backup_tables(ws.catalog, ws.backup_root, None, snapshots.utc_today())
