@@ -38,6 +38,12 @@ class HiringCatalog:
 
     # -- reads -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
+        """Read a table, refreshing its file listing first.
+
+        Streaming micro-batches write through a cloned session, so another
+        session's cached listing of the table may be stale.
+        """
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def row_counts(self) -> DataFrame:

@@ -115,3 +115,24 @@ def restore_tables(catalog: HiringCatalog, backup_root: str, date: _dt.date,
     conformed = {name: df.to(catalog.specs[name].schema) for name, df in snapshots.items()}
     catalog.replace_all(conformed)
     return catalog.row_counts().where(F.col("table_name").isin(*names))
+
+
+def copy_count_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Records whose number of copies differs between two states of a table.
+
+    A record is the tuple of all columns, nulls equal to nulls.  Returns the
+    columns plus ``before_copies`` and ``after_copies`` (0 when absent).  Each
+    side is counted with a partial aggregation, so heavily repeated records
+    collapse before the shuffle, and the counts meet in one full outer join
+    on null-safe equality.
+    """
+    cols = before.columns
+    b = before.groupBy(*cols).agg(F.count(F.lit(1)).alias("before_copies"))
+    a = (after.groupBy(*cols).agg(F.count(F.lit(1)).alias("after_copies"))
+         .select(*[F.col(c).alias(f"_after_{c}") for c in cols], "after_copies"))
+    cond = [F.col(c).eqNullSafe(F.col(f"_after_{c}")) for c in cols]
+    joined = b.join(a, cond, "full_outer")
+    return (joined.select(*[F.coalesce(F.col(c), F.col(f"_after_{c}")).alias(c) for c in cols],
+                          F.coalesce("before_copies", F.lit(0)).cast("bigint").alias("before_copies"),
+                          F.coalesce("after_copies", F.lit(0)).cast("bigint").alias("after_copies"))
+            .where(F.col("before_copies") != F.col("after_copies")))
