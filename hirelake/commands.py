@@ -18,9 +18,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators import bulk, quality, snapshots
+from hirelake.operators import bulk, identity, quality, snapshots
 from hirelake.operators.ingest import run_ingest, upsert_by_id
-from hirelake.plans import approx, ingest_reports, reports, trends
+from hirelake.plans import approx, forecast, ingest_reports, reports, stored, trends
+from hirelake.sources import exports
 from hirelake.session import configure
 from hirelake.sources import csv_files
 from hirelake.tables import HIRED_EMPLOYEES, HIRING_TABLES, read_table
@@ -392,3 +393,51 @@ def backup_all(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot every hiring table under one shared date; rows per snapshot."""
     ws = Workspace.create(spark, "backup").seed_from(folder)
     return snapshots.backup_tables(ws.catalog, ws.backup_root, None, snapshots.utc_today())
+
+
+# -- identities, stored reports, exports, forecasts ------------------------------
+
+def distinct_hires(spark: SparkSession, folder: str) -> DataFrame:
+    """Write hired_employees without exact repeated rows to a table and return it."""
+    ws = Workspace.create(spark, "distinct")
+    ws.catalog.replace("hired_employees", quality.distinct_rows(_hires(spark, folder)))
+    return ws.catalog.table("hired_employees")
+
+
+def potential_duplicate_hires(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct employee ids sharing a normalized name and the exact hire time."""
+    return identity.potential_duplicates(_hires(spark, folder))
+
+
+def employee_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee ids grouped into identities by shared normalized name and hire time, transitively."""
+    return identity.connected_ids(_hires(spark, folder))
+
+
+def stored_sql_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the stored SQL file of Report 1 against the tables of ``folder``."""
+    hires, departments, jobs = _dims(spark, folder)
+    token = Workspace.token()
+    views = {}
+    for name, df in (("hired_employees", hires), ("departments", departments), ("jobs", jobs)):
+        views[name] = f"{name}_{token}"
+        df.createOrReplaceTempView(views[name])
+    return stored.run_report(spark, "hires_by_quarter", views)
+
+
+def report_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write Report 1 as JSON lines (null cells kept) to an output folder; return the lines."""
+    ws = Workspace.create(spark, "export")
+    out = f"{ws.root}/reports/hires_by_quarter"
+    exports.write_json_lines(reports.hires_by_quarter(*_dims(spark, folder)), out)
+    return spark.read.text(out).withColumnRenamed("value", "json")
+
+
+def forecast_department_hires(spark: SparkSession, folder: str) -> DataFrame:
+    """Next four quarters of hires per department: linear trend plus quarterly seasonality."""
+    return forecast.forecast_hires(_hires(spark, folder), horizon=4, history_quarters=12)
+
+
+def ingest_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly ingest volume and rejections per target, scored against the target's normal."""
+    return ingest_reports.volume_anomalies(ingest_reports.ingest_plan(_batches(spark, folder)))

@@ -130,3 +130,48 @@ def replayed_batches(batches: DataFrame) -> DataFrame:
 def ingest_plan(batches: DataFrame) -> IngestPlan:
     """The ingest outcome of ``batches`` with the hiring schemas (nothing written)."""
     return plan_ingest(batches, HIRING_TABLES)
+
+
+def hourly_volume(plan: IngestPlan) -> DataFrame:
+    """``(window_start, target, batches, records, rejected)`` per UTC arrival hour with any batch."""
+    counts = plan.batch_counts()
+    return (counts.groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "target")
+            .agg(F.count(F.lit(1)).alias("batches"),
+                 F.sum(F.col("complete_records") + F.col("incomplete_records")).cast("bigint")
+                 .alias("records"),
+                 F.count_if(F.col("status") != OK).alias("rejected")))
+
+
+def volume_anomalies(plan: IngestPlan, z: float = 3.5) -> DataFrame:
+    """Hours whose ingest volume or rejection rate departs from the target's normal.
+
+    Normal volume is the median of records per active hour for the target,
+    with the median absolute deviation (scaled by 1.4826) as its spread; an
+    hour is a volume anomaly when its robust z-score exceeds ``z``.  The
+    normal rejection rate is the target's overall share of rejected batches;
+    an hour is a rejection anomaly when its rejected count exceeds the
+    binomial expectation by more than ``z`` standard deviations.  Every active
+    hour is returned with its scores and ``is_anomaly``.
+    """
+    hourly = hourly_volume(plan)
+    centre = hourly.groupBy("target").agg(
+        F.percentile_approx("records", 0.5, 10_000).alias("median_records"),
+        (F.sum("rejected") / F.sum("batches")).alias("reject_rate"))
+    spread = (hourly.join(centre, "target")
+              .groupBy("target")
+              .agg(F.percentile_approx(F.abs(F.col("records") - F.col("median_records")), 0.5, 10_000)
+                   .alias("mad")))
+    scored = hourly.join(centre, "target").join(spread, "target")
+    sigma = F.greatest(F.col("mad") * 1.4826, F.lit(1.0))
+    volume_score = (F.col("records") - F.col("median_records")) / sigma
+    expected_rejects = F.col("batches") * F.col("reject_rate")
+    reject_sd = F.sqrt(F.greatest(expected_rejects * (1 - F.col("reject_rate")), F.lit(0.25)))
+    reject_score = (F.col("rejected") - expected_rejects) / reject_sd
+    return scored.select(
+        "window_start", "target", "batches", "records", "rejected",
+        F.col("median_records").cast("double").alias("expected_records"),
+        volume_score.alias("volume_score"),
+        (F.col("rejected") / F.col("batches")).alias("reject_rate"),
+        F.col("reject_rate").alias("expected_reject_rate"),
+        reject_score.alias("reject_score"),
+        ((F.abs(volume_score) > z) | (reject_score > z)).alias("is_anomaly"))

@@ -35,6 +35,10 @@ class Workspace:
     def landing_root(self) -> str:
         return f"{self.root}/landing"
 
+    @staticmethod
+    def token() -> str:
+        return uuid.uuid4().hex[:10]
+
     @classmethod
     def create(cls, spark: SparkSession, label: str) -> "Workspace":
         configure(spark)
