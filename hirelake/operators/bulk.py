@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.catalog import HiringCatalog
+from hirelake.session import new_work_dir, stage
 from hirelake.sources.csv_files import ACCEPTED, accepted_rows, file_verdicts
 
 
@@ -24,9 +25,9 @@ def load_tables(catalog: HiringCatalog, files: DataFrame, tables: list[str] | No
     spark = files.sparkSession
     names = tables or list(catalog.specs)
     specs = {name: catalog.specs[name] for name in names}
-    # Split and type every file once; both the verdicts and the loaded rows
-    # read this copy, and the checkpoint cuts the lineage back to the files.
-    files = files.where(F.col("target").isin(*names)).checkpoint()
+    # One stable copy of the files of this load: the verdicts and the loaded
+    # rows both read it, and it cuts the lineage back to the upload source.
+    files = stage(files.where(F.col("target").isin(*names)), new_work_dir(spark, "csv-stage"))
     catalog.replace_all({name: accepted_rows(files, spec) for name, spec in specs.items()})
     verdicts = file_verdicts(files, specs)
     per_table = verdicts.groupBy("target").agg(

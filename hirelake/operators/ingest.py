@@ -29,6 +29,7 @@ from hirelake.functions.predicates import all_present
 from hirelake.functions.time import iso_timestamp
 from hirelake.operators.batches import (
     OK, UNKNOWN_TARGET, explode_typed, final_status, gate, type_items)
+from hirelake.session import new_work_dir, stage
 from hirelake.sources.batches import one_delivery_per_batch
 from hirelake.tables import HIRING_TABLES, TableSpec
 
@@ -147,9 +148,10 @@ def run_ingest(catalog, batches: DataFrame, quarantine_root: str,
                now: _dt.datetime | None = None, max_records: int = 1000) -> IngestResult:
     """Ingest batches into ``catalog``: append, quarantine, and return receipts.
 
-    The typed batches are checkpointed to the shared folder first, so every
-    output is computed from one stable copy and a lost executor does not
-    re-parse payloads against a half-written table.  Then each target gets
+    The typed batches are staged as Parquet in the shared folder first, so
+    every output is computed from one stable copy (payloads are parsed and
+    typed once) and a lost executor does not re-parse payloads against a
+    half-written table.  Then each target gets
     one append, all quarantined records are written in one JSON job
     (partitioned by quarantine file name, nulls kept, times as ISO-8601 UTC
     text), and receipts are returned.
@@ -159,8 +161,10 @@ def run_ingest(catalog, batches: DataFrame, quarantine_root: str,
     run_stamp = now.strftime("%Y%m%d-%H%M%S")
     run_token = uuid.uuid4().hex
     plan = plan_ingest(batches, catalog.specs, max_records)
-    plan = IngestPlan({k: v.drop("payload", "_items").checkpoint() for k, v in plan.typed.items()},
-                      plan.other.drop("payload", "_items").checkpoint(), plan.specs)
+    staging = new_work_dir(spark, "ingest-stage")
+    plan = IngestPlan({k: stage(v.drop("payload", "_items"), f"{staging}/{k}")
+                       for k, v in plan.typed.items()},
+                      stage(plan.other.drop("payload", "_items"), f"{staging}/_other"), plan.specs)
 
     quarantine_parts = []
     for name, spec in plan.specs.items():

@@ -79,3 +79,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
     return f"{shared_dir(spark)}/hirelake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, folder: str):
+    """Write ``df`` as Parquet under ``folder`` (a new path) and return it read back.
+
+    A written copy in the shared folder cuts the lineage like ``checkpoint()``
+    does, but stores rows in a compact columnar form, which matters for
+    nested arrays such as typed batches.
+    """
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

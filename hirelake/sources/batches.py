@@ -38,7 +38,15 @@ def read_request_files(spark: SparkSession, path: str, target: str) -> DataFrame
 def one_delivery_per_batch(batches: DataFrame) -> DataFrame:
     """Keep one row per ``batch_id``; redelivered copies are identical rows.
 
-    Spark hash-partitions the result by ``batch_id``, and later per-batch steps
-    reuse that partitioning instead of shuffling again.
+    Batches are few but large, and parsing and typing them is CPU-bound, so
+    the rows are hash-partitioned by ``batch_id`` over as many partitions as
+    the cluster has cores (an explicit count, which adaptive execution does
+    not coalesce into a handful of large partitions).  The deduplication
+    reuses that partitioning, and so do later per-batch steps.
     """
-    return batches.dropDuplicates(["batch_id"])
+    if batches.isStreaming:
+        return batches.dropDuplicates(["batch_id"])
+    spark = batches.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return batches.repartition(parts, "batch_id").dropDuplicates(["batch_id"])
