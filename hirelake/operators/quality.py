@@ -1,6 +1,6 @@
 """Data checks on the hiring tables: completeness, replays, conflicts, orphans and nulls.
 
-The tables enforce no key and no reference, so these checks are how a team
+The tables enforce no key and no foreign key, so these checks are how a team
 sees what the reports are built on.  Group-by checks use null-safe grouping
 (a null equals a null) and partial aggregation, so a record copied many times
 collapses map-side before any shuffle.

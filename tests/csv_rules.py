@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from ingest_reference import LO, HI, parse_time
+from ingest_rules import LO, HI, parse_time
 
 SCHEMAS = {
     "hired_employees": ["int", "string", "timestamp", "int", "int"],

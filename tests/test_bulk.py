@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-import csv_reference as ref
+import csv_rules as ref
 from conftest import normalize
 from hirelake import commands
 from hirelake.catalog import HiringCatalog
@@ -26,7 +26,7 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def test_file_check_matches_reference(spark, folder):
+def test_file_check_matches_rules(spark, folder):
     expected = []
     for path, target, content in upload_rows(folder):
         status, n, first_bad, _ = ref.check_file(content, target)
@@ -35,7 +35,7 @@ def test_file_check_matches_reference(spark, folder):
     assert normalize(got) == normalize(expected)
 
 
-def test_loaded_rows_match_reference(spark, folder):
+def test_loaded_rows_match_rules(spark, folder):
     expected = {"hired_employees": [], "departments": [], "jobs": []}
     for _, target, content in upload_rows(folder):
         status, _, _, rows = ref.check_file(content, target)

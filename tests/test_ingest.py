@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import Row
 
-import ingest_reference as ref
+import ingest_rules as ref
 from conftest import normalize
 from hirelake import commands
 from hirelake.catalog import HiringCatalog
@@ -31,7 +31,7 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def test_gate_matches_reference(spark, folder):
+def test_gate_matches_rules(spark, folder):
     rows = batch_rows(folder)
     got = commands.batch_gate(spark, folder).collect()
     expected = []
@@ -43,13 +43,13 @@ def test_gate_matches_reference(spark, folder):
     assert normalize(got) == normalize(expected)
 
 
-def test_receipt_counts_match_reference(spark, folder):
+def test_receipt_counts_match_rules(spark, folder):
     rows = batch_rows(folder)
     got = [tuple(r)[:5] for r in commands.ingest_batches(spark, folder).collect()]
     assert normalize(got) == normalize(ref.expected_receipts(rows))
 
 
-def test_typed_records_match_reference(spark, folder):
+def test_typed_records_match_rules(spark, folder):
     rows = batch_rows(folder)
     got = commands.typed_records(spark, folder).collect()
     expected = []
