@@ -6,7 +6,7 @@ computed map-side and only small per-group states are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.time import year_of
@@ -38,12 +38,14 @@ def frequent_jobs(hires: DataFrame, share: float = 0.0175) -> DataFrame:
 
     Job ids are few, so an exact partial aggregation is both cheaper and more
     precise than a frequency sketch: each task sends one count per job id.
-    The total is a scalar subquery over the same aggregated rows.
+    The total is a window sum over those aggregated rows (one per job id), so
+    the fact table is scanned once.
     """
     counts = (hires.where(F.col("job_id").isNotNull())
               .groupBy("job_id").agg(F.count(F.lit(1)).alias("hires")))
-    total = counts.agg(F.sum("hires")).scalar()
-    return counts.where(F.col("hires") >= total * F.lit(share))
+    total = F.sum("hires").over(Window.partitionBy())
+    return (counts.withColumn("_total", total)
+            .where(F.col("hires") >= F.col("_total") * F.lit(share)).drop("_total"))
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -22,7 +22,7 @@ partial (map-side) aggregation before the only shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.time import in_year, quarter_of, year_of
@@ -112,14 +112,11 @@ def departments_above_mean(hires: DataFrame, departments: DataFrame,
     counts = facts.groupBy("department_id").agg(
         F.count_if(counted).alias("hires_count"),
         F.count_if(in_base).alias("base_count"))
-    baseline = counts.where(F.col("base_count") > 0)
-    kept = counts.where(F.col("hires_count") > 0) if count_year is not None else counts
-    return _report2(kept, departments, baseline)
-
-
-def _report2(counts: DataFrame, departments: DataFrame, baseline: DataFrame) -> DataFrame:
-    mean = baseline.agg(F.avg("base_count")).scalar()
-    kept = counts.where(F.col("hires_count") > mean)
+    # The mean runs over the aggregated rows, one per department id, so the
+    # fact table is scanned once; a scalar subquery would scan it again.
+    everyone = Window.partitionBy()
+    mean = F.avg(F.when(F.col("base_count") > 0, F.col("base_count"))).over(everyone)
+    kept = counts.withColumn("mean", mean).where(F.col("hires_count") > F.col("mean"))
     labels = small_side(departments.select("id", "department"))
     joined = kept.join(labels, kept["department_id"] == labels["id"], "inner")
     return (joined.select(F.col("department_id").alias("id"), "department",
@@ -132,10 +129,9 @@ def departments_above_year_mean(hires: DataFrame, departments: DataFrame) -> Dat
     counts = (hires.where(F.col("department_id").isNotNull() & F.col("datetime").isNotNull())
                    .groupBy(year_of("datetime").alias("year"), "department_id")
                    .agg(F.count(F.lit(1)).alias("hires_count")))
-    means = counts.groupBy("year").agg(F.avg("hires_count").alias("mean"))
-    # One row per year: adaptive execution broadcasts it from its measured size.
-    kept = (counts.join(means, "year")
-                  .where(F.col("hires_count") > F.col("mean")))
+    # Per-year mean over the aggregated (year, department) rows: one scan.
+    mean = F.avg("hires_count").over(Window.partitionBy("year"))
+    kept = counts.withColumn("mean", mean).where(F.col("hires_count") > F.col("mean"))
     labels = small_side(departments.select("id", "department"))
     joined = kept.join(labels, kept["department_id"] == labels["id"], "inner")
     return (joined.select("year", F.col("department_id").alias("id"), "department",
