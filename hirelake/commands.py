@@ -254,8 +254,15 @@ def batch_type_reject(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_reports.batch_type_reject(_batches(spark, folder))
 
 
-def _ingested(spark: SparkSession, folder: str):
-    ws = Workspace.create(spark, "ingest").seed_from(folder)
+def _ingested(spark: SparkSession, folder: str, with_current_rows: bool = False):
+    """Ingest every batch into a fresh workspace.
+
+    The target tables start empty unless ``with_current_rows`` copies the
+    folder's tables in first; the appended rows are the same either way.
+    """
+    ws = Workspace.create(spark, "ingest")
+    if with_current_rows:
+        ws.seed_from(folder)
     result = run_ingest(ws.catalog, _batches(spark, folder), ws.quarantine_root)
     return ws, result
 
@@ -292,7 +299,7 @@ def quarantine_hired_employees(spark: SparkSession, folder: str) -> DataFrame:
 
 def hires_by_quarter_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every batch, then Report 1 over the tables as they now stand."""
-    ws, _ = _ingested(spark, folder)
+    ws, _ = _ingested(spark, folder, with_current_rows=True)
     cat = ws.catalog
     return reports.hires_by_quarter(cat.table("hired_employees"), cat.table("departments"),
                                     cat.table("jobs"))
@@ -326,14 +333,13 @@ def replayed_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_hires_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """Merge accepted hire records into hired_employees by id (latest arrival wins) and return the table."""
-    ws = Workspace.create(spark, "upsert").seed_from(folder, ("hired_employees",))
+    ws = Workspace.create(spark, "upsert")
     plan = ingest_reports.ingest_plan(_batches(spark, folder))
     incoming = plan.records("hired_employees").where("complete")
-    cat = ws.catalog
-    merged = upsert_by_id(cat.table("hired_employees"), incoming, HIRED_EMPLOYEES.columns,
+    merged = upsert_by_id(_hires(spark, folder), incoming, HIRED_EMPLOYEES.columns,
                           ["received_at", "batch_id", "position"])
-    cat.replace("hired_employees", merged)
-    return cat.table("hired_employees")
+    ws.catalog.replace("hired_employees", merged)
+    return ws.catalog.table("hired_employees")
 
 
 # -- bulk loads from CSV ------------------------------------------------------------

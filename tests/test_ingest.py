@@ -157,3 +157,25 @@ def test_edge_batches(spark, tmp_path):
     texts = [json.loads(r.value) for r in written]
     assert any(t.get("department", "absent") is None and "id" in t for t in texts)
     assert any(t.get("datetime", "absent") is None and t.get("name") == " f " for t in texts)
+
+
+def test_upsert_latest_arrival_wins(spark):
+    import datetime as dt
+    from hirelake.operators.ingest import upsert_by_id
+    from hirelake.tables import HIRED_EMPLOYEES
+    t0, t1 = dt.datetime(2021, 1, 1), dt.datetime(2021, 6, 1)
+    stored = spark.createDataFrame([
+        (1, "old", t0, 1, 1), (1, "old", t0, 1, 1), (2, "keep", t0, 2, 2), (2, "keep", t0, 2, 2),
+        (None, "no id", t0, 3, 3)], HIRED_EMPLOYEES.schema)
+    incoming = spark.createDataFrame([
+        (1, "early", t0, 1, 1, t0, "b-9", 0),
+        (1, "late-small-batch", t0, 1, 1, t1, "b-1", 5),
+        (1, "late-big-batch", t0, 1, 1, t1, "b-2", 0),
+        (3, "first", t0, 1, 1, t0, "b-1", 1),
+        (3, "second", t0, 1, 1, t0, "b-1", 2)],
+        "id BIGINT, name STRING, datetime TIMESTAMP, department_id BIGINT, job_id BIGINT, "
+        "received_at TIMESTAMP, batch_id STRING, position BIGINT")
+    merged = upsert_by_id(stored, incoming, HIRED_EMPLOYEES.columns,
+                          ["received_at", "batch_id", "position"])
+    got = sorted((r.id or 0, r.name) for r in merged.collect())
+    assert got == [(0, "no id"), (1, "late-big-batch"), (2, "keep"), (2, "keep"), (3, "second")]
