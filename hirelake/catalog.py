@@ -64,9 +64,12 @@ class HiringCatalog:
             empty.write.format("parquet").saveAsTable(self.qualified(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows without deduplicating; the table is created if missing."""
-        self.create_empty(name)
-        self._conform(name, df).write.insertInto(self.qualified(name))
+        """Append rows without deduplicating; the first append creates the table."""
+        rows = self._conform(name, df)
+        if self.exists(name):
+            rows.write.insertInto(self.qualified(name))
+        else:
+            rows.write.format("parquet").saveAsTable(self.qualified(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a table's whole contents; on failure the old table stays."""

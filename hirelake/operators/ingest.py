@@ -160,11 +160,15 @@ def run_ingest(catalog, batches: DataFrame, quarantine_root: str,
     now = now or _dt.datetime.now(_dt.timezone.utc)
     run_stamp = now.strftime("%Y%m%d-%H%M%S")
     run_token = uuid.uuid4().hex
-    plan = plan_ingest(batches, catalog.specs, max_records)
     staging = new_work_dir(spark, "ingest-stage")
-    plan = IngestPlan({k: stage(v.drop("payload", "_items"), f"{staging}/{k}")
-                       for k, v in plan.typed.items()},
-                      stage(plan.other.drop("payload", "_items"), f"{staging}/_other"), plan.specs)
+    # Deduplicate and parse once; every target's typing reads this copy.
+    gated = stage(gate(one_delivery_per_batch(batches), max_records).drop("payload"),
+                  f"{staging}/_gated")
+    specs = catalog.specs
+    other = gated.where(~F.col("target").isin(*specs.keys()) | F.col("target").isNull())
+    plan = IngestPlan({k: stage(type_items(gated, spec).drop("_items"), f"{staging}/{k}")
+                       for k, spec in specs.items()},
+                      stage(other.drop("_items"), f"{staging}/_other"), specs)
 
     quarantine_parts = []
     for name, spec in plan.specs.items():
