@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,11 @@ def nfkc(names: pd.Series) -> pd.Series:
     return names.map(lambda s: unicodedata.normalize("NFKC", s) if isinstance(s, str) else None)
 
 
+def _fold(col: Column) -> Column:
+    trimmed = F.regexp_replace(F.lower(col), r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(trimmed, r"(?U)\s+", " ")
+
+
 def name_key(name: Column | str) -> Column:
     """Matching key of a name: NFKC, lower case, trimmed, inner white space collapsed to one space.
 
@@ -23,6 +28,17 @@ def name_key(name: Column | str) -> Column:
     case folding and white space use Spark's own functions.
     """
     col = F.col(name) if isinstance(name, str) else name
-    folded = F.lower(nfkc(col))
-    trimmed = F.regexp_replace(folded, r"(?U)^\s+|\s+$", "")
-    return F.regexp_replace(trimmed, r"(?U)\s+", " ")
+    return _fold(nfkc(col))
+
+
+def with_name_key(df: DataFrame, name: str = "name", out: str = "name_key") -> DataFrame:
+    """``df`` with the :func:`name_key` of column ``name`` added as ``out``.
+
+    NFKC leaves ASCII text unchanged, so only rows whose name holds a
+    non-ASCII character are sent through the Python normal form; the rest
+    stay in generated JVM code.
+    """
+    ascii_only = F.coalesce(F.col(name).rlike(r"^[\x00-\x7F]*$"), F.lit(True))
+    plain = df.where(ascii_only).withColumn(out, _fold(F.col(name)))
+    other = df.where(~ascii_only).withColumn(out, name_key(name))
+    return plain.unionByName(other)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelake.catalog import HiringCatalog
 from hirelake.session import new_work_dir, stage
-from hirelake.sources.csv_files import ACCEPTED, accepted_rows, file_verdicts
+from hirelake.sources.csv_files import ACCEPTED, records, rows_of_good_files, verdicts_from_records
 
 
 def load_tables(catalog: HiringCatalog, files: DataFrame, tables: list[str] | None = None) -> DataFrame:
@@ -25,12 +25,17 @@ def load_tables(catalog: HiringCatalog, files: DataFrame, tables: list[str] | No
     spark = files.sparkSession
     names = tables or list(catalog.specs)
     specs = {name: catalog.specs[name] for name in names}
-    # One stable copy of the files of this load: the verdicts and the loaded
-    # rows both read it, and it cuts the lineage back to the upload source.
-    files = stage(files.where(F.col("target").isin(*names)), new_work_dir(spark, "csv-stage"))
-    catalog.replace_all({name: accepted_rows(files, spec) for name, spec in specs.items()})
-    verdicts = file_verdicts(files, specs)
-    per_table = verdicts.groupBy("target").agg(
+    staging = new_work_dir(spark, "csv-stage")
+    # Split and type every file once: the typed records are staged in the
+    # shared folder, and both the file verdicts and the loaded rows read them.
+    recs = {name: stage(records(files.where(F.col("target") == name), spec), f"{staging}/{name}")
+            for name, spec in specs.items()}
+    catalog.replace_all({name: rows_of_good_files(recs[name], spec) for name, spec in specs.items()})
+    verdicts = [verdicts_from_records(files, recs[name], name) for name in names]
+    per_table = verdicts[0]
+    for part in verdicts[1:]:
+        per_table = per_table.unionByName(part)
+    per_table = per_table.groupBy("target").agg(
         F.count_if(F.col("status") == ACCEPTED).alias("files_loaded"),
         F.count_if(F.col("status") != ACCEPTED).alias("files_rejected"))
     counts = catalog.row_counts().where(F.col("table_name").isin(*names))

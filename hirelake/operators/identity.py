@@ -18,16 +18,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import name_key
+from hirelake.functions.text import with_name_key
 
 MAX_ROUNDS = 100
 
 
 def keyed_hires(hires: DataFrame) -> DataFrame:
     """``(id, name_key, datetime)`` of rows with an id, a time and a non-empty name key."""
-    keyed = (hires.where(F.col("id").isNotNull() & F.col("name").isNotNull()
-                         & F.col("datetime").isNotNull())
-             .select("id", name_key("name").alias("name_key"), "datetime"))
+    present = hires.where(F.col("id").isNotNull() & F.col("name").isNotNull()
+                          & F.col("datetime").isNotNull()).select("id", "name", "datetime")
+    keyed = with_name_key(present).select("id", "name_key", "datetime")
     return keyed.where(F.length("name_key") > 0)
 
 

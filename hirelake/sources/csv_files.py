@@ -88,6 +88,19 @@ def records(files: DataFrame, spec: TableSpec) -> DataFrame:
     return parsed.select("file_path", "record", ok.alias("ok"), *values)
 
 
+def verdicts_from_records(files: DataFrame, recs: DataFrame, target: str) -> DataFrame:
+    """Per-file verdicts of one target from its typed records (see :func:`records`)."""
+    per_file = recs.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min(F.when(~F.col("ok"), F.col("record"))).alias("first_bad"))
+    mine = files.where(F.col("target") == target).select("file_path", "target")
+    return mine.join(per_file, "file_path", "left").select(
+        "file_path", "target",
+        F.when(F.col("first_bad").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("status"),
+        F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
+        F.col("first_bad").cast("bigint"))
+
+
 def file_verdicts(files: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
     """``(file_path, target, status, records, first_bad)``: whether a load would take each file.
 
@@ -95,18 +108,8 @@ def file_verdicts(files: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
     number of the first bad record (the first line being 1), NULL when the
     file loads.  A target outside ``specs`` is rejected with NULL first_bad.
     """
-    parts = []
-    for name, spec in specs.items():
-        recs = records(files.where(F.col("target") == name), spec)
-        per_file = recs.groupBy("file_path").agg(
-            F.count(F.lit(1)).alias("records"),
-            F.min(F.when(~F.col("ok"), F.col("record"))).alias("first_bad"))
-        mine = files.where(F.col("target") == name).select("file_path", "target")
-        parts.append(mine.join(per_file, "file_path", "left").select(
-            "file_path", "target",
-            F.when(F.col("first_bad").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("status"),
-            F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
-            F.col("first_bad").cast("bigint")))
+    parts = [verdicts_from_records(files, records(files.where(F.col("target") == name), spec), name)
+             for name, spec in specs.items()]
     other = files.where(~F.col("target").isin(*specs.keys()) | F.col("target").isNull())
     content = F.coalesce(F.col("content"), F.lit(""))
     n = F.size(F.regexp_extract_all(content, F.lit(RECORD_PATTERN), 0))
@@ -119,9 +122,12 @@ def file_verdicts(files: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
     return out
 
 
-def accepted_rows(files: DataFrame, spec: TableSpec) -> DataFrame:
-    """The typed records of the files of ``spec``'s target that hold no bad record."""
-    mine = files.where(F.col("target") == spec.name)
-    recs = records(mine, spec)
+def rows_of_good_files(recs: DataFrame, spec: TableSpec) -> DataFrame:
+    """The records of files that hold no bad record, as ``spec``'s columns."""
     bad_files = recs.where(~F.col("ok")).select("file_path").distinct()
     return recs.join(bad_files, "file_path", "left_anti").select(*spec.columns)
+
+
+def accepted_rows(files: DataFrame, spec: TableSpec) -> DataFrame:
+    """The typed records of the files of ``spec``'s target that hold no bad record."""
+    return rows_of_good_files(records(files.where(F.col("target") == spec.name), spec), spec)
