@@ -36,17 +36,21 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app_name: str = "hirelake",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "hirelake",
+                  shuffle_partitions: int | None = 8, extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session for local runs and tests.
 
-    On a cluster, use the session the platform provides and call
-    :func:`configure` on it instead.
+    ``master=None`` leaves the master to ``spark-submit`` or the cluster's
+    defaults, and ``shuffle_partitions=None`` keeps the cluster's setting.
     """
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = (builder
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in RUNTIME_SETTINGS.items():
         builder = builder.config(key, value)
     for key, value in (extra or {}).items():
