@@ -175,3 +175,12 @@ def volume_anomalies(plan: IngestPlan, z: float = 3.5) -> DataFrame:
         F.col("reject_rate").alias("expected_reject_rate"),
         reject_score.alias("reject_score"),
         ((F.abs(volume_score) > z) | (reject_score > z)).alias("is_anomaly"))
+
+
+# Check SQL (DuckDB dialect) for the reports that need no record typing, over
+# views named after the tables.  Tests compare the DataFrame reports with them.
+REPLAYED_BATCHES_SQL = """
+SELECT min(batch_id) AS first_batch_id, list_sort(list(DISTINCT batch_id)) AS batch_ids,
+       count(*) AS deliveries, min(received_at) AS first_received
+FROM hire_batches GROUP BY payload HAVING count(*) >= 2
+"""

@@ -25,6 +25,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # Replacing one table partition at a time must not wipe the others.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A JSON object that repeats a key keeps the last value, as common JSON
+    # receivers do, instead of making the whole request unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

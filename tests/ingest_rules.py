@@ -25,20 +25,10 @@ ISO = re.compile(
 LO, HI = -2 ** 63, 2 ** 63 - 1
 
 
-class Duplicate(ValueError):
-    pass
-
-
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise Duplicate("duplicate key")
-    return dict(pairs)
-
-
 def parse(payload: str):
+    """(readable, value); a repeated object key keeps its last value."""
     try:
-        return True, json.loads(payload, parse_float=Decimal, object_pairs_hook=_no_duplicates)
+        return True, json.loads(payload, parse_float=Decimal)
     except (ValueError, RecursionError):
         return False, None
 

@@ -112,6 +112,8 @@ EDGE_BATCHES = [
          "job_id": 1},
         {"id": 6, "name": " f ", "datetime": None, "department_id": 1, "job_id": 1},
     ])),
+    ("b-repeated-key", "departments", '[{"id":1,"department":"first","department":"last"}]'),
+    ("b-trailing-comma", "departments", '[{"id":1,"department":"x"},]'),
     ("b-bad-time", "hired_employees",
      '[{"id":1,"name":"a","datetime":"yesterday","department_id":1,"job_id":1}]'),
 ]
@@ -142,6 +144,8 @@ def test_edge_batches(spark, tmp_path):
     assert status["b-missing-key"] == "bad_record"
     assert status["b-overflow"] == "bad_record" and status["b-max"] == "ok"
     assert status["b-bad-time"] == "bad_record"
+    assert status["b-repeated-key"] == "ok" and status["b-trailing-comma"] == "malformed"
+    assert ("last",) in {(r.department,) for r in catalog.table("departments").collect() if r.id == 1}
     assert receipts["b-times"].inserted == 5 and receipts["b-times"].invalid == 1
     assert all(r.quarantine_path is None for r in receipts.values() if r.invalid is None)
     depts = catalog.table("departments").collect()
@@ -179,3 +183,9 @@ def test_upsert_latest_arrival_wins(spark):
                           ["received_at", "batch_id", "position"])
     got = sorted((r.id or 0, r.name) for r in merged.collect())
     assert got == [(0, "no id"), (1, "late-big-batch"), (2, "keep"), (2, "keep"), (3, "second")]
+
+
+def test_shape_reports_match_check_sql(spark, folder):
+    from conftest import assert_same_rows
+    assert_same_rows(commands.replayed_batches(spark, folder), folder,
+                     ingest_reports.REPLAYED_BATCHES_SQL)
