@@ -13,10 +13,7 @@ docstring says what it returns.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hirelake.operators import bulk, identity, quality, snapshots
 from hirelake.operators.ingest import run_ingest, upsert_by_id
@@ -224,10 +221,6 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.row_counts({"hired_employees": hires, "departments": departments, "jobs": jobs})
 
 
-def utc_today() -> _dt.date:
-    return _dt.datetime.now(_dt.timezone.utc).date()
-
-
 # -- ingest ---------------------------------------------------------------------
 
 def _batches(spark: SparkSession, folder: str) -> DataFrame:

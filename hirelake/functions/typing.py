@@ -11,9 +11,9 @@ key; its value is typed by these rules:
   or an offset, no zone meaning UTC), bare dates (midnight UTC) and integer
   epoch seconds.
 
-Every rule is a built-in column expression, so typing runs inside whole-stage
-code generation with no Python on the rows.  Each typed field comes with an
-``ok`` flag that is false when the value cannot be typed.
+Every rule is a built-in column expression evaluated on the JVM, with no
+Python on the rows.  Each typed field comes with an ``ok`` flag that is false
+when the value cannot be typed.
 """
 
 from __future__ import annotations

@@ -9,8 +9,8 @@ Three outcomes exist for a record of a batch:
 * the record has a null field: it is written to quarantine as JSON, null
   fields kept, and counted as invalid.
 
-One run handles any number of batches in a single Spark job per output, so
-small appends do not turn into many small files.  Receipts hold one row per
+One run handles any number of batches with one Spark write per output and
+target, so small appends do not turn into many small files.  Receipts hold one row per
 ``batch_id``: status, inserted and invalid counts (NULL when zero or when the
 batch was rejected) and the quarantine path (NULL exactly when invalid is NULL).
 """
@@ -151,10 +151,9 @@ def run_ingest(catalog, batches: DataFrame, quarantine_root: str,
     The typed batches are staged as Parquet in the shared folder first, so
     every output is computed from one stable copy (payloads are parsed and
     typed once) and a lost executor does not re-parse payloads against a
-    half-written table.  Then each target gets
-    one append, all quarantined records are written in one JSON job
-    (partitioned by quarantine file name, nulls kept, times as ISO-8601 UTC
-    text), and receipts are returned.
+    half-written table.  Then each target gets one append and one quarantine
+    write (JSON lines partitioned by quarantine file name, nulls kept, times
+    as ISO-8601 UTC text), and receipts are returned.
     """
     spark = batches.sparkSession
     now = now or _dt.datetime.now(_dt.timezone.utc)

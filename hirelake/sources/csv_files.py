@@ -127,7 +127,3 @@ def rows_of_good_files(recs: DataFrame, spec: TableSpec) -> DataFrame:
     bad_files = recs.where(~F.col("ok")).select("file_path").distinct()
     return recs.join(bad_files, "file_path", "left_anti").select(*spec.columns)
 
-
-def accepted_rows(files: DataFrame, spec: TableSpec) -> DataFrame:
-    """The typed records of the files of ``spec``'s target that hold no bad record."""
-    return rows_of_good_files(records(files.where(F.col("target") == spec.name), spec), spec)

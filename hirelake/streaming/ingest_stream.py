@@ -25,10 +25,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.catalog import HiringCatalog
-from hirelake.operators.ingest import IngestPlan, plan_ingest, run_ingest
+from hirelake.operators.ingest import RECEIPT_SCHEMA, IngestPlan, plan_ingest, run_ingest
 from hirelake.plans import ingest_reports, reports
 from hirelake.session import configure
 from hirelake.tables import HIRE_BATCHES_SCHEMA
@@ -67,11 +68,11 @@ def _ingest_micro_batch(catalog: HiringCatalog, quarantine_root: str):
 
 
 def ensure_receipts_table(catalog: HiringCatalog) -> None:
+    """Create the receipts table (receipt columns plus the writing epoch) if missing."""
     if not catalog.exists(RECEIPTS_TABLE):
-        catalog.spark.sql(
-            f"CREATE TABLE {catalog.qualified(RECEIPTS_TABLE)} (batch_id STRING, target STRING, "
-            "status STRING, inserted BIGINT, invalid BIGINT, quarantine_path STRING, "
-            "epoch_id BIGINT) USING parquet")
+        schema = T.StructType([*RECEIPT_SCHEMA.fields, T.StructField("epoch_id", T.LongType())])
+        (catalog.spark.createDataFrame([], schema).write.format("parquet")
+         .saveAsTable(catalog.qualified(RECEIPTS_TABLE)))
 
 
 def start_continuous_ingest(catalog: HiringCatalog, source: str, checkpoint: str,
