@@ -26,6 +26,7 @@ class HiringCatalog:
         self.spark = configure(spark)
         self.database = database
         self.specs = specs or HIRING_TABLES
+        self.read_only: set[str] = set()
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
@@ -63,8 +64,20 @@ class HiringCatalog:
             empty = self.spark.createDataFrame([], self.specs[name].schema)
             empty.write.format("parquet").saveAsTable(self.qualified(name))
 
+    def attach(self, name: str, path: str) -> None:
+        """Register Parquet data at ``path`` as table ``name`` without copying it.
+
+        The table is read-only here: appends are refused, so the source files
+        are never written.  Replacing it swaps in a new managed table and only
+        unregisters the attached one; its files stay where they are.
+        """
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{path}'")
+        self.read_only.add(name)
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows without deduplicating; the first append creates the table."""
+        if name in self.read_only:
+            raise PermissionError(f"{name} is attached read-only; replace it before appending")
         rows = self._conform(name, df)
         if self.exists(name):
             rows.write.insertInto(self.qualified(name))
@@ -98,6 +111,7 @@ class HiringCatalog:
             if had_live:
                 self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(retired)}")
             self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(name)}")
+            self.read_only.discard(name)
             if had_live:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(retired)}")
 

@@ -382,7 +382,7 @@ def hires_by_quarter_from_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def backup_table(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot hired_employees under today's UTC date and return the snapshot read back."""
-    ws = Workspace.create(spark, "backup").seed_from(folder, ("hired_employees",))
+    ws = Workspace.create(spark, "backup").attach_from(folder, ("hired_employees",))
     today = snapshots.utc_today()
     snapshots.backup_tables(ws.catalog, ws.backup_root, ["hired_employees"], today)
     return snapshots.read_snapshot(spark, ws.backup_root, "hired_employees", today)
@@ -390,7 +390,7 @@ def backup_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def backup_all(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot every hiring table under one shared date; rows per snapshot."""
-    ws = Workspace.create(spark, "backup").seed_from(folder)
+    ws = Workspace.create(spark, "backup").attach_from(folder)
     return snapshots.backup_tables(ws.catalog, ws.backup_root, None, snapshots.utc_today())
 
 

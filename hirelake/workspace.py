@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from hirelake.catalog import HiringCatalog
 from hirelake.session import configure, new_work_dir
-from hirelake.tables import HIRING_TABLES, read_table
+from hirelake.tables import HIRING_TABLES, read_table, table_path
 
 
 @dataclass
@@ -47,6 +47,12 @@ class Workspace:
         catalog = HiringCatalog(spark, database, location=f"{root}/warehouse")
         return cls(spark, root, catalog)
 
+    def attach_from(self, folder: str, names: tuple[str, ...] = tuple(HIRING_TABLES)) -> "Workspace":
+        """Register the Parquet tables of a folder read-only, without copying them."""
+        for name in names:
+            self.catalog.attach(name, table_path(folder, name))
+        return self
+
     def seed_from(self, folder: str, names: tuple[str, ...] = tuple(HIRING_TABLES)) -> "Workspace":
         """Copy the hiring tables of a Parquet folder into this workspace's catalog."""
         self.catalog.seed({name: read_table(self.spark, folder, name) for name in names})

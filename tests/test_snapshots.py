@@ -84,3 +84,12 @@ def test_copy_count_diff(spark):
     diff = {(r.id, r.name): (r.before_copies, r.after_copies)
             for r in snapshots.copy_count_diff(before, after).collect()}
     assert diff == {(1, "a"): (2, 3), (None, None): (1, 2), (5, "n"): (0, 1)}
+
+
+def test_attached_table_is_backed_up_but_never_written(spark, tmp_path, sf_small):
+    cat = HiringCatalog(spark, "snap_attached", location=str(tmp_path / "wh"))
+    cat.attach("hired_employees", f"{sf_small}/hired_employees.parquet")
+    out = snapshots.backup_tables(cat, str(tmp_path / "backups"), ["hired_employees"], D).collect()
+    assert out[0].snapshot_rows == spark.read.parquet(f"{sf_small}/hired_employees.parquet").count()
+    with pytest.raises(PermissionError):
+        cat.append("hired_employees", cat.table("hired_employees").limit(1))
