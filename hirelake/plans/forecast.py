@@ -10,7 +10,7 @@ it runs on the small aggregated series, one row per department and quarter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.time import quarter_of, year_of
@@ -25,11 +25,14 @@ def quarterly_series(hires: DataFrame, history_quarters: int = 12) -> DataFrame:
     counts = (hires.where(F.col("department_id").isNotNull() & F.col("datetime").isNotNull())
               .groupBy("department_id", q_index.alias("q_index"))
               .agg(F.count(F.lit(1)).alias("hires")))
-    last = counts.agg(F.max("q_index")).scalar()
-    departments = counts.select("department_id").distinct()
-    grid = departments.select(
+    # The last quarter of the data, taken over the aggregated rows (one per
+    # department and quarter), so the fact table is scanned once.
+    everyone = Window.partitionBy()
+    spans = (counts.withColumn("last", F.max("q_index").over(everyone))
+             .select("department_id", "last").distinct())
+    grid = spans.select(
         "department_id",
-        F.explode(F.sequence(last - (history_quarters - 1), last)).alias("q_index"))
+        F.explode(F.sequence(F.col("last") - (history_quarters - 1), F.col("last"))).alias("q_index"))
     return (grid.join(counts, ["department_id", "q_index"], "left")
             .select("department_id", "q_index", F.coalesce("hires", F.lit(0)).alias("hires")))
 
