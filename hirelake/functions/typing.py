@@ -12,14 +12,14 @@ key; its value is typed by these rules:
   epoch seconds.
 
 Every rule is a built-in column expression evaluated on the JVM, with no
-Python on the rows.  Each typed field comes with an ``ok`` flag that is false
-when the value cannot be typed.
+Python on the rows.  A batch's element array is typed with higher-order
+functions in stages (raw field values, their JSON type tags, typed values,
+then the verdict), so each tag and value is computed once per element:
+expressions inside a lambda get no common-subexpression elimination.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,42 +38,25 @@ _MAX_EPOCH_SECONDS = 253_402_300_799
 _TWO_POW_63 = 9.223372036854775808e18
 
 
-@dataclass(frozen=True)
-class Typed:
-    """A typed value and whether typing succeeded."""
-
-    value: Column
-    ok: Column
-
-
-def variant_tag(v: Column) -> Column:
-    """Type name of a variant value: 'BIGINT', 'DECIMAL(2,1)', 'STRING', 'VOID', 'OBJECT<…>'…"""
-    return F.schema_of_variant(v)
-
-
-def type_integer(v: Column) -> Typed:
-    tag = variant_tag(v)
+def integer_value(v: Column, tag: Column) -> Column:
+    """BIGINT of a JSON value with type ``tag``; NULL when it cannot be an integer."""
     as_string = F.variant_get(v, "$", "string")
     as_double = F.try_variant_get(v, "$", "double")
-    value = (
+    return (
         F.when(tag.isin(*_INTEGER_TAGS), F.try_variant_get(v, "$", "bigint"))
         # A JSON number with a zero scale is whole; it may still overflow.
         .when(tag.rlike(r"^DECIMAL\(\d+,0\)$"), F.try_variant_get(v, "$", "bigint"))
-        .when(tag.isin("DOUBLE", "FLOAT")
-              & (as_double == F.floor(as_double))
-              & (as_double >= F.lit(-_TWO_POW_63)) & (as_double < F.lit(_TWO_POW_63)),
-              as_double.cast("bigint"))
-        .when((tag == "STRING") & as_string.rlike(r"^[0-9]+$"), as_string.try_cast("bigint"))
+        .when(tag.isin("DOUBLE", "FLOAT"),
+              F.when((as_double == F.floor(as_double))
+                     & (as_double >= F.lit(-_TWO_POW_63)) & (as_double < F.lit(_TWO_POW_63)),
+                     as_double.cast("bigint")))
+        .when(tag == "STRING", F.when(as_string.rlike(r"^[0-9]+$"), as_string.try_cast("bigint")))
     )
-    ok = (tag == "VOID") | value.isNotNull()
-    return Typed(value, ok)
 
 
-def type_string(v: Column) -> Typed:
-    tag = variant_tag(v)
-    value = F.when(tag == "STRING", F.variant_get(v, "$", "string"))
-    ok = tag.isin("VOID", "STRING")
-    return Typed(value, ok)
+def string_value(v: Column, tag: Column) -> Column:
+    """The text of a JSON string; NULL for any other type."""
+    return F.when(tag == "STRING", F.variant_get(v, "$", "string"))
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -81,40 +64,50 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIME_PATTERN), text.try_cast("timestamp"))
 
 
-def type_timestamp(v: Column) -> Typed:
-    tag = variant_tag(v)
+def timestamp_value(v: Column, tag: Column) -> Column:
+    """UTC instant of a JSON ISO-8601 string or integer epoch seconds; NULL otherwise."""
     seconds = F.try_variant_get(v, "$", "bigint")
-    value = (
-        F.when(tag.isin(*_INTEGER_TAGS)
-               & (seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)),
-               F.timestamp_seconds(seconds))
+    return (
+        F.when(tag.isin(*_INTEGER_TAGS),
+               F.when(seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS),
+                      F.timestamp_seconds(seconds)))
         .when(tag == "STRING", parse_iso_time(F.variant_get(v, "$", "string")))
     )
-    ok = (tag == "VOID") | value.isNotNull()
-    return Typed(value, ok)
 
 
-_TYPERS = {"int": type_integer, "string": type_string, "timestamp": type_timestamp}
+_VALUES = {"int": integer_value, "string": string_value, "timestamp": timestamp_value}
 
 
 def is_object(element: Column) -> Column:
     """True when a variant element is a JSON object."""
-    return F.coalesce(variant_tag(element).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(F.schema_of_variant(element).startswith("OBJECT"), F.lit(False))
 
 
-def type_record(element: Column, spec: TableSpec) -> tuple[list[Column], Column]:
-    """Type a JSON element onto ``spec``'s columns.
+def type_array(items: Column, spec: TableSpec) -> Column:
+    """Type an ARRAY<VARIANT> of JSON elements onto ``spec``'s columns.
 
-    Returns the typed columns, aliased to the schema's names, and a boolean
-    column that is true when the element is an object holding every schema key
-    and each value types.  A missing key is an error; extra keys are ignored.
+    Returns an array of structs ``(_ok, <schema columns>)`` in element order.
+    ``_ok`` is true when the element holds every schema key (so it is an
+    object; extra keys are ignored) and each value types; a JSON null types
+    as NULL, a missing key does not type.
     """
-    fields = []
-    ok = is_object(element)
-    for name in spec.columns:
-        raw = F.variant_get(element, f"$.{name}", "variant")
-        typed = _TYPERS[spec.kind(name)](raw)
+    cols = spec.columns
+    raw = F.transform(items, lambda e: F.struct(
+        *[F.variant_get(e, f"$.{c}", "variant").alias(c) for c in cols]))
+    tagged = F.transform(raw, lambda r: F.struct(
+        *[r[c].alias(c) for c in cols],
+        *[F.schema_of_variant(r[c]).alias(f"{c}__tag") for c in cols]))
+    typed = F.transform(tagged, lambda r: F.struct(
         # A missing key gives SQL NULL; a JSON null gives a variant null.
-        ok = ok & raw.isNotNull() & F.coalesce(typed.ok, F.lit(False))
-        fields.append(typed.value.cast(spec.schema[name].dataType).alias(name))
-    return fields, ok
+        *[r[c].isNotNull().alias(f"{c}__present") for c in cols],
+        *[(r[f"{c}__tag"] == "VOID").alias(f"{c}__null") for c in cols],
+        *[_VALUES[spec.kind(c)](r[c], r[f"{c}__tag"]).cast(spec.schema[c].dataType).alias(c)
+          for c in cols]))
+
+    def verdict(t: Column) -> Column:
+        ok = F.lit(True)
+        for c in cols:
+            ok = ok & t[f"{c}__present"] & (t[f"{c}__null"] | t[c].isNotNull())
+        return F.struct(ok.alias("_ok"), *[t[c].alias(c) for c in cols])
+
+    return F.transform(typed, verdict)

@@ -8,7 +8,7 @@ before anything is written.
 
 All work is per batch row: the body is parsed once into a VARIANT, and typing
 runs over the element array with higher-order functions, so no shuffle or
-sort is needed to decide a batch's outcome.
+sort is needed to decide a batch's outcome, and the same code runs on streams.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.typing import is_object, type_record
+from hirelake.functions.typing import is_object, type_array
 from hirelake.tables import HIRING_TABLES, TableSpec
 
 MAX_RECORDS = 1000
@@ -49,13 +49,6 @@ def gate(batches: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
               .drop("_parsed"))
 
 
-def _typed_struct(spec: TableSpec):
-    def typed(element: Column) -> Column:
-        fields, ok = type_record(element, spec)
-        return F.struct(ok.alias("_ok"), *fields)
-    return typed
-
-
 def type_items(gated: DataFrame, spec: TableSpec) -> DataFrame:
     """Type every element of the gated batches of ``spec``'s target.
 
@@ -64,7 +57,7 @@ def type_items(gated: DataFrame, spec: TableSpec) -> DataFrame:
     first untypable element, NULL when all type).
     """
     df = gated.where(F.col("target") == spec.name)
-    typed = F.when(F.col("status") == OK, F.transform("_items", _typed_struct(spec)))
+    typed = F.when(F.col("status") == OK, type_array(F.col("_items"), spec))
     df = df.withColumn("_typed", typed)
     oks = F.transform("_typed", lambda t: t["_ok"])
     pos = F.array_position(oks, False)
