@@ -58,17 +58,21 @@ def type_items(gated: DataFrame, spec: TableSpec) -> DataFrame:
     """
     df = gated.where(F.col("target") == spec.name)
     typed = F.when(F.col("status") == OK, type_array(F.col("_items"), spec))
-    df = df.withColumn("_typed", typed)
-    oks = F.transform("_typed", lambda t: t["_ok"])
-    pos = F.array_position(oks, False)
-    return (df.withColumn("bad_elements", F.size(F.filter(oks, lambda ok: ~ok)).cast("bigint"))
-              .withColumn("first_bad", F.when(pos > 0, pos - 1).cast("bigint")))
+    return add_verdict(df.withColumn("_typed", typed))
+
 
+def typed_column(spec: TableSpec) -> Column:
+    """The ``_typed`` array of one target, NULL for batches of other targets or not ok."""
+    return F.when((F.col("target") == spec.name) & (F.col("status") == OK),
+                  type_array(F.col("_items"), spec))
 
-def typed_batches(gated: DataFrame, specs: dict[str, TableSpec] | None = None) -> dict[str, DataFrame]:
-    """:func:`type_items` for every target table, keyed by table name."""
-    specs = specs or HIRING_TABLES
-    return {name: type_items(gated, spec) for name, spec in specs.items()}
+
+def add_verdict(typed: DataFrame) -> DataFrame:
+    """Add ``bad_elements`` and ``first_bad`` from a ``_typed`` array column."""
+    oks = F.transform("_typed", lambda t: t["_ok"])
+    pos = F.array_position(oks, False)
+    return (typed.withColumn("bad_elements", F.size(F.filter(oks, lambda ok: ~ok)).cast("bigint"))
+                 .withColumn("first_bad", F.when(pos > 0, pos - 1).cast("bigint")))
 
 
 def final_status(typed: DataFrame) -> Column:

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from hirelake.functions.predicates import all_present
 from hirelake.functions.time import iso_timestamp
 from hirelake.operators.batches import (
-    OK, UNKNOWN_TARGET, explode_typed, final_status, gate, type_items)
+    OK, UNKNOWN_TARGET, add_verdict, explode_typed, final_status, gate, type_items, typed_column)
 from hirelake.session import new_work_dir, stage
 from hirelake.sources.batches import one_delivery_per_batch
 from hirelake.tables import HIRING_TABLES, TableSpec
@@ -160,14 +160,20 @@ def run_ingest(catalog, batches: DataFrame, quarantine_root: str,
     run_stamp = now.strftime("%Y%m%d-%H%M%S")
     run_token = uuid.uuid4().hex
     staging = new_work_dir(spark, "ingest-stage")
-    # Deduplicate and parse once; every target's typing reads this copy.
-    gated = stage(gate(one_delivery_per_batch(batches), max_records).drop("payload"),
-                  f"{staging}/_gated")
     specs = catalog.specs
-    other = gated.where(~F.col("target").isin(*specs.keys()) | F.col("target").isNull())
-    plan = IngestPlan({k: stage(type_items(gated, spec).drop("_items"), f"{staging}/{k}")
-                       for k, spec in specs.items()},
-                      stage(other.drop("_items"), f"{staging}/_other"), specs)
+    # One pass over the requests: deduplicate, parse and type every batch for
+    # its own target, and stage the result; every output below reads it.
+    gated = gate(one_delivery_per_batch(batches), max_records)
+    staged = stage(gated.select("batch_id", "target", "received_at", "status", "elements",
+                                *[typed_column(spec).alias(f"_typed_{name}")
+                                  for name, spec in specs.items()]), staging)
+    typed_cols = [f"_typed_{name}" for name in specs]
+    typed = {name: add_verdict(staged.where(F.col("target") == name)
+                               .withColumnRenamed(f"_typed_{name}", "_typed")
+                               .drop(*[c for c in typed_cols if c != f"_typed_{name}"]))
+             for name in specs}
+    other = staged.where(~F.col("target").isin(*specs.keys()) | F.col("target").isNull())
+    plan = IngestPlan(typed, other.drop(*typed_cols), specs)
 
     quarantine_parts = []
     for name, spec in plan.specs.items():
