@@ -9,8 +9,8 @@ membership, never by pairing ids inside a group: each round, a group takes
 the smallest label of its members and each id the smallest label of its
 groups.  Labels start as the ids themselves, so they converge to the smallest
 id of each component; the rounds needed grow with the component's diameter,
-not its size.  Labels are checkpointed to the shared folder every round,
-which keeps the plan short and lets a lost executor recompute one round only.
+not its size.  Labels are written to the shared folder every round, which
+keeps the plan short and lets a lost executor recompute one round only.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import with_name_key
+from hirelake.session import new_work_dir, stage
 
 MAX_ROUNDS = 100
 
@@ -46,22 +47,23 @@ def connected_ids(hires: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     ``cluster_id`` is the smallest id of the id's component; an unlinked id is
     its own cluster of size 1.
     """
+    work = new_work_dir(hires.sparkSession, "identity")
     nodes = hires.where(F.col("id").isNotNull()).select("id").distinct()
     members = (keyed_hires(hires).distinct()
                .select("id", F.struct("name_key", "datetime").alias("grp")))
     # Only groups with two or more ids can link anything.
     shared = (members.groupBy("grp").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("grp"))
-    links = members.join(shared, "grp").checkpoint()
+    links = stage(members.join(shared, "grp"), f"{work}/links")
 
-    labels = links.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
+    labels = stage(links.select("id").distinct().withColumn("label", F.col("id")), f"{work}/labels-0")
+    for round_no in range(1, max_rounds + 1):
         group_label = (links.join(labels, "id").groupBy("grp")
                        .agg(F.min("label").alias("glabel")))
         proposed = (links.join(group_label, "grp").groupBy("id")
                     .agg(F.min("glabel").alias("proposed")))
-        updated = (labels.join(proposed, "id", "left")
-                   .select("id", F.least("label", F.coalesce("proposed", "label")).alias("label"))
-                   .checkpoint())
+        updated = stage(labels.join(proposed, "id", "left")
+                        .select("id", F.least("label", F.coalesce("proposed", "label")).alias("label")),
+                        f"{work}/labels-{round_no}")
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") < F.col("old")).limit(1).count())
         labels = updated
