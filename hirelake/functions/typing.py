@@ -83,14 +83,17 @@ def is_object(element: Column) -> Column:
     return F.coalesce(F.schema_of_variant(element).startswith("OBJECT"), F.lit(False))
 
 
-def type_array(items: Column, spec: TableSpec) -> Column:
+def type_array(items: Column, spec: TableSpec, missing: str = "reject") -> Column:
     """Type an ARRAY<VARIANT> of JSON elements onto ``spec``'s columns.
 
     Returns an array of structs ``(_ok, <schema columns>)`` in element order.
     ``_ok`` is true when the element holds every schema key (so it is an
     object; extra keys are ignored) and each value types; a JSON null types
-    as NULL, a missing key does not type.
+    as NULL.  A missing key does not type, unless ``missing="null"``, which
+    reads it as NULL (the element must still be an object).
     """
+    if missing not in ("reject", "null"):
+        raise ValueError("missing must be 'reject' or 'null'")
     cols = spec.columns
     raw = F.transform(items, lambda e: F.struct(
         *[F.variant_get(e, f"$.{c}", "variant").alias(c) for c in cols]))
@@ -107,7 +110,14 @@ def type_array(items: Column, spec: TableSpec) -> Column:
     def verdict(t: Column) -> Column:
         ok = F.lit(True)
         for c in cols:
-            ok = ok & t[f"{c}__present"] & (t[f"{c}__null"] | t[c].isNotNull())
+            typed_ok = t[f"{c}__null"] | t[c].isNotNull()
+            ok = ok & (t[f"{c}__present"] & typed_ok if missing == "reject"
+                       else ~t[f"{c}__present"] | typed_ok)
         return F.struct(ok.alias("_ok"), *[t[c].alias(c) for c in cols])
 
-    return F.transform(typed, verdict)
+    if missing == "reject":
+        return F.transform(typed, verdict)
+    objects = F.transform(items, lambda e: is_object(e))
+    return F.transform(F.arrays_zip(F.transform(typed, verdict).alias("t"), objects.alias("o")),
+                       lambda z: F.struct((z["t"]["_ok"] & z["o"]).alias("_ok"),
+                                          *[z["t"][c].alias(c) for c in cols]))

@@ -49,7 +49,7 @@ def gate(batches: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
               .drop("_parsed"))
 
 
-def type_items(gated: DataFrame, spec: TableSpec) -> DataFrame:
+def type_items(gated: DataFrame, spec: TableSpec, missing: str = "reject") -> DataFrame:
     """Type every element of the gated batches of ``spec``'s target.
 
     Adds ``_typed``: an array of structs ``(_ok, <schema columns>)`` in element
@@ -57,14 +57,14 @@ def type_items(gated: DataFrame, spec: TableSpec) -> DataFrame:
     first untypable element, NULL when all type).
     """
     df = gated.where(F.col("target") == spec.name)
-    typed = F.when(F.col("status") == OK, type_array(F.col("_items"), spec))
+    typed = F.when(F.col("status") == OK, type_array(F.col("_items"), spec, missing))
     return add_verdict(df.withColumn("_typed", typed))
 
 
-def typed_column(spec: TableSpec) -> Column:
+def typed_column(spec: TableSpec, missing: str = "reject") -> Column:
     """The ``_typed`` array of one target, NULL for batches of other targets or not ok."""
     return F.when((F.col("target") == spec.name) & (F.col("status") == OK),
-                  type_array(F.col("_items"), spec))
+                  type_array(F.col("_items"), spec, missing))
 
 
 def add_verdict(typed: DataFrame) -> DataFrame:

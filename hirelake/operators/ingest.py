@@ -10,9 +10,10 @@ Three outcomes exist for a record of a batch:
   fields kept, and counted as invalid.
 
 One run handles any number of batches with one Spark write per output and
-target, so small appends do not turn into many small files.  Receipts hold one row per
-``batch_id``: status, inserted and invalid counts (NULL when zero or when the
-batch was rejected) and the quarantine path (NULL exactly when invalid is NULL).
+target, so small appends do not turn into many small files.  Receipts hold
+one row per ``batch_id``: status, inserted and invalid counts (NULL when zero
+or when the batch was rejected) and the quarantine path (NULL exactly when
+invalid is NULL).
 """
 
 from __future__ import annotations
@@ -106,11 +107,14 @@ def _all_fields_present(t, spec: TableSpec):
 
 
 def plan_ingest(batches: DataFrame, specs: dict[str, TableSpec] | None = None,
-                max_records: int = 1000) -> IngestPlan:
-    """Gate and type batches (one delivery per ``batch_id``) without writing anything."""
+                max_records: int = 1000, missing: str = "reject") -> IngestPlan:
+    """Gate and type batches (one delivery per ``batch_id``) without writing anything.
+
+    ``missing="null"`` reads a missing key as NULL instead of rejecting the batch.
+    """
     specs = specs or HIRING_TABLES
     gated = gate(one_delivery_per_batch(batches), max_records)
-    typed = {name: type_items(gated, spec) for name, spec in specs.items()}
+    typed = {name: type_items(gated, spec, missing) for name, spec in specs.items()}
     other = gated.where(~F.col("target").isin(*specs.keys()) | F.col("target").isNull())
     return IngestPlan(typed, other, specs)
 
@@ -145,7 +149,8 @@ class IngestResult:
 
 
 def run_ingest(catalog, batches: DataFrame, quarantine_root: str,
-               now: _dt.datetime | None = None, max_records: int = 1000) -> IngestResult:
+               now: _dt.datetime | None = None, max_records: int = 1000,
+               missing: str = "reject") -> IngestResult:
     """Ingest batches into ``catalog``: append, quarantine, and return receipts.
 
     The typed batches are staged as Parquet in the shared folder first, so
@@ -165,7 +170,7 @@ def run_ingest(catalog, batches: DataFrame, quarantine_root: str,
     # its own target, and stage the result; every output below reads it.
     gated = gate(one_delivery_per_batch(batches), max_records)
     staged = stage(gated.select("batch_id", "target", "received_at", "status", "elements",
-                                *[typed_column(spec).alias(f"_typed_{name}")
+                                *[typed_column(spec, missing).alias(f"_typed_{name}")
                                   for name, spec in specs.items()]), staging)
     typed_cols = [f"_typed_{name}" for name in specs]
     typed = {name: add_verdict(staged.where(F.col("target") == name)

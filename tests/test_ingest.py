@@ -189,3 +189,19 @@ def test_shape_reports_match_check_sql(spark, folder):
     from conftest import assert_same_rows
     assert_same_rows(commands.replayed_batches(spark, folder), folder,
                      ingest_reports.REPLAYED_BATCHES_SQL)
+
+
+def test_missing_key_can_be_read_as_null(spark, tmp_path):
+    # Made-up request bodies: one record lacks a key, one element is not an object.
+    df = spark.createDataFrame([
+        Row(batch_id="m-1", target="departments", received_at=None, payload='[{"id":1}]'),
+        Row(batch_id="m-2", target="departments", received_at=None, payload='[7]')],
+        HIRE_BATCHES_SCHEMA)
+    strict = {r.batch_id: r.status for r in
+              run_ingest(HiringCatalog(spark, "missing_strict", location=str(tmp_path / "a")),
+                         df, str(tmp_path / "la")).receipts.collect()}
+    assert strict == {"m-1": "bad_record", "m-2": "bad_record"}
+    lenient = {r.batch_id: (r.status, r.inserted, r.invalid) for r in
+               run_ingest(HiringCatalog(spark, "missing_null", location=str(tmp_path / "b")),
+                          df, str(tmp_path / "lb"), missing="null").receipts.collect()}
+    assert lenient == {"m-1": ("ok", None, 1), "m-2": ("bad_record", None, None)}
