@@ -440,3 +440,13 @@ def forecast_department_hires(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly ingest volume and rejections per target, scored against the target's normal."""
     return ingest_reports.volume_anomalies(ingest_reports.ingest_plan(_batches(spark, folder)))
+
+
+def hires_by_quarter_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 1 per calendar year instead of pooling all years."""
+    return reports.hires_by_quarter_per_year(*_dims(spark, folder))
+
+
+def arrival_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival month: hire records received, how many came over 30 days late, lag quantiles."""
+    return ingest_reports.arrival_lag_by_month(ingest_reports.ingest_plan(_batches(spark, folder)), 30)

@@ -184,3 +184,22 @@ SELECT min(batch_id) AS first_batch_id, list_sort(list(DISTINCT batch_id)) AS ba
        count(*) AS deliveries, min(received_at) AS first_received
 FROM hire_batches GROUP BY payload HAVING count(*) >= 2
 """
+
+
+def arrival_lag_by_month(plan: IngestPlan, days: int = 30) -> DataFrame:
+    """How stale arriving hire records are, per UTC arrival month.
+
+    Over records of accepted hire batches with a hire time: ``records``,
+    ``late_records`` (arriving more than ``days`` days after the hire time),
+    ``late_share``, and the estimated median and 90th percentile lag in days.
+    """
+    rows = plan.records("hired_employees").where(F.col("datetime").isNotNull())
+    lag_days = (F.unix_micros("received_at") - F.unix_micros("datetime")) / MICROS_PER_DAY
+    q = F.percentile_approx(lag_days, [0.5, 0.9], 10_000)
+    return (rows.groupBy(F.trunc(F.to_date("received_at"), "month").alias("arrival_month"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_if(lag_days > days).alias("late_records"),
+                 q.alias("_q"))
+            .select("arrival_month", "records", "late_records",
+                    (F.col("late_records") / F.col("records")).alias("late_share"),
+                    F.col("_q")[0].alias("median_lag_days"), F.col("_q")[1].alias("p90_lag_days")))

@@ -36,6 +36,30 @@ def _labels(dim: DataFrame, label: str) -> DataFrame:
     return dim.where(F.col("id").isNotNull() & F.col(label).isNotNull()).select("id", label)
 
 
+def _attach_labels(facts: DataFrame, departments: DataFrame, jobs: DataFrame,
+                   job_key: str) -> DataFrame:
+    """Join department and job labels onto fact rows (inner: unlabelled rows drop out)."""
+    dept = _labels(departments, "department")
+    job = _labels(jobs, "job")
+    if job_key == "department_id":
+        # Both labels hang off department_id: pair them up on the small side.
+        pairs = (dept.withColumnRenamed("id", "department_id")
+                 .join(job.withColumnRenamed("id", "department_id"), "department_id"))
+        return facts.join(small_side(pairs), "department_id")
+    return (facts.join(small_side(dept.withColumnRenamed("id", "department_id")), "department_id")
+                 .join(small_side(job.withColumnRenamed("id", "job_id")), "job_id"))
+
+
+def _dated_facts(hires: DataFrame, job_key: str, *extra) -> DataFrame:
+    if job_key not in ("department_id", "job_id"):
+        raise ValueError("job_key must be 'department_id' or 'job_id'")
+    keys = sorted({"department_id", job_key})
+    facts = hires.where(F.col("datetime").isNotNull())
+    for key in keys:
+        facts = facts.where(F.col(key).isNotNull())
+    return facts.select("id", *keys, *extra, quarter_of("datetime").alias("quarter"))
+
+
 def labelled_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
                    job_key: str = "department_id") -> DataFrame:
     """Hire rows with their department and job labels and UTC quarter.
@@ -44,24 +68,8 @@ def labelled_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
     filter turns the outer joins into inner ones).  A hire that matches two
     dimension rows appears once per match.
     """
-    if job_key not in ("department_id", "job_id"):
-        raise ValueError("job_key must be 'department_id' or 'job_id'")
-    keys = {"department_id", job_key}
-    facts = hires.where(F.col("datetime").isNotNull())
-    for key in keys:
-        facts = facts.where(F.col(key).isNotNull())
-    facts = facts.select("id", *sorted(keys), quarter_of("datetime").alias("quarter"))
-    dept = _labels(departments, "department")
-    job = _labels(jobs, "job")
-    if job_key == "department_id":
-        # Both labels hang off department_id: pair them up on the small side.
-        pairs = (dept.withColumnRenamed("id", "department_id")
-                 .join(job.withColumnRenamed("id", "department_id"), "department_id"))
-        out = facts.join(small_side(pairs), "department_id")
-    else:
-        out = (facts.join(small_side(dept.withColumnRenamed("id", "department_id")), "department_id")
-                    .join(small_side(job.withColumnRenamed("id", "job_id")), "job_id"))
-    return out.select("department", "job", "quarter", "id")
+    facts = _dated_facts(hires, job_key)
+    return _attach_labels(facts, departments, jobs, job_key).select("department", "job", "quarter", "id")
 
 
 def hires_by_quarter_long(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
@@ -92,6 +100,23 @@ def hires_by_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
     return pivot_quarters(long).orderBy("department", "job")
 
 
+def hires_by_quarter_per_year(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
+                              job_key: str = "department_id") -> DataFrame:
+    """Report 1 per calendar year: ``(department, job, year, Q1, Q2, Q3, Q4)``.
+
+    Same matching and counting as :func:`hires_by_quarter`, but years are not
+    pooled: an id counts once per (department, job, year, quarter).
+    """
+    facts = _dated_facts(hires, job_key, year_of("datetime").alias("year"))
+    rows = _attach_labels(facts, departments, jobs, job_key)
+    counts = (rows.groupBy("department", "job", "year", "quarter")
+              .agg(F.count_distinct("id").cast("bigint").alias("hires")))
+    cells = [F.max(F.when(F.col("quarter") == q, F.col("hires"))).cast("bigint").alias(f"Q{q}")
+             for q in QUARTERS]
+    return (counts.groupBy("department", "job", "year").agg(*cells)
+            .orderBy("department", "job", "year"))
+
+
 def departments_above_mean(hires: DataFrame, departments: DataFrame,
                            baseline_year: int = 2021, count_year: int | None = None) -> DataFrame:
     """Report 2: ``(id, department, hires_count)`` ordered by hires_count, highest first.
@@ -191,6 +216,24 @@ WHERE c.n > m.mean
 """
 
 
+HIRES_BY_QUARTER_PER_YEAR_SQL = """
+WITH long AS (
+  SELECT d.department, j.job, CAST(year(timezone('UTC', e.datetime)) AS INTEGER) AS year,
+         quarter(timezone('UTC', e.datetime)) AS quarter, count(DISTINCT e.id) AS hires
+  FROM hired_employees e
+  JOIN departments d ON d.id = e.department_id
+  JOIN jobs j ON j.id = e.department_id
+  WHERE d.department IS NOT NULL AND j.job IS NOT NULL AND e.datetime IS NOT NULL
+  GROUP BY 1, 2, 3, 4)
+SELECT department, job, year,
+       CAST(max(CASE WHEN quarter = 1 THEN hires END) AS BIGINT) AS Q1,
+       CAST(max(CASE WHEN quarter = 2 THEN hires END) AS BIGINT) AS Q2,
+       CAST(max(CASE WHEN quarter = 3 THEN hires END) AS BIGINT) AS Q3,
+       CAST(max(CASE WHEN quarter = 4 THEN hires END) AS BIGINT) AS Q4
+FROM long GROUP BY department, job, year ORDER BY department, job, year
+"""
+
+
 def hires_by_quarter_sql(job_key: str = "department_id") -> str:
     """Check SQL for :func:`hires_by_quarter`."""
     return HIRES_BY_QUARTER_SQL.format(long=HIRES_BY_QUARTER_LONG_SQL.format(job_key=job_key))

@@ -205,3 +205,13 @@ def test_missing_key_can_be_read_as_null(spark, tmp_path):
                run_ingest(HiringCatalog(spark, "missing_null", location=str(tmp_path / "b")),
                           df, str(tmp_path / "lb"), missing="null").receipts.collect()}
     assert lenient == {"m-1": ("ok", None, 1), "m-2": ("bad_record", None, None)}
+
+
+def test_arrival_lag_counts_match_late_records(spark, folder):
+    lag = commands.arrival_lag_by_month(spark, folder).collect()
+    late = commands.late_batch_records(spark, folder).count()
+    assert sum(r.late_records for r in lag) == late
+    plan = ingest_reports.ingest_plan(spark.createDataFrame(batch_rows(folder), HIRE_BATCHES_SCHEMA))
+    dated = plan.records("hired_employees").where("datetime IS NOT NULL").count()
+    assert sum(r.records for r in lag) == dated
+    assert all(r.median_lag_days <= r.p90_lag_days for r in lag)

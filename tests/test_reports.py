@@ -14,6 +14,7 @@ CASES = [
     (commands.hires_by_quarter_job_key, reports.hires_by_quarter_sql("job_id")),
     (commands.hires_by_quarter_long,
      reports.HIRES_BY_QUARTER_LONG_SQL.format(job_key="department_id")),
+    (commands.hires_by_quarter_per_year, reports.HIRES_BY_QUARTER_PER_YEAR_SQL),
     (commands.departments_above_mean, reports.departments_above_mean_sql(2021)),
     (commands.departments_above_mean_same_year, reports.departments_above_mean_sql(2021, 2021)),
     (commands.departments_above_year_mean, reports.DEPARTMENTS_ABOVE_YEAR_MEAN_SQL),
