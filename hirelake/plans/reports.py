@@ -16,8 +16,9 @@ is kept.
 
 Plan shape: the fact table is filtered and projected at the scan (three of
 five columns; ``IS NOT NULL`` and year-range filters are pushed down), joined
-to the size-checked dimension labels by broadcast, and aggregated with a
-partial (map-side) aggregation before the only shuffle.
+by broadcast to size-checked integer codes of the dimension labels, and
+aggregated with partial (map-side) aggregations, so shuffles carry integers
+only; the label strings are joined back onto the small aggregated result.
 """
 
 from __future__ import annotations
@@ -72,21 +73,65 @@ def labelled_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
     return _attach_labels(facts, departments, jobs, job_key).select("department", "job", "quarter", "id")
 
 
+def _coded_labels(dim: DataFrame, label: str, code: str) -> tuple[DataFrame, DataFrame]:
+    """``(id, code)`` for the labelled rows of a dimension, and ``(code, label)``.
+
+    Codes are dense ranks of the distinct labels, computed on the (small)
+    dimension, so equal labels of different ids share a code.
+    """
+    labels = _labels(dim, label)
+    codes = (labels.select(label).distinct()
+             .withColumn(code, F.dense_rank().over(Window.orderBy(label))))
+    return labels.join(codes, label).select("id", code), codes
+
+
+def _coded_facts(facts: DataFrame, departments: DataFrame, jobs: DataFrame, job_key: str):
+    """Fact rows with integer label codes instead of label strings, plus the code tables.
+
+    Aggregations then shuffle only integers; the labels are joined back onto
+    the small aggregated result.
+    """
+    dept_ids, dept_codes = _coded_labels(departments, "department", "dept_code")
+    job_ids, job_codes = _coded_labels(jobs, "job", "job_code")
+    if job_key == "department_id":
+        # Both labels hang off department_id: pair them up on the small side.
+        pairs = (dept_ids.withColumnRenamed("id", "department_id")
+                 .join(job_ids.withColumnRenamed("id", "department_id"), "department_id"))
+        coded = facts.join(small_side(pairs), "department_id")
+    else:
+        coded = (facts.join(small_side(dept_ids.withColumnRenamed("id", "department_id")), "department_id")
+                      .join(small_side(job_ids.withColumnRenamed("id", "job_id")), "job_id"))
+    return coded, dept_codes, job_codes
+
+
+def _decode(df: DataFrame, dept_codes: DataFrame, job_codes: DataFrame) -> DataFrame:
+    return (df.join(small_side(dept_codes), "dept_code").join(small_side(job_codes), "job_code")
+              .drop("dept_code", "job_code"))
+
+
+def _quarter_cells(value: str = "hires") -> list:
+    return [F.max(F.when(F.col("quarter") == q, F.col(value))).cast("bigint").alias(f"Q{q}")
+            for q in QUARTERS]
+
+
+def _distinct_ids(approximate: bool):
+    return F.approx_count_distinct("id", 0.01) if approximate else F.count_distinct("id")
+
+
 def hires_by_quarter_long(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
                           job_key: str = "department_id", approximate: bool = False) -> DataFrame:
     """``(department, job, quarter, hires)``: distinct non-null hire ids per label pair and quarter."""
-    rows = labelled_hires(hires, departments, jobs, job_key)
-    counter = (F.approx_count_distinct("id", 0.01) if approximate else F.count_distinct("id"))
-    return (rows.groupBy("department", "job", "quarter")
-                .agg(counter.cast("bigint").alias("hires"))
-                .orderBy("department", "job", "quarter"))
+    coded, dept_codes, job_codes = _coded_facts(_dated_facts(hires, job_key), departments, jobs, job_key)
+    counts = (coded.groupBy("dept_code", "job_code", "quarter")
+              .agg(_distinct_ids(approximate).cast("bigint").alias("hires")))
+    return (_decode(counts, dept_codes, job_codes)
+            .select("department", "job", "quarter", "hires")
+            .orderBy("department", "job", "quarter"))
 
 
 def pivot_quarters(long: DataFrame, value: str = "hires") -> DataFrame:
     """One row per (department, job) with Q1..Q4; NULL where the quarter has no row."""
-    cells = [F.max(F.when(F.col("quarter") == q, F.col(value))).cast("bigint").alias(f"Q{q}")
-             for q in QUARTERS]
-    return long.groupBy("department", "job").agg(*cells)
+    return long.groupBy("department", "job").agg(*_quarter_cells(value))
 
 
 def hires_by_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
@@ -96,8 +141,13 @@ def hires_by_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
     ``approximate=True`` estimates each distinct count with HyperLogLog++
     (1% relative standard error), for hire tables too large to count exactly.
     """
-    long = hires_by_quarter_long(hires, departments, jobs, job_key, approximate)
-    return pivot_quarters(long).orderBy("department", "job")
+    coded, dept_codes, job_codes = _coded_facts(_dated_facts(hires, job_key), departments, jobs, job_key)
+    counts = (coded.groupBy("dept_code", "job_code", "quarter")
+              .agg(_distinct_ids(approximate).cast("bigint").alias("hires")))
+    wide = counts.groupBy("dept_code", "job_code").agg(*_quarter_cells())
+    return (_decode(wide, dept_codes, job_codes)
+            .select("department", "job", *[f"Q{q}" for q in QUARTERS])
+            .orderBy("department", "job"))
 
 
 def hires_by_quarter_per_year(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
@@ -108,12 +158,12 @@ def hires_by_quarter_per_year(hires: DataFrame, departments: DataFrame, jobs: Da
     pooled: an id counts once per (department, job, year, quarter).
     """
     facts = _dated_facts(hires, job_key, year_of("datetime").alias("year"))
-    rows = _attach_labels(facts, departments, jobs, job_key)
-    counts = (rows.groupBy("department", "job", "year", "quarter")
+    coded, dept_codes, job_codes = _coded_facts(facts, departments, jobs, job_key)
+    counts = (coded.groupBy("dept_code", "job_code", "year", "quarter")
               .agg(F.count_distinct("id").cast("bigint").alias("hires")))
-    cells = [F.max(F.when(F.col("quarter") == q, F.col("hires"))).cast("bigint").alias(f"Q{q}")
-             for q in QUARTERS]
-    return (counts.groupBy("department", "job", "year").agg(*cells)
+    wide = counts.groupBy("dept_code", "job_code", "year").agg(*_quarter_cells())
+    return (_decode(wide, dept_codes, job_codes)
+            .select("department", "job", "year", *[f"Q{q}" for q in QUARTERS])
             .orderBy("department", "job", "year"))
 
 
