@@ -32,11 +32,11 @@ from hirelake.tables import TableSpec
 # text, up to an unquoted LF or CRLF.  Possessive quantifiers keep the Java
 # regex engine from backtracking or recursing per character.
 RECORD_PATTERN = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n]++|\r(?!\n))++'
-# A quoted field, removed before counting the commas that separate fields.
-QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
-# Marks an unquoted empty field so that it reads as NULL while "" stays ''.
-_NULL_MARK = "\u0000"
-CSV_OPTIONS = {"escape": '"', "nullValue": _NULL_MARK, "mode": "PERMISSIVE"}
+# A comma that separates fields: one followed by an even number of quotes up
+# to the end of the record, i.e. not inside a quoted field.
+FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A whole quoted field (line breaks allowed inside).
+QUOTED = r'(?s)^".*"$'
 
 ACCEPTED, REJECTED = "loaded", "rejected"
 
@@ -49,9 +49,10 @@ def read_landing_files(spark: SparkSession, path: str, target: str) -> DataFrame
                      F.col("value").alias("content"))
 
 
-def _field_count(record: Column) -> Column:
-    unquoted = F.regexp_replace(record, QUOTED_FIELD, "")
-    return F.size(F.split(unquoted, ",", -1))
+def _field_value(token: Column) -> Column:
+    """An unquoted empty field is NULL; a quoted one loses its quotes and doubled quotes."""
+    unquoted = F.regexp_replace(token.substr(F.lit(2), F.length(token) - 2), '""', '"')
+    return F.when(token == "", F.lit(None).cast("string")).when(token.rlike(QUOTED), unquoted).otherwise(token)
 
 
 def _cast(raw: Column, kind: str) -> tuple[Column, Column]:
@@ -76,13 +77,12 @@ def records(files: DataFrame, spec: TableSpec) -> DataFrame:
         "file_path",
         F.posexplode(F.regexp_extract_all("content", F.lit(RECORD_PATTERN), 0)).alias("pos", "text"))
     body = split.where(F.col("pos") > 0)
-    raw_schema = ", ".join(f"c{i} STRING" for i in range(len(spec.columns)))
     parsed = body.select("file_path", (F.col("pos") + 1).cast("bigint").alias("record"),
-                         _field_count(F.col("text")).alias("fields"),
-                         F.from_csv("text", raw_schema, CSV_OPTIONS).alias("raw"))
-    values, ok = [], F.col("fields") >= len(spec.columns)
+                         F.split("text", FIELD_SEPARATOR, -1).alias("tokens"))
+    values, ok = [], F.size("tokens") >= len(spec.columns)
     for i, name in enumerate(spec.columns):
-        value, good = _cast(F.col(f"raw.c{i}"), spec.kind(name))
+        raw = _field_value(F.try_element_at("tokens", F.lit(i + 1)))
+        value, good = _cast(raw, spec.kind(name))
         values.append(value.cast(spec.schema[name].dataType).alias(name))
         ok = ok & good
     return parsed.select("file_path", "record", ok.alias("ok"), *values)
