@@ -104,3 +104,17 @@ def test_forecast_shape(spark, sf_mid):
     for r in rows:
         per_department.setdefault(r.department_id, []).append((r.year, r.quarter))
     assert all(len(v) == 4 for v in per_department.values())
+
+
+def test_stored_report2_equals_dataframe_report(spark, odd):
+    from hirelake.plans import reports, stored
+    from hirelake.tables import read_table
+    hires, departments = read_table(spark, odd, "hired_employees"), read_table(spark, odd, "departments")
+    hires.createOrReplaceTempView("stored_r2_hires")
+    departments.createOrReplaceTempView("stored_r2_departments")
+    got = stored.run_report(spark, "departments_above_mean",
+                            {"hired_employees": "stored_r2_hires", "departments": "stored_r2_departments"},
+                            baseline_year=2021)
+    expected = reports.departments_above_mean(hires, departments, baseline_year=2021)
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
+    assert stored.report_names() == ["departments_above_mean", "hires_by_quarter"]
