@@ -11,6 +11,9 @@ groups.  Labels start as the ids themselves, so they converge to the smallest
 id of each component; the rounds needed grow with the component's diameter,
 not its size.  Labels are written to the shared folder every round, which
 keeps the plan short and lets a lost executor recompute one round only.
+Joins on a group or a component split the ones with very many members over
+several tasks (salted by a hash of the row), so one hot name and time, such
+as a placeholder name, cannot pin a third of the rows on one task.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import with_name_key
+from hirelake.operators.joins import HOT_KEY_ROWS, hot_keys, salted_join, small_side
 from hirelake.session import new_work_dir, stage
 
 MAX_ROUNDS = 100
@@ -41,25 +45,30 @@ def potential_duplicates(hires: DataFrame) -> DataFrame:
             .select("name_key", "datetime", F.array_sort("ids").alias("ids")))
 
 
-def connected_ids(hires: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_ids(hires: DataFrame, max_rounds: int = MAX_ROUNDS,
+                  hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``(id, cluster_id, cluster_size)`` for every distinct non-null id.
 
     ``cluster_id`` is the smallest id of the id's component; an unlinked id is
-    its own cluster of size 1.
+    its own cluster of size 1.  A group (or component) with more than
+    ``hot_rows`` members is split over several tasks in every join on it.
     """
     work = new_work_dir(hires.sparkSession, "identity")
     nodes = hires.where(F.col("id").isNotNull()).select("id").distinct()
     members = (keyed_hires(hires).distinct()
                .select("id", F.struct("name_key", "datetime").alias("grp")))
-    # Only groups with two or more ids can link anything.
-    shared = (members.groupBy("grp").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("grp"))
-    links = stage(members.join(shared, "grp"), f"{work}/links")
+    # Group sizes come from a partial aggregation; only groups with two or
+    # more ids can link anything, and the largest ones are split in joins.
+    sizes = members.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
+    shared = sizes.where("n >= 2").select("grp")
+    hot = small_side(stage(hot_keys(sizes, "grp", "n", hot_rows), f"{work}/hot-groups"))
+    links = stage(salted_join(members, shared, "grp", hot), f"{work}/links")
 
     labels = stage(links.select("id").distinct().withColumn("label", F.col("id")), f"{work}/labels-0")
     for round_no in range(1, max_rounds + 1):
         group_label = (links.join(labels, "id").groupBy("grp")
                        .agg(F.min("label").alias("glabel")))
-        proposed = (links.join(group_label, "grp").groupBy("id")
+        proposed = (salted_join(links, group_label, "grp", hot).groupBy("id")
                     .agg(F.min("glabel").alias("proposed")))
         updated = stage(labels.join(proposed, "id", "left")
                         .select("id", F.least("label", F.coalesce("proposed", "label")).alias("label")),
@@ -72,9 +81,10 @@ def connected_ids(hires: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     else:
         raise RuntimeError(f"identity labels did not settle in {max_rounds} rounds")
 
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    linked = labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"),
-                                                 "cluster_size")
+    sizes_of = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    hot_clusters = small_side(hot_keys(sizes_of, "label", "cluster_size", hot_rows))
+    linked = salted_join(labels, sizes_of, "label", hot_clusters).select(
+        "id", F.col("label").alias("cluster_id"), "cluster_size")
     lone = (nodes.join(linked.select("id"), "id", "left_anti")
             .select("id", F.col("id").alias("cluster_id"), F.lit(1).cast("bigint").alias("cluster_size")))
     return linked.unionByName(lone)

@@ -55,7 +55,9 @@ def components(table):
 
 
 @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(rows, min_size=1, max_size=120))
-def test_clusters_match_union_find(spark, table):
+@given(st.lists(rows, min_size=1, max_size=120), st.sampled_from([3, 1_000_000]))
+def test_clusters_match_union_find(spark, table, hot_rows):
+    # hot_rows=3 forces every group and cluster above three members through the salted joins.
     df = spark.createDataFrame(table, HIRED_EMPLOYEES.schema)
-    assert normalize(identity.connected_ids(df).collect()) == normalize(components(table))
+    got = identity.connected_ids(df, hot_rows=hot_rows).collect()
+    assert normalize(got) == normalize(components(table))
