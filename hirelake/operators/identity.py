@@ -55,8 +55,8 @@ def connected_ids(hires: DataFrame, max_rounds: int = MAX_ROUNDS,
     """
     work = new_work_dir(hires.sparkSession, "identity")
     nodes = hires.where(F.col("id").isNotNull()).select("id").distinct()
-    members = (keyed_hires(hires).distinct()
-               .select("id", F.struct("name_key", "datetime").alias("grp")))
+    members = stage(keyed_hires(hires).distinct()
+                    .select("id", F.struct("name_key", "datetime").alias("grp")), f"{work}/members")
     # Group sizes come from a partial aggregation; only groups with two or
     # more ids can link anything, and the largest ones are split in joins.
     sizes = members.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))

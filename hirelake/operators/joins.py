@@ -20,6 +20,17 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def small_sides(*dfs: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """:func:`small_side` for several DataFrames, with all the counts in one Spark job."""
+    counts = [df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+              for i, df in enumerate(dfs)]
+    union = counts[0]
+    for part in counts[1:]:
+        union = union.unionByName(part)
+    sizes = {row.i: row.n for row in union.collect()}
+    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(dfs)]
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when its row count is proven small, else unchanged.
 

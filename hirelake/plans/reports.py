@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.time import in_year, quarter_of, year_of
-from hirelake.operators.joins import small_side
+from hirelake.operators.joins import small_side, small_sides
 
 QUARTERS = (1, 2, 3, 4)
 
@@ -89,24 +89,26 @@ def _coded_facts(facts: DataFrame, departments: DataFrame, jobs: DataFrame, job_
     """Fact rows with integer label codes instead of label strings, plus the code tables.
 
     Aggregations then shuffle only integers; the labels are joined back onto
-    the small aggregated result.
+    the small aggregated result.  Every small table is size-checked (in one
+    Spark job) before it is broadcast.
     """
     dept_ids, dept_codes = _coded_labels(departments, "department", "dept_code")
     job_ids, job_codes = _coded_labels(jobs, "job", "job_code")
+    dept_ids = dept_ids.withColumnRenamed("id", "department_id")
     if job_key == "department_id":
         # Both labels hang off department_id: pair them up on the small side.
-        pairs = (dept_ids.withColumnRenamed("id", "department_id")
-                 .join(job_ids.withColumnRenamed("id", "department_id"), "department_id"))
-        coded = facts.join(small_side(pairs), "department_id")
+        pairs = dept_ids.join(job_ids.withColumnRenamed("id", "department_id"), "department_id")
+        pairs, dept_codes, job_codes = small_sides(pairs, dept_codes, job_codes)
+        coded = facts.join(pairs, "department_id")
     else:
-        coded = (facts.join(small_side(dept_ids.withColumnRenamed("id", "department_id")), "department_id")
-                      .join(small_side(job_ids.withColumnRenamed("id", "job_id")), "job_id"))
+        dept_ids, job_ids, dept_codes, job_codes = small_sides(
+            dept_ids, job_ids.withColumnRenamed("id", "job_id"), dept_codes, job_codes)
+        coded = facts.join(dept_ids, "department_id").join(job_ids, "job_id")
     return coded, dept_codes, job_codes
 
 
 def _decode(df: DataFrame, dept_codes: DataFrame, job_codes: DataFrame) -> DataFrame:
-    return (df.join(small_side(dept_codes), "dept_code").join(small_side(job_codes), "job_code")
-              .drop("dept_code", "job_code"))
+    return df.join(dept_codes, "dept_code").join(job_codes, "job_code").drop("dept_code", "job_code")
 
 
 def _quarter_cells(value: str = "hires") -> list:
