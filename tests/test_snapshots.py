@@ -93,3 +93,13 @@ def test_attached_table_is_backed_up_but_never_written(spark, tmp_path, sf_small
     assert out[0].snapshot_rows == spark.read.parquet(f"{sf_small}/hired_employees.parquet").count()
     with pytest.raises(PermissionError):
         cat.append("hired_employees", cat.table("hired_employees").limit(1))
+
+
+def test_scheduled_backup_entry_point(spark, tmp_path):
+    cat = catalog(spark, tmp_path, "snap_sched")
+    for name in ("departments", "jobs"):
+        cat.create_empty(name)
+    root = str(tmp_path / "backups")
+    assert snapshots.backup_all(cat, root, D) == "Backup complete"
+    for name in ("hired_employees", "departments", "jobs"):
+        assert (tmp_path / "backups" / name / f"{name}_2021-07-27.avro").is_dir()
