@@ -39,9 +39,9 @@ def _dims(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataF
 # -- Report 1 and Report 2 --------------------------------------------------
 
 def hires_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    """Report 1 as published: distinct hire ids per department and job label by quarter.
+    """Report 1: distinct hire ids per department and job label by quarter, years pooled.
 
-    The job label is matched on ``department_id``, as the published report does.
+    The job label is matched on ``department_id``, the report's established definition.
     """
     return reports.hires_by_quarter(*_dims(spark, folder))
 
@@ -62,7 +62,7 @@ def approx_hires_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def departments_above_mean(spark: SparkSession, folder: str) -> DataFrame:
-    """Report 2 as published: all-time hire rows above the 2021 per-department mean."""
+    """Report 2: departments whose all-time hire rows exceed the 2021 per-department mean."""
     hires, departments, _ = _dims(spark, folder)
     return reports.departments_above_mean(hires, departments, baseline_year=2021)
 

@@ -1,9 +1,8 @@
 """Report 1 (hires per department and job, by quarter) and Report 2 (departments above the mean).
 
-Report 1, as the service has always produced it, matches the job label on
-``department_id`` as well as the department label (``job_key="department_id"``).
-That reproduces the published numbers; ``job_key="job_id"`` gives the
-corrected reading.  Distinct non-null hire ids are counted per (department
+Report 1, by its established definition, matches the job label on
+``department_id`` as well as the department label (``job_key="department_id"``,
+the default); ``job_key="job_id"`` matches the job label on the job id.  Distinct non-null hire ids are counted per (department
 label, job label, UTC quarter), all years pooled; ids of different department
 ids that share a label merge.  A quarter with no kept match is NULL, a quarter
 whose matches all have null ids is 0.
