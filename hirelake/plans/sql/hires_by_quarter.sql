@@ -1,6 +1,6 @@
 -- Report 1: distinct hired ids per department and job label, one column per
 -- quarter (UTC), all years pooled.  The job label is matched on department_id,
--- as the published report does.  Table names are bound as parameters.
+-- the report's established definition.  Table names are bound as parameters.
 WITH matches AS (
   SELECT d.department, j.job, quarter(e.datetime) AS quarter, e.id
   FROM IDENTIFIER(:hired_employees) e
