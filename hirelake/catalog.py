@@ -121,6 +121,26 @@ class HiringCatalog:
         return self
 
 
+def replace_table(spark: SparkSession, table: str, df: DataFrame) -> None:
+    """Replace catalog table ``table`` (``db.name`` or a backticked form) by ``df``, staged.
+
+    The new rows are written to a staging table first; only then is the live
+    table renamed aside and the staging table renamed into place, so a failed
+    write leaves the old table readable.
+    """
+    token = uuid.uuid4().hex[:8]
+    quoted = table.endswith("`")
+    staging = f"{table[:-1]}_staging_{token}`" if quoted else f"{table}_staging_{token}"
+    retired = f"{table[:-1]}_retired_{token}`" if quoted else f"{table}_retired_{token}"
+    df.write.format("parquet").saveAsTable(staging)
+    had_live = spark.catalog.tableExists(table.replace("`", ""))
+    if had_live:
+        spark.sql(f"ALTER TABLE {table} RENAME TO {retired}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+    if had_live:
+        spark.sql(f"DROP TABLE IF EXISTS {retired}")
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:

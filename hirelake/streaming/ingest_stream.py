@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.catalog import HiringCatalog
+from hirelake.catalog import HiringCatalog, replace_table
 from hirelake.operators.ingest import RECEIPT_SCHEMA, IngestPlan, plan_ingest, run_ingest
 from hirelake.plans import ingest_reports, reports
 from hirelake.session import configure
@@ -105,9 +105,10 @@ def _accepted_hires(stream: DataFrame) -> tuple[IngestPlan, DataFrame]:
 
 
 def _overwrite_table(spark: SparkSession, table: str, transform=None):
+    """foreachBatch handler that replaces ``table`` with the current result, staged."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").format("parquet").saveAsTable(table)
+        replace_table(batch.sparkSession, table, out)
         spark.catalog.refreshTable(table)
     return handle
 

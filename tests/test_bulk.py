@@ -87,3 +87,15 @@ def test_loading_twice_gives_same_table(spark, tmp_path):
     once = sorted(tuple(r) for r in catalog.table("departments").collect())
     bulk.load_tables(catalog, files, ["departments"])
     assert sorted(tuple(r) for r in catalog.table("departments").collect()) == once
+
+
+def test_replace_table_keeps_old_rows_on_failure(spark, tmp_path):
+    from hirelake.catalog import replace_table
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS results_db LOCATION '{tmp_path / 'db'}'")
+    replace_table(spark, "`results_db`.`counts`", spark.createDataFrame([(1, 2)], "a INT, b INT"))
+    broken = spark.createDataFrame([(3, 4)], "a INT, b INT").selectExpr("raise_error('lost') AS a", "b")
+    with pytest.raises(Exception):
+        replace_table(spark, "`results_db`.`counts`", broken)
+    assert [tuple(r) for r in spark.table("results_db.counts").collect()] == [(1, 2)]
+    replace_table(spark, "`results_db`.`counts`", spark.createDataFrame([(5, 6)], "a INT, b INT"))
+    assert [tuple(r) for r in spark.table("results_db.counts").collect()] == [(5, 6)]
