@@ -5,6 +5,10 @@ replacements are staged: the new contents are written to a staging table
 first, and only after that write has succeeded is the live table swapped out
 by two renames.  A failed load or restore therefore leaves the old table
 readable, which a plain ``mode("overwrite")`` would not.
+
+The replaced table is dropped only when this process created it; any other
+table (one that existed before, or an attached one) is kept under a
+``_<name>_retired_<token>`` name for its owner to remove.
 """
 
 from __future__ import annotations
@@ -17,6 +21,25 @@ from pyspark.sql import functions as F
 from hirelake.session import configure
 from hirelake.tables import HIRING_TABLES, TableSpec
 
+# Tables created by this process; only these are ever dropped.
+_MADE_HERE: set[str] = set()
+
+
+def _key(identifier: str) -> str:
+    return identifier.replace("`", "").lower()
+
+
+def _swap(spark: SparkSession, live: str, staging: str, retired: str) -> None:
+    """Rename ``staging`` to ``live``; the old ``live`` is dropped only if made here."""
+    had_live = spark.catalog.tableExists(_key(live))
+    old_made = _key(live) in _MADE_HERE
+    if had_live:
+        spark.sql(f"ALTER TABLE {live} RENAME TO {retired}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {live}")
+    _MADE_HERE.add(_key(live))
+    if had_live and old_made:
+        spark.sql(f"DROP TABLE IF EXISTS {retired}")
+
 
 class HiringCatalog:
     """The hiring tables of one database in the session catalog."""
@@ -63,6 +86,7 @@ class HiringCatalog:
         if not self.exists(name):
             empty = self.spark.createDataFrame([], self.specs[name].schema)
             empty.write.format("parquet").saveAsTable(self.qualified(name))
+            _MADE_HERE.add(_key(self.qualified(name)))
 
     def attach(self, name: str, path: str) -> None:
         """Register Parquet data at ``path`` as table ``name`` without copying it.
@@ -83,6 +107,7 @@ class HiringCatalog:
             rows.write.insertInto(self.qualified(name))
         else:
             rows.write.format("parquet").saveAsTable(self.qualified(name))
+            _MADE_HERE.add(_key(self.qualified(name)))
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a table's whole contents; on failure the old table stays."""
@@ -106,14 +131,9 @@ class HiringCatalog:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(staging)}")
             raise
         for name, staging in staged.items():
-            retired = f"_{name}_retired_{token}"
-            had_live = self.exists(name)
-            if had_live:
-                self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(retired)}")
-            self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(name)}")
+            _swap(self.spark, self.qualified(name), self.qualified(staging),
+                  self.qualified(f"_{name}_retired_{token}"))
             self.read_only.discard(name)
-            if had_live:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(retired)}")
 
     def seed(self, tables: dict[str, DataFrame]) -> "HiringCatalog":
         """Create the tables from DataFrames (e.g. read from Parquet)."""
@@ -126,19 +146,15 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame) -> None:
 
     The new rows are written to a staging table first; only then is the live
     table renamed aside and the staging table renamed into place, so a failed
-    write leaves the old table readable.
+    write leaves the old table readable.  The old table is dropped only if
+    this process created it.
     """
     token = uuid.uuid4().hex[:8]
     quoted = table.endswith("`")
     staging = f"{table[:-1]}_staging_{token}`" if quoted else f"{table}_staging_{token}"
     retired = f"{table[:-1]}_retired_{token}`" if quoted else f"{table}_retired_{token}"
     df.write.format("parquet").saveAsTable(staging)
-    had_live = spark.catalog.tableExists(table.replace("`", ""))
-    if had_live:
-        spark.sql(f"ALTER TABLE {table} RENAME TO {retired}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
-    if had_live:
-        spark.sql(f"DROP TABLE IF EXISTS {retired}")
+    _swap(spark, table, staging, retired)
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:

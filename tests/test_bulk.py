@@ -99,3 +99,18 @@ def test_replace_table_keeps_old_rows_on_failure(spark, tmp_path):
     assert [tuple(r) for r in spark.table("results_db.counts").collect()] == [(1, 2)]
     replace_table(spark, "`results_db`.`counts`", spark.createDataFrame([(5, 6)], "a INT, b INT"))
     assert [tuple(r) for r in spark.table("results_db.counts").collect()] == [(5, 6)]
+
+
+def test_replacing_a_table_made_elsewhere_keeps_it_aside(spark, tmp_path):
+    from hirelake.catalog import HiringCatalog
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS outside_db LOCATION '{tmp_path / 'db'}'")
+    spark.sql("CREATE TABLE outside_db.departments (id BIGINT, department STRING) USING parquet")
+    spark.sql("INSERT INTO outside_db.departments VALUES (1, 'kept')")
+    catalog = HiringCatalog(spark, "outside_db")
+    catalog.replace("departments", spark.createDataFrame([(2, "new")], "id BIGINT, department STRING"))
+    assert [tuple(r) for r in catalog.table("departments").collect()] == [(2, "new")]
+    retired = [t.name for t in spark.catalog.listTables("outside_db") if "retired" in t.name]
+    assert len(retired) == 1
+    assert [tuple(r) for r in spark.table(f"outside_db.{retired[0]}").collect()] == [(1, "kept")]
+    catalog.replace("departments", spark.createDataFrame([(3, "newer")], "id BIGINT, department STRING"))
+    assert len([t for t in spark.catalog.listTables("outside_db") if "retired" in t.name]) == 1
