@@ -215,3 +215,19 @@ def test_arrival_lag_counts_match_late_records(spark, folder):
     dated = plan.records("hired_employees").where("datetime IS NOT NULL").count()
     assert sum(r.records for r in lag) == dated
     assert all(r.median_lag_days <= r.p90_lag_days for r in lag)
+
+
+def test_volume_anomalies_flag_spikes_and_rejection_bursts(spark):
+    import datetime as dt
+    # Made-up traffic: one job batch of 5 records per hour for 40 hours, one hour
+    # with 900 records, and one hour where four batches are malformed.
+    def body(n):
+        return json.dumps([{"id": i, "job": "x"} for i in range(n)])
+    start = dt.datetime(2024, 1, 1)
+    rows = [(f"n-{h}", "jobs", start + dt.timedelta(hours=h), body(5)) for h in range(40)]
+    rows.append(("spike", "jobs", start + dt.timedelta(hours=50), body(900)))
+    rows += [(f"bad-{k}", "jobs", start + dt.timedelta(hours=60), "[{") for k in range(4)]
+    plan = ingest_reports.ingest_plan(spark.createDataFrame(rows, HIRE_BATCHES_SCHEMA))
+    flagged = {r.window_start: r for r in ingest_reports.volume_anomalies(plan).collect() if r.is_anomaly}
+    assert set(flagged) == {start + dt.timedelta(hours=50), start + dt.timedelta(hours=60)}
+    assert flagged[start + dt.timedelta(hours=60)].rejected == 4
