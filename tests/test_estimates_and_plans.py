@@ -98,3 +98,16 @@ def test_year_filter_reaches_the_scan(spark, sf_mid):
     plan = _plan(commands.departments_above_mean_same_year(spark, sf_mid))
     assert "GreaterThanOrEqual(datetime,2021-01-01" in plan
     assert "LessThan(datetime,2022-01-01" in plan
+
+
+def test_ingest_typing_stays_on_the_jvm(spark, sf_mid):
+    plan = _plan(commands.typed_records(spark, sf_mid))
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_report1_shuffles_integer_codes(spark, sf_mid):
+    plan = _plan(commands.hires_by_quarter(spark, sf_mid))
+    assert "hashpartitioning(dept_code" in plan
+    fact_shuffles = [line for line in plan.splitlines()
+                     if "hashpartitioning(" in line and "id#" in line and "quarter" in line]
+    assert fact_shuffles and all("department#" not in line and "job#" not in line for line in fact_shuffles)
