@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import duckdb
+
 import pytest
 from pyspark.sql import Row
 
@@ -231,3 +233,81 @@ def test_volume_anomalies_flag_spikes_and_rejection_bursts(spark):
     flagged = {r.window_start: r for r in ingest_reports.volume_anomalies(plan).collect() if r.is_anomaly}
     assert set(flagged) == {start + dt.timedelta(hours=50), start + dt.timedelta(hours=60)}
     assert flagged[start + dt.timedelta(hours=60)].rejected == 4
+
+
+def _accepted(rows):
+    """(row, typed elements) for every ok batch, one delivery per batch_id."""
+    out = []
+    for row in ref.one_per_batch(rows):
+        status, _, typed = ref.outcome(row)
+        if status == "ok":
+            out.append((row, typed))
+    return out
+
+
+def test_late_records_match_rules(spark, folder):
+    import datetime as dt
+    rows = batch_rows(folder)
+    expected = []
+    for row, typed in _accepted(rows):
+        if row["target"] != "hired_employees":
+            continue
+        received = row["received_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        for pos, t in enumerate(typed):
+            when = t[2]
+            if when is not None and received - when > dt.timedelta(days=30):
+                lag = (received - when) // dt.timedelta(days=1)
+                expected.append((row["batch_id"], pos, t[0], when, received, lag))
+    got = commands.late_batch_records(spark, folder).collect()
+    assert expected and normalize(got) == normalize(expected)
+
+
+def test_daily_summary_matches_rules(spark, folder):
+    import datetime as dt
+    rows = batch_rows(folder)
+    summary = {}
+    for row in ref.one_per_batch(rows):
+        status, _, typed = ref.outcome(row)
+        day = row["received_at"].astimezone(dt.timezone.utc).date()
+        s = summary.setdefault((day, row["target"]), [0, 0, 0, 0])
+        s[0] += 1
+        if status != "ok":
+            s[1] += 1
+            continue
+        complete = sum(1 for t in typed if all(v is not None for v in t))
+        s[2] += complete
+        s[3] += len(typed) - complete
+    expected = [(d, t, *v) for (d, t), v in summary.items()]
+    got = commands.ingest_daily_summary(spark, folder).collect()
+    assert normalize(got) == normalize(expected)
+
+
+def test_quarantine_reasons_match_rules(spark, folder):
+    rows = batch_rows(folder)
+    counts = {}
+    for row, typed in _accepted(rows):
+        fields = [name for name, _ in ref.SCHEMAS[row["target"]]]
+        for t in typed:
+            if any(v is None for v in t):
+                for name, v in zip(fields, t):
+                    if v is None:
+                        counts[(row["target"], name)] = counts.get((row["target"], name), 0) + 1
+    expected = [(t, f, n) for (t, f), n in counts.items()]
+    got = commands.quarantine_reasons(spark, folder).collect()
+    assert expected and normalize(got) == normalize(expected)
+
+
+def test_resent_ids_match_rules(spark, folder):
+    rows = batch_rows(folder)
+    incoming = {}
+    for row, typed in _accepted(rows):
+        if row["target"] == "hired_employees":
+            for t in typed:
+                if all(v is not None for v in t):
+                    incoming[t[0]] = incoming.get(t[0], 0) + 1
+    path = os.path.join(folder, "hired_employees.parquet")
+    stored = dict(duckdb.connect().execute(
+        f"SELECT id, count(*) FROM read_parquet('{path}') WHERE id IS NOT NULL GROUP BY id").fetchall())
+    expected = [(i, stored[i], n) for i, n in incoming.items() if i in stored]
+    got = commands.resent_employee_ids(spark, folder).collect()
+    assert expected and normalize(got) == normalize(expected)
