@@ -6,7 +6,6 @@ import json
 import os
 
 import duckdb
-
 import pytest
 from pyspark.sql import Row
 
@@ -20,7 +19,6 @@ from hirelake.tables import HIRE_BATCHES_SCHEMA
 
 
 def batch_rows(folder):
-    import duckdb
     con = duckdb.connect()
     path = os.path.join(folder, "hire_batches.parquet")
     cols = ["batch_id", "target", "received_at", "payload"]
