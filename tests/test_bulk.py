@@ -114,3 +114,34 @@ def test_replacing_a_table_made_elsewhere_keeps_it_aside(spark, tmp_path):
     assert [tuple(r) for r in spark.table(f"outside_db.{retired[0]}").collect()] == [(1, "kept")]
     catalog.replace("departments", spark.createDataFrame([(3, "newer")], "id BIGINT, department STRING"))
     assert len([t for t in spark.catalog.listTables("outside_db") if "retired" in t.name]) == 1
+
+
+def _loaded_by_rules(folder):
+    tables = {"hired_employees": [], "departments": [], "jobs": []}
+    files = {name: [0, 0] for name in tables}
+    for _, target, content in upload_rows(folder):
+        status, _, _, rows = ref.check_file(content, target)
+        if target not in tables:
+            continue
+        files[target][0 if status == "loaded" else 1] += 1
+        if status == "loaded":
+            tables[target].extend(rows)
+    return tables, files
+
+
+def test_load_all_summary_matches_rules(spark, folder):
+    tables, files = _loaded_by_rules(folder)
+    expected = [(name, files[name][0], files[name][1], len(rows)) for name, rows in tables.items()]
+    assert normalize(commands.csv_load_all(spark, folder).collect()) == normalize(expected)
+
+
+def test_report_from_csv_matches_rules(spark, folder):
+    from hirelake.plans import reports
+    from hirelake.tables import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
+    tables, _ = _loaded_by_rules(folder)
+    expected = reports.hires_by_quarter(
+        spark.createDataFrame(tables["hired_employees"], HIRED_EMPLOYEES.schema),
+        spark.createDataFrame(tables["departments"], DEPARTMENTS.schema),
+        spark.createDataFrame(tables["jobs"], JOBS.schema)).collect()
+    got = commands.hires_by_quarter_from_csv(spark, folder).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in expected]

@@ -309,3 +309,18 @@ def test_resent_ids_match_rules(spark, folder):
     expected = [(i, stored[i], n) for i, n in incoming.items() if i in stored]
     got = commands.resent_employee_ids(spark, folder).collect()
     assert expected and normalize(got) == normalize(expected)
+
+
+def test_report_after_ingest_matches_rules(spark, folder):
+    from hirelake.plans import reports
+    from hirelake.tables import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, read_table
+    rows = batch_rows(folder)
+    added = {target: [r[2:] for r in ref.expected_records(rows, target, True)]
+             for target in ("hired_employees", "departments", "jobs")}
+    specs = {"hired_employees": HIRED_EMPLOYEES, "departments": DEPARTMENTS, "jobs": JOBS}
+    tables = {name: read_table(spark, folder, name).unionByName(
+        spark.createDataFrame(added[name], spec.schema)) for name, spec in specs.items()}
+    expected = reports.hires_by_quarter(tables["hired_employees"], tables["departments"],
+                                        tables["jobs"]).collect()
+    got = commands.hires_by_quarter_after_ingest(spark, folder).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in expected]
