@@ -324,3 +324,20 @@ def test_report_after_ingest_matches_rules(spark, folder):
                                         tables["jobs"]).collect()
     got = commands.hires_by_quarter_after_ingest(spark, folder).collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in expected]
+
+
+def test_batch_records_match_rules(spark, folder):
+    from decimal import Decimal
+    rows = batch_rows(folder)
+    expected = {}
+    for row in ref.one_per_batch(rows):
+        ok, value = ref.parse(row["payload"])
+        if ok and isinstance(value, list) and 1 <= len(value) <= 1000:
+            for pos, element in enumerate(value):
+                expected[(row["batch_id"], pos)] = (row["target"], isinstance(element, dict), element)
+    got = commands.batch_records(spark, folder).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        target, is_object, element = expected[(r.batch_id, r.position)]
+        assert (r.target, r.is_object) == (target, is_object)
+        assert json.loads(r.element, parse_float=Decimal) == element
