@@ -341,3 +341,15 @@ def test_batch_records_match_rules(spark, folder):
         target, is_object, element = expected[(r.batch_id, r.position)]
         assert (r.target, r.is_object) == (target, is_object)
         assert json.loads(r.element, parse_float=Decimal) == element
+
+
+def test_batch_type_reject_matches_rules(spark, folder):
+    rows = batch_rows(folder)
+    expected = []
+    for row in ref.one_per_batch(rows):
+        status, _, typed = ref.outcome(row)
+        if status == "bad_record":
+            bad = [pos for pos, t in enumerate(typed) if t is None]
+            expected.append((row["batch_id"], row["target"], bad[0], len(bad)))
+    got = commands.batch_type_reject(spark, folder).collect()
+    assert expected and normalize(got) == normalize(expected)
