@@ -118,3 +118,21 @@ def test_stored_report2_equals_dataframe_report(spark, odd):
     expected = reports.departments_above_mean(hires, departments, baseline_year=2021)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
     assert stored.report_names() == ["departments_above_mean", "hires_by_quarter"]
+
+
+def test_forecast_extends_a_linear_series(spark):
+    import datetime as dt
+    from hirelake.plans import forecast
+    from hirelake.tables import HIRED_EMPLOYEES
+    # Made-up history: department 1 hires 10, 20, ..., 120 in twelve consecutive quarters.
+    rows, next_id = [], 1
+    for k in range(12):
+        year, quarter = 2021 + k // 4, k % 4 + 1
+        when = dt.datetime(year, 3 * quarter - 2, 15)
+        for _ in range(10 * (k + 1)):
+            rows.append((next_id, "n", when, 1, 1))
+            next_id += 1
+    df = spark.createDataFrame(rows, HIRED_EMPLOYEES.schema)
+    got = [(r.year, r.quarter, round(r.forecast_hires, 6))
+           for r in forecast.forecast_hires(df, horizon=4, history_quarters=12).orderBy("year", "quarter").collect()]
+    assert got == [(2024, 1, 130.0), (2024, 2, 140.0), (2024, 3, 150.0), (2024, 4, 160.0)]
