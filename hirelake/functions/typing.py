@@ -33,7 +33,9 @@ ISO_TIME_PATTERN = (
 )
 
 _INTEGER_TAGS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-# Largest epoch second Spark timestamps can hold (9999-12-31T23:59:59Z).
+# Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z: the years
+# an ISO-8601 time can write.
+_MIN_EPOCH_SECONDS = -62_135_596_800
 _MAX_EPOCH_SECONDS = 253_402_300_799
 _TWO_POW_63 = 9.223372036854775808e18
 
@@ -41,6 +43,8 @@ _TWO_POW_63 = 9.223372036854775808e18
 def integer_value(v: Column, tag: Column) -> Column:
     """BIGINT of a JSON value with type ``tag``; NULL when it cannot be an integer."""
     as_string = F.variant_get(v, "$", "string")
+    # Numbers in exponent form are held as doubles, as a float-based JSON
+    # reader holds them: whole when the double is, and within 64 bits.
     as_double = F.try_variant_get(v, "$", "double")
     return (
         F.when(tag.isin(*_INTEGER_TAGS), F.try_variant_get(v, "$", "bigint"))
@@ -60,8 +64,14 @@ def string_value(v: Column, tag: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """UTC instant of an ISO-8601 date or date-time string; NULL when unreadable."""
-    return F.when(text.rlike(ISO_TIME_PATTERN), text.try_cast("timestamp"))
+    """UTC instant of an ISO-8601 date or date-time string; NULL when unreadable.
+
+    A time given to the minute gets ``:00`` seconds first, which Spark's cast
+    needs when an offset follows.
+    """
+    with_seconds = F.regexp_replace(
+        text, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-][0-9:]*)?$", "$1:00$2")
+    return F.when(text.rlike(ISO_TIME_PATTERN), with_seconds.try_cast("timestamp"))
 
 
 def timestamp_value(v: Column, tag: Column) -> Column:
@@ -69,7 +79,7 @@ def timestamp_value(v: Column, tag: Column) -> Column:
     seconds = F.try_variant_get(v, "$", "bigint")
     return (
         F.when(tag.isin(*_INTEGER_TAGS),
-               F.when(seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS),
+               F.when(seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS),
                       F.timestamp_seconds(seconds)))
         .when(tag == "STRING", parse_iso_time(F.variant_get(v, "$", "string")))
     )

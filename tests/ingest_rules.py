@@ -25,10 +25,15 @@ ISO = re.compile(
 LO, HI = -2 ** 63, 2 ** 63 - 1
 
 
+def _number(text: str):
+    """Exponent forms read as floats, other fractions as exact decimals."""
+    return float(text) if ("e" in text or "E" in text) else Decimal(text)
+
+
 def parse(payload: str):
     """(readable, value); a repeated object key keeps its last value."""
     try:
-        return True, json.loads(payload, parse_float=Decimal)
+        return True, json.loads(payload, parse_float=_number)
     except (ValueError, RecursionError):
         return False, None
 
@@ -45,6 +50,11 @@ def type_int(v):
             return BAD
         i = int(v)
         return i if LO <= i <= HI else BAD
+    if isinstance(v, float):
+        if not v.is_integer():
+            return BAD
+        i = int(v)
+        return i if LO <= i <= HI else BAD
     if isinstance(v, str):
         if re.fullmatch(r"[0-9]+", v) and int(v) <= HI:
             return int(v)
@@ -82,7 +92,8 @@ def type_time(v):
     if isinstance(v, bool):
         return BAD
     if isinstance(v, int):
-        if abs(v) > 253_402_300_799:
+        # Years 1 to 9999 only, the ones an ISO-8601 time can write.
+        if not -62_135_596_800 <= v <= 253_402_300_799:
             return BAD
         return _dt.datetime(1970, 1, 1) + _dt.timedelta(seconds=v)
     if isinstance(v, str):
