@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import byte_bpe, chat_format, decontamination, exact_duplicates, language_id, quality, token_files, toxicity
+from hirelake.llm import byte_bpe, chat_format, decontamination, exact_duplicates, language_id, near_duplicates, quality, token_files, toxicity
 from hirelake.llm.learning import is_held_out
 from hirelake.session import new_work_dir
 
@@ -60,6 +60,11 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates.find_exact_duplicates(read(spark, folder, "documents").select("doc_id", "text"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the group of those that share four fifths of their word pairs."""
+    return near_duplicates.find_near_duplicates(read(spark, folder, "documents"), words=2).drop("text_hash")
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, with the most similar labelled examples."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
