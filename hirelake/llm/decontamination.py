@@ -132,3 +132,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
             .select(*_DOCUMENT, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
                     F.col("n_hit").isNotNull().alias("contaminated")))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``docs`` that hold no window of the benchmark, with all their columns."""
+    windows = benchmark_windows(benchmark, size)
+    hits = small_side(stage(find_windows(post_terms(docs, windows), windows).select(
+        F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct(),
+        new_work_dir(docs.sparkSession, "contaminated")))
+    return docs.join(hits, docs["doc_id"].eqNullSafe(F.col("hit_id"))
+                     & (F.xxhash64(docs["text"]) == F.col("hit_hash")), "left_anti")

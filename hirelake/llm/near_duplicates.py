@@ -224,7 +224,8 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that stay, one document of each group, with all their columns."""
-    kept = find_near_duplicates(docs, words, threshold).where("kept").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("kept_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("kept_hash")), "left_semi")
+    gone = find_near_duplicates(docs, words, threshold).where("not kept").select(
+        F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct()
+    gone = small_side(stage(gone, new_work_dir(docs.sparkSession, "near-duplicates")))
+    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("gone_id"))
+                     & (F.xxhash64(docs["text"]) == F.col("gone_hash")), "left_anti")

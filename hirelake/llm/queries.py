@@ -1,8 +1,8 @@
 """Jobs over a folder of Parquet tables: each applies one text operator to a whole table.
 
 ``documents(doc_id, text, lang, source)`` holds the texts, ``labels(doc_id,
-quality, toxic)`` judges some of them, ``benchmark(item_id, text)`` holds test
-items and ``conversations(conv_id, turn, role, text)`` chats.  Tokenizer files
+quality, toxic)`` judges some of them, and ``benchmark(item_id, text)`` holds
+test items.  Tokenizer files
 are read from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import byte_bpe, chat_format, decontamination, exact_duplicates, language_id, near_duplicates, quality, token_files, toxicity
+from hirelake.llm import byte_bpe, decontamination, exact_duplicates, language_id, near_duplicates, quality, repeated_passages, token_files, toxicity
 from hirelake.llm.learning import is_held_out
 from hirelake.session import new_work_dir
 
@@ -65,6 +65,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(read(spark, folder, "documents"), words=2).drop("text_hash")
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one holds."""
+    rest = repeated_passages.remove_repeated_passages(read(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return rest.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, with the most similar labelled examples."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
@@ -81,11 +89,6 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
 
 
-def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every conversation as a training text, with digests of what can be read back from it."""
-    return chat_format.chat_digest(read(spark, folder, "conversations"))
-
-
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from the labelled ones."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
