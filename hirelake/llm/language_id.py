@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelake.llm.learning import sample_by_class
-from hirelake.llm.rows import with_results
+from hirelake.llm.rows import text_slices, with_results
 from hirelake.llm.words import lower_ascii, text_bytes
 
 UNDETERMINED = "und"
@@ -151,10 +151,11 @@ def fit_languages(docs: DataFrame, per_language: int = EXAMPLES_PER_LANGUAGE) ->
     scripts = np.zeros((len(SCRIPT_LEAD_BYTES), len(languages)))
     for number, language in enumerate(languages):
         texts = sample.filter(pc.equal(sample["label"], language))["text"].combine_chunks()
-        data, offsets = text_bytes(texts)
-        starts, _, _, slots = letter_words(data, offsets)
-        counts[:, number] = np.bincount(slots[_LETTER[data]], minlength=SLOTS)
-        scripts[:, number] = np.bincount(script_of(data, starts), minlength=len(scripts))
+        for start, end in text_slices(texts):
+            data, offsets = text_bytes(texts.slice(start, end - start))
+            starts, _, _, slots = letter_words(data, offsets)
+            counts[:, number] += np.bincount(slots[_LETTER[data]], minlength=SLOTS)
+            scripts[:, number] += np.bincount(script_of(data, starts), minlength=len(scripts))
     shares = (counts + 0.5) / (counts.sum(0) + 0.5 * SLOTS)
     own = scripts >= np.maximum(1, LEAST_SCRIPT_SHARE * scripts.sum(0))
     return LanguageModel(languages, np.log(shares).astype(np.float32), own)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelake.llm.learning import sample_by_class
-from hirelake.llm.rows import with_results
+from hirelake.llm.rows import text_slices, with_results
 from hirelake.llm.words import RangeHasher, lower_ascii, text_bytes
 
 #: Tokens share this many vectors by hash.
@@ -97,15 +97,16 @@ def pool(vectors: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> np.ndar
 def word_vectors(texts: pa.Array) -> np.ndarray:
     """Random vectors plus the mean random vector of the neighbours seen in ``texts``."""
     own = random_vectors()
-    slots, offsets = token_slots(texts)
-    text_of = np.repeat(np.arange(len(texts)), np.diff(offsets))
     sums, seen = np.zeros(own.shape, np.float64), np.zeros(len(own))
-    for step in range(1, WINDOW + 1):
-        near = text_of[step:] == text_of[:-step]
-        for a, b in ((slots[step:][near], slots[:-step][near]), (slots[:-step][near], slots[step:][near])):
-            seen += np.bincount(a, minlength=len(own))
-            for d in range(own.shape[1]):
-                sums[:, d] += np.bincount(a, own[b, d], len(own))
+    for start, end in text_slices(texts):
+        slots, offsets = token_slots(texts.slice(start, end - start))
+        text_of = np.repeat(np.arange(end - start), np.diff(offsets))
+        for step in range(1, WINDOW + 1):
+            near = text_of[step:] == text_of[:-step]
+            for a, b in ((slots[step:][near], slots[:-step][near]), (slots[:-step][near], slots[step:][near])):
+                seen += np.bincount(a, minlength=len(own))
+                for d in range(own.shape[1]):
+                    sums[:, d] += np.bincount(a, own[b, d], len(own))
     return (own + sums / np.maximum(seen, 1)[:, None]).astype(np.float32)
 
 
@@ -165,7 +166,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_PE
         return QualityModel(np.zeros((0, 0)), (), 1, float(y.mean()) if len(y) else 0.5)
     texts = sample["text"].combine_chunks()
     vectors = word_vectors(texts)
-    features = np.concatenate([pool(vectors, *token_slots(texts.slice(i, 500))) for i in range(0, len(texts), 500)])
+    features = np.concatenate([pool(vectors, *token_slots(texts.slice(a, b - a))) for a, b in text_slices(texts)])
     aside = np.arange(len(y)) % 5 == 4
     layers = train_network(features[~aside], y[~aside])
     unseen = logits(features[aside], layers)
