@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Bytes that are merged directly; longer pieces are halved.
 LEAF_BYTES = 32
 #: Encoded units that a worker remembers, between tasks too (about 200 bytes each).
-REMEMBERED_UNITS = 600_000
+REMEMBERED_UNITS = 300_000
 _remembered: dict[int, dict[bytes, bytes]] = {}
 
 # White space outside ASCII, and the ASCII separators 1C-1F, on which patterns

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 # Texts handed to a function at once add up to about this many bytes, so the
 # memory of a task follows the longest text and not the Arrow batch size.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:

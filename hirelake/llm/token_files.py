@@ -36,7 +36,7 @@ from hirelake.llm.shared_files import locate
 ID_FRAME, SEEK_FRAME, SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 NULL_ID = -(1 << 63)
 #: Encoded words that a worker remembers, between tasks too (about 200 bytes each).
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 #: Ids that a task hands on at once.
 IDS_AT_ONCE = 2_000_000
 
