@@ -28,6 +28,9 @@ RUNTIME_SETTINGS = {
     # A JSON object that repeats a key keeps the last value, as common JSON
     # receivers do, instead of making the whole request unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Python workers get rows in batches of a few megabytes, even where each
+    # row holds a whole text.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 
