@@ -17,12 +17,13 @@ from hirelake.llm.exact_duplicates import drop_exact_duplicates
 from hirelake.llm.near_duplicates import drop_near_duplicates
 from hirelake.llm.quality import fit_quality, score_quality
 from hirelake.llm.queries import GOOD, read, tokenizer_file
-from hirelake.session import new_work_dir, stage
+from hirelake.session import configure, new_work_dir, stage
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from the labelled ones, doesn't reject."""
     labels = read(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    configure(spark)
     return score_quality(docs, fit_quality(docs, labels)).where(F.col("result.score") >= GOOD).select("document.*")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm import byte_bpe, decontamination, exact_duplicates, language_id, near_duplicates, quality, repeated_passages, token_files, toxicity
 from hirelake.llm.learning import is_held_out
-from hirelake.session import new_work_dir
+from hirelake.session import configure, new_work_dir
 
 #: From which score on a document counts as good, and as toxic.
 GOOD, TOXIC = 0.7, 0.3
@@ -25,7 +25,7 @@ END_TOKEN = 1
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+    return configure(spark).read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
 def tokenizer_file(name: str) -> bytes:

@@ -36,7 +36,7 @@ from hirelake.llm.words import RangeHasher, text_bytes
 from hirelake.session import new_work_dir, stage
 
 #: Documents in a file, which one task holds in memory.
-BLOCK_DOCUMENTS = 6_000
+BLOCK_DOCUMENTS = 3_000
 #: Bytes of the k-grams that pick candidates.
 GRAM = 24
 #: Stands for a null id.

@@ -17,9 +17,10 @@ run again writes a new file, and only the successful one enters the manifest.
 
 from __future__ import annotations
 
-import re
+import os
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,41 +37,56 @@ from hirelake.llm.shared_files import locate
 ID_FRAME, SEEK_FRAME, SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 NULL_ID = -(1 << 63)
 #: Encoded words that a worker remembers, between tasks too (about 200 bytes each).
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 #: Ids that a task hands on at once.
 IDS_AT_ONCE = 2_000_000
 
 MANIFEST = "path string, part int, first_id long, last_id long, documents long, tokens long"
-_remembered: dict[int, dict[bytes, bytes]] = {}
+_loaded: dict[str, tuple] = {}
 
 
 class WordwiseEncoder:
     """Token ids by the ``tokenizers`` library, each distinct word encoded once.
 
-    For tokenizers that drop white space before they merge, so that the ids of
-    a text are those of its space-separated words in a row.
+    For tokenizers that ignore case and drop white space, and that never merge
+    letters with signs, so that the ids of a text are those of its words in a
+    row, and those of ``word,`` are the ids of ``word`` and of the comma.
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark runs a task on each core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_str(definition)
+        if definition not in _loaded:
+            _loaded[definition] = Tokenizer.from_str(definition), {}
+        self._tokenizer, self._known = _loaded[definition]
         self.width = 2 if self._tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
-        self._known = _remembered.setdefault(hash(definition), {})
-        self._split = re.compile(rb"[ \n]+").split
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        """The packed ids of each text; a null text is empty."""
-        split = [self._split((text or "").encode()) for text in texts]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = list({word for words in split for word in words}.difference(self._known))
-        kind = f"<u{self.width}"
-        for start in range(0, len(new), 50_000):
-            some = new[start:start + 50_000]
+    def _learn(self, words: list[bytes]) -> None:
+        kind = "H" if self.width == 2 else "I"
+        # Plain lower-case letters need neither normalising nor splitting.
+        merge = self._tokenizer.model.tokenize
+        self._known.update((word, array(kind, [token.id for token in merge(word.decode())]).tobytes())
+                           for word in words if word.isalpha())
+        words = [word for word in words if not word.isalpha()]
+        for start in range(0, len(words), 20_000):
+            some = words[start:start + 20_000]
             encoded = self._tokenizer.encode_batch_fast([x.decode() for x in some], add_special_tokens=False)
-            for word, found in zip(some, encoded):
-                self._known[word] = np.array(found.ids, kind).tobytes()
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+            self._known.update((word, array(kind, found.ids).tobytes()) for word, found in zip(some, encoded))
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """The packed ids of each text, little-endian; a null text is empty."""
+        split = [(text or "").encode().lower().split() for text in texts]
+        known = self._known
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        new = set().union(*split).difference(known)
+        ended = [word for word in new if word[-1:] in b",." and word[-2:-1].isalpha()]
+        new.difference_update(ended)
+        new.update(word[:-1] for word in ended)
+        self._learn([word for word in new.union((b",", b".")) if word not in known])
+        known.update((word, known[word[:-1]] + known[word[-1:]]) for word in ended)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def _finish(out, ids: list[int], seek: list[tuple[int, int, int]], width: int) -> None:
