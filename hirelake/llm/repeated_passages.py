@@ -36,9 +36,9 @@ from hirelake.llm.words import RangeHasher, text_bytes
 from hirelake.session import new_work_dir, stage
 
 #: Documents in a file, which one task holds in memory.
-BLOCK_DOCUMENTS = 3_000
+BLOCK_DOCUMENTS = 2_500
 #: Bytes of the k-grams that pick candidates.
-GRAM = 24
+GRAM = 32
 #: Stands for a null id.
 _NO_ID = -(1 << 63)
 _MESSAGE = "bucket int, block int, keys binary, docs binary"
