@@ -13,6 +13,7 @@ table (one that existed before, or an attached one) is kept under a
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,16 +30,32 @@ def _key(identifier: str) -> str:
     return identifier.replace("`", "").lower()
 
 
-def _swap(spark: SparkSession, live: str, staging: str, retired: str) -> None:
-    """Rename ``staging`` to ``live``; the old ``live`` is dropped only if made here."""
-    had_live = spark.catalog.tableExists(_key(live))
-    old_made = _key(live) in _MADE_HERE
-    if had_live:
-        spark.sql(f"ALTER TABLE {live} RENAME TO {retired}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {live}")
-    _MADE_HERE.add(_key(live))
-    if had_live and old_made:
-        spark.sql(f"DROP TABLE IF EXISTS {retired}")
+def _swap(spark: SparkSession, swaps: list[tuple[str, str, str]]) -> None:
+    """For each ``(live, staging, retired)``, rename the live table aside and the staged one into its place.
+
+    If a rename fails, those already done are undone.  Old tables are dropped
+    at the very end, and only if made here.
+    """
+    done: list[tuple[str, str]] = []
+
+    def rename(old: str, new: str) -> None:
+        spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+        done.append((old, new))
+
+    replaced = [(live, retired) for live, _, retired in swaps if spark.catalog.tableExists(_key(live))]
+    try:
+        for live, staging, retired in swaps:
+            if (live, retired) in replaced:
+                rename(live, retired)
+            rename(staging, live)
+    except Exception:
+        for old, new in reversed(done):
+            spark.sql(f"ALTER TABLE {new} RENAME TO {old}")
+        raise
+    for live, retired in replaced:
+        if _key(live) in _MADE_HERE:
+            spark.sql(f"DROP TABLE IF EXISTS {retired}")
+    _MADE_HERE.update(_key(live) for live, _, _ in swaps)
 
 
 class HiringCatalog:
@@ -52,6 +69,14 @@ class HiringCatalog:
         self.read_only: set[str] = set()
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+        self._recover()
+
+    def _recover(self) -> None:
+        """Put back tables that a process set aside and then died before replacing."""
+        names = sorted(row.tableName for row in self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect())
+        for name in set(self.specs) - set(names):
+            if aside := [x for x in names if x.startswith(f"_{name}_retired_")]:
+                self.spark.sql(f"ALTER TABLE {self.qualified(aside[-1])} RENAME TO {self.qualified(name)}")
 
     # -- names -------------------------------------------------------------
     def qualified(self, name: str) -> str:
@@ -77,8 +102,14 @@ class HiringCatalog:
                  for name in self.specs if self.exists(name)]
         return _union_all(parts)
 
+    def location(self, name: str) -> str:
+        """The folder that holds a table's files."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'")
+        return rows.head().data_type
+
     # -- writes ------------------------------------------------------------
-    def _conform(self, name: str, df: DataFrame) -> DataFrame:
+    def conform(self, name: str, df: DataFrame) -> DataFrame:
+        """The table's columns, in order and cast to its types."""
         schema = self.specs[name].schema
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -102,7 +133,7 @@ class HiringCatalog:
         """Append rows without deduplicating; the first append creates the table."""
         if name in self.read_only:
             raise PermissionError(f"{name} is attached read-only; replace it before appending")
-        rows = self._conform(name, df)
+        rows = self.conform(name, df)
         if self.exists(name):
             rows.write.insertInto(self.qualified(name))
         else:
@@ -119,21 +150,21 @@ class HiringCatalog:
         If writing any staging table fails, no live table has been touched.
         The swaps are catalog renames, done only after every write succeeded.
         """
-        token = uuid.uuid4().hex[:8]
+        # Starts with the time, so that the table set aside last sorts last.
+        token = f"{time.time_ns():x}_{uuid.uuid4().hex[:8]}"
         staged: dict[str, str] = {}
         try:
             for name, df in contents.items():
                 staging = f"_{name}_staging_{token}"
-                self._conform(name, df).write.format("parquet").saveAsTable(self.qualified(staging))
+                self.conform(name, df).write.format("parquet").saveAsTable(self.qualified(staging))
                 staged[name] = staging
         except Exception:
             for staging in staged.values():
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(staging)}")
             raise
-        for name, staging in staged.items():
-            _swap(self.spark, self.qualified(name), self.qualified(staging),
-                  self.qualified(f"_{name}_retired_{token}"))
-            self.read_only.discard(name)
+        _swap(self.spark, [(self.qualified(name), self.qualified(staging), self.qualified(f"_{name}_retired_{token}"))
+                           for name, staging in staged.items()])
+        self.read_only.difference_update(staged)
 
     def seed(self, tables: dict[str, DataFrame]) -> "HiringCatalog":
         """Create the tables from DataFrames (e.g. read from Parquet)."""
@@ -154,7 +185,7 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame) -> None:
     staging = f"{table[:-1]}_staging_{token}`" if quoted else f"{table}_staging_{token}"
     retired = f"{table[:-1]}_retired_{token}`" if quoted else f"{table}_retired_{token}"
     df.write.format("parquet").saveAsTable(staging)
-    _swap(spark, table, staging, retired)
+    _swap(spark, [(table, staging, retired)])
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:

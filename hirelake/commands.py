@@ -434,7 +434,7 @@ def report_json_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_department_hires(spark: SparkSession, folder: str) -> DataFrame:
     """Next four quarters of hires per department: linear trend plus quarterly seasonality."""
-    return forecast.forecast_hires(_hires(spark, folder), horizon=4, history_quarters=12)
+    return forecast.forecast_hires(_hires(spark, folder), horizon=4)
 
 
 def ingest_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:

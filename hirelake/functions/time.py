@@ -40,7 +40,7 @@ def in_year(ts: Column | str, year: int) -> Column:
 def iso_timestamp(ts: Column | str) -> Column:
     """ISO-8601 text of a UTC instant, with microseconds only when non-zero.
 
-    NULL stays NULL.  Example: ``2021-07-27T16:02:08+00:00``.
+    NULL stays NULL.  Example: ``2022-03-01T09:30:00+00:00``.
     """
     col = F.col(ts) if isinstance(ts, str) else ts
     whole = F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss")

@@ -28,8 +28,8 @@ from hirelake.tables import TableSpec
 # ISO-8601 forms accepted for a hire time: a date, optionally followed by a
 # time with optional seconds, fraction and zone (Z, +HH, +HHMM or +HH:MM).
 ISO_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}"
-    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+    r"\A\d{4}-\d{2}-\d{2}"
+    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
 )
 
 _INTEGER_TAGS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -54,7 +54,7 @@ def integer_value(v: Column, tag: Column) -> Column:
               F.when((as_double == F.floor(as_double))
                      & (as_double >= F.lit(-_TWO_POW_63)) & (as_double < F.lit(_TWO_POW_63)),
                      as_double.cast("bigint")))
-        .when(tag == "STRING", F.when(as_string.rlike(r"^[0-9]+$"), as_string.try_cast("bigint")))
+        .when(tag == "STRING", F.when(as_string.rlike(r"\A[0-9]+\z"), as_string.try_cast("bigint")))
     )
 
 

@@ -35,9 +35,13 @@ def gate(batches: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
     an array.  ``_items`` is the ARRAY<VARIANT> of elements (NULL when not an
     array).
     """
-    parsed = F.try_parse_json("payload")
-    items = F.try_variant_get(parsed, "$", "array<variant>")
-    df = batches.withColumn("_parsed", parsed).withColumn("_items", items)
+    # The JSON reader stops after the first value, so the body is read as the
+    # first of exactly two elements: anything else after it shows.
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(', "end"]'))),
+                                "$", "array<variant>")
+    df = (batches.withColumn("_wrapped", wrapped)
+          .withColumn("_parsed", F.when(F.size("_wrapped") == 2, F.get("_wrapped", F.lit(0))))
+          .withColumn("_items", F.try_variant_get("_parsed", "$", "array<variant>")).drop("_wrapped"))
     n = F.size("_items")
     status = (F.when(F.col("_parsed").isNull(), F.lit(MALFORMED))
               .when(F.col("_items").isNull(), F.lit(NOT_ARRAY))

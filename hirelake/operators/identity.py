@@ -4,16 +4,12 @@ Two employee ids are linked when some row of each carries the same name key
 (see :func:`hirelake.functions.text.name_key`) and the same hire time.
 Identities are the connected components of these links.
 
-The components are found by label propagation over the (id, group) bipartite
-membership, never by pairing ids inside a group: each round, a group takes
-the smallest label of its members and each id the smallest label of its
-groups.  Labels start as the ids themselves, so they converge to the smallest
-id of each component; the rounds needed grow with the component's diameter,
-not its size.  Labels are written to the shared folder every round, which
-keeps the plan short and lets a lost executor recompute one round only.
-Joins on a group or a component split the ones with very many members over
-several tasks (salted by a hash of the row), so one hot name and time, such
-as a placeholder name, cannot pin a third of the rows on one task.
+Ids are never paired inside a group: each is linked to the group's smallest id,
+and :func:`hirelake.operators.components.connected_components` joins the
+groups in few rounds, however long a chain is.  Joins on a group or a component
+split the ones with very many members over several tasks (salted by a hash of
+the row), so one hot name and time, such as a placeholder name, cannot pin a
+third of the rows on one task.
 """
 
 from __future__ import annotations
@@ -22,11 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import with_name_key
+from hirelake.operators.components import connected_components
 from hirelake.operators.joins import HOT_KEY_ROWS, hot_keys, salted_join, small_side
 from hirelake.session import new_work_dir, stage
 
-MAX_ROUNDS = 100
-
 
 def keyed_hires(hires: DataFrame) -> DataFrame:
     """``(id, name_key, datetime)`` of rows with an id, a time and a non-empty name key."""
@@ -38,15 +33,16 @@ def keyed_hires(hires: DataFrame) -> DataFrame:
 
 def potential_duplicates(hires: DataFrame) -> DataFrame:
     """``(name_key, datetime, ids)`` for keys shared by two or more distinct ids (ids ascending)."""
-    members = keyed_hires(hires).distinct()
-    return (members.groupBy("name_key", "datetime")
-            .agg(F.count(F.lit(1)).alias("n"), F.collect_list("id").alias("ids"))
-            .where(F.col("n") >= 2)
+    keyed = keyed_hires(hires)
+    # Most keys have one id; arrays are built for the others only.
+    shared = (keyed.groupBy("name_key", "datetime").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+              .where("low < high").select("name_key", "datetime"))
+    return (keyed.join(shared, ["name_key", "datetime"]).groupBy("name_key", "datetime")
+            .agg(F.collect_set("id").alias("ids"))
             .select("name_key", "datetime", F.array_sort("ids").alias("ids")))
 
 
-def connected_ids(hires: DataFrame, max_rounds: int = MAX_ROUNDS,
-                  hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def connected_ids(hires: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``(id, cluster_id, cluster_size)`` for every distinct non-null id.
 
     ``cluster_id`` is the smallest id of the id's component; an unlinked id is
@@ -57,34 +53,15 @@ def connected_ids(hires: DataFrame, max_rounds: int = MAX_ROUNDS,
     nodes = hires.where(F.col("id").isNotNull()).select("id").distinct()
     members = stage(keyed_hires(hires).distinct()
                     .select("id", F.struct("name_key", "datetime").alias("grp")), f"{work}/members")
-    # Group sizes come from a partial aggregation; only groups with two or
-    # more ids can link anything, and the largest ones are split in joins.
-    sizes = members.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
-    shared = sizes.where("n >= 2").select("grp")
-    hot = small_side(stage(hot_keys(sizes, "grp", "n", hot_rows), f"{work}/hot-groups"))
-    links = stage(salted_join(members, shared, "grp", hot), f"{work}/links")
-
-    labels = stage(links.select("id").distinct().withColumn("label", F.col("id")), f"{work}/labels-0")
-    for round_no in range(1, max_rounds + 1):
-        group_label = (links.join(labels, "id").groupBy("grp")
-                       .agg(F.min("label").alias("glabel")))
-        proposed = (salted_join(links, group_label, "grp", hot).groupBy("id")
-                    .agg(F.min("glabel").alias("proposed")))
-        updated = stage(labels.join(proposed, "id", "left")
-                        .select("id", F.least("label", F.coalesce("proposed", "label")).alias("label")),
-                        f"{work}/labels-{round_no}")
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") < F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity labels did not settle in {max_rounds} rounds")
+    # Each id is linked to the smallest one of its group, which connects the group.
+    groups = members.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"))
+    hot = small_side(stage(hot_keys(groups, "grp", "n", hot_rows), f"{work}/hot-groups"))
+    links = salted_join(members, groups.where("n >= 2").select("grp", "least"), "grp", hot)
+    labels = connected_components(links, "id", "least").toDF("id", "cluster_id")
 
-    sizes_of = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    hot_clusters = small_side(hot_keys(sizes_of, "label", "cluster_size", hot_rows))
-    linked = salted_join(labels, sizes_of, "label", hot_clusters).select(
-        "id", F.col("label").alias("cluster_id"), "cluster_size")
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    hot_clusters = small_side(hot_keys(sizes, "cluster_id", "cluster_size", hot_rows))
+    linked = salted_join(labels, sizes, "cluster_id", hot_clusters).select("id", "cluster_id", "cluster_size")
     lone = (nodes.join(linked.select("id"), "id", "left_anti")
             .select("id", F.col("id").alias("cluster_id"), F.lit(1).cast("bigint").alias("cluster_size")))
     return linked.unionByName(lone)

@@ -148,24 +148,21 @@ class IngestResult:
     quarantined: dict[str, DataFrame]
 
 
-def run_ingest(catalog, batches: DataFrame, quarantine_root: str,
-               now: _dt.datetime | None = None, max_records: int = 1000,
-               missing: str = "reject") -> IngestResult:
-    """Ingest batches into ``catalog``: append, quarantine, and return receipts.
+def prepare_ingest(specs: dict[str, TableSpec], batches: DataFrame, quarantine_root: str,
+                   now: _dt.datetime | None = None, max_records: int = 1000,
+                   missing: str = "reject") -> tuple[IngestPlan, list[DataFrame], DataFrame]:
+    """What ingesting ``batches`` will write: the plan, quarantine rows by file, and receipts.
 
     The typed batches are staged as Parquet in the shared folder first, so
     every output is computed from one stable copy (payloads are parsed and
     typed once) and a lost executor does not re-parse payloads against a
-    half-written table.  Then each target gets one append and one quarantine
-    write (JSON lines partitioned by quarantine file name, nulls kept, times
-    as ISO-8601 UTC text), and receipts are returned.
+    half-written table.
     """
     spark = batches.sparkSession
     now = now or _dt.datetime.now(_dt.timezone.utc)
     run_stamp = now.strftime("%Y%m%d-%H%M%S")
     run_token = uuid.uuid4().hex
     staging = new_work_dir(spark, "ingest-stage")
-    specs = catalog.specs
     # One pass over the requests: deduplicate, parse and type every batch for
     # its own target, and stage the result; every output below reads it.
     gated = gate(one_delivery_per_batch(batches), max_records)
@@ -182,19 +179,36 @@ def run_ingest(catalog, batches: DataFrame, quarantine_root: str,
 
     quarantine_parts = []
     for name, spec in plan.specs.items():
-        catalog.append(name, plan.appended(name))
         q = plan.quarantined(name)
         file_name = quarantine_file_name(F.lit(name), run_stamp, run_token, F.col("batch_id"))
         quarantine_parts.append(q.select(
             file_name.alias("file"), "batch_id", "position",
             *[iso_timestamp(c).alias(c) if spec.kind(c) == "timestamp" else F.col(c)
               for c in spec.columns]))
-    for part in quarantine_parts:
+    return plan, quarantine_parts, receipts(plan.batch_counts(), quarantine_root, run_stamp, run_token)
+
+
+def write_quarantine(parts: list[DataFrame], folder: str) -> None:
+    """Write quarantined records as JSON lines, one folder per batch, nulls kept."""
+    for part in parts:
         (part.write.mode("append").partitionBy("file")
-             .option("ignoreNullFields", "false").json(quarantine_root))
+             .option("ignoreNullFields", "false").json(folder))
+
 
-    counts = plan.batch_counts()
-    result_receipts = receipts(counts, quarantine_root, run_stamp, run_token)
+def run_ingest(catalog, batches: DataFrame, quarantine_root: str,
+               now: _dt.datetime | None = None, max_records: int = 1000,
+               missing: str = "reject") -> IngestResult:
+    """Ingest batches into ``catalog``: append, quarantine, and return receipts.
+
+    Each target gets one append and one quarantine write (JSON lines
+    partitioned by quarantine file name, nulls kept, times as ISO-8601 UTC
+    text), and receipts are returned.
+    """
+    plan, quarantined, result_receipts = prepare_ingest(
+        catalog.specs, batches, quarantine_root, now, max_records, missing)
+    for name in plan.specs:
+        catalog.append(name, plan.appended(name))
+    write_quarantine(quarantined, quarantine_root)
     return IngestResult(result_receipts,
                         {name: plan.appended(name) for name in plan.specs},
                         {name: plan.quarantined(name) for name in plan.specs})

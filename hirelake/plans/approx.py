@@ -51,6 +51,9 @@ def frequent_jobs(hires: DataFrame, share: float = 0.0175) -> DataFrame:
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Bernoulli sample: each row, copies counted separately, kept with probability ``fraction``.
 
-    The same input files and seed give the same sample.
+    A hash of the seed and of the row's place in its file decides, so the same
+    files and seed give the same sample however Spark splits the files.
+    ``df`` must read files.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40))))

@@ -1,10 +1,10 @@
 """Forecasting quarterly hires per department from its history.
 
-The history is the dense quarterly series of hire rows per department over
-the last ``history_quarters`` quarters of the data (quarters without hires
-count as 0).  Each department gets a least-squares linear trend, fitted with
-Spark's ``regr_slope``/``regr_intercept`` aggregates, plus its average
-seasonal offset per calendar quarter; forecasts are never negative.  All of
+The history is the dense quarterly series of hire rows per department over the
+whole time of the data (quarters without hires count as 0).  Each department
+gets a linear trend by weighted least squares plus its weighted average offset
+per calendar quarter; a quarter's weight halves every ``HALF_LIFE`` quarters,
+so that stray rows of decades ago hardly count.  Forecasts are never negative.  All of
 it runs on the small aggregated series, one row per department and quarter.
 """
 
@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from hirelake.functions.time import quarter_of, year_of
 
 
-def quarterly_series(hires: DataFrame, history_quarters: int = 12) -> DataFrame:
-    """``(department_id, q_index, hires)`` over the last ``history_quarters`` quarters, zeros filled.
+HALF_LIFE = 6
+
+
+def quarterly_series(hires: DataFrame) -> DataFrame:
+    """``(department_id, q_index, hires)`` over all quarters from the first hire to the last, zeros filled.
 
     ``q_index`` counts quarters since year 0 (``year * 4 + quarter - 1``).
     """
@@ -29,27 +32,35 @@ def quarterly_series(hires: DataFrame, history_quarters: int = 12) -> DataFrame:
     # department and quarter), so the fact table is scanned once.
     everyone = Window.partitionBy()
     spans = (counts.withColumn("last", F.max("q_index").over(everyone))
-             .select("department_id", "last").distinct())
+             .withColumn("first", F.min("q_index").over(everyone))
+             .select("department_id", "first", "last").distinct())
     grid = spans.select(
         "department_id",
-        F.explode(F.sequence(F.col("last") - (history_quarters - 1), F.col("last"))).alias("q_index"))
+        F.explode(F.sequence(F.col("first"), F.col("last"))).alias("q_index"))
     return (grid.join(counts, ["department_id", "q_index"], "left")
             .select("department_id", "q_index", F.coalesce("hires", F.lit(0)).alias("hires")))
 
 
-def forecast_hires(hires: DataFrame, horizon: int = 4, history_quarters: int = 12) -> DataFrame:
+def forecast_hires(hires: DataFrame, horizon: int = 4, half_life: float = HALF_LIFE) -> DataFrame:
     """``(department_id, year, quarter, forecast_hires, trend, seasonal)`` for the next quarters."""
-    series = quarterly_series(hires, history_quarters)
-    fit = series.groupBy("department_id").agg(
-        F.regr_slope("hires", "q_index").alias("slope"),
-        F.regr_intercept("hires", "q_index").alias("intercept"),
-        F.max("q_index").alias("last_q"))
-    trend_at = F.col("intercept") + F.col("slope") * F.col("q_index")
+    last = F.max("q_index").over(Window.partitionBy("department_id"))
+    series = (quarterly_series(hires).withColumn("age", last - F.col("q_index"))
+              .withColumn("weight", F.pow(F.lit(0.5), F.col("age") / half_life)))
+    w, x, y = F.col("weight"), -F.col("age"), F.col("hires")
+    sums = series.groupBy("department_id").agg(
+        F.sum(w).alias("w"), F.sum(w * x).alias("wx"), F.sum(w * y).alias("wy"), F.sum(w * x * x).alias("wxx"),
+        F.sum(w * x * y).alias("wxy"), F.max("q_index").alias("last_q"))
+    spread = F.col("w") * F.col("wxx") - F.col("wx") * F.col("wx")
+    slope = F.when(spread > 0, (F.col("w") * F.col("wxy") - F.col("wx") * F.col("wy")) / spread).otherwise(0.0)
+    fit = (sums.withColumn("slope", slope)
+           .withColumn("level", (F.col("wy") - F.col("slope") * F.col("wx")) / F.col("w"))
+           .select("department_id", "slope", "level", "last_q"))
+    trend_at = F.col("level") + F.col("slope") * (F.col("q_index") - F.col("last_q"))
     residuals = (series.join(fit, "department_id")
                  .withColumn("resid", F.col("hires") - trend_at)
                  .groupBy("department_id", (F.col("q_index") % 4).alias("season"))
-                 .agg(F.avg("resid").alias("seasonal")))
-    ahead = fit.select("department_id", "slope", "intercept",
+                 .agg((F.sum(w * F.col("resid")) / F.sum(w)).alias("seasonal")))
+    ahead = fit.select("department_id", "slope", "level", "last_q",
                        F.explode(F.sequence(F.col("last_q") + 1, F.col("last_q") + horizon)).alias("q_index"))
     season = residuals.withColumnRenamed("department_id", "_dept")
     matched = (F.col("department_id") == F.col("_dept")) & ((F.col("q_index") % 4) == F.col("season"))

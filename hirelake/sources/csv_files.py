@@ -5,7 +5,9 @@ That is what ``spark.read.text(path, wholetext=True)`` yields for files in a
 landing folder (see :func:`read_landing_files`), and what an upload table
 holds.  Each file is split into records on Spark's executors:
 
-* the first record of every file is skipped, header or not;
+* the first line of every file is skipped, header or not, even a blank one;
+  other blank lines hold no record;
+* a quote that is never closed makes every record of the file bad;
 * records end at LF or CRLF outside double quotes; a final line break adds no
   record; quoted fields may hold commas, line breaks and doubled quotes;
 * fields bind to the schema's columns by position; extra trailing fields are
@@ -32,11 +34,10 @@ from hirelake.tables import TableSpec
 # text, up to an unquoted LF or CRLF.  Possessive quantifiers keep the Java
 # regex engine from backtracking or recursing per character.
 RECORD_PATTERN = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n]++|\r(?!\n))++'
-# A comma that separates fields: one followed by an even number of quotes up
-# to the end of the record, i.e. not inside a quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# One field with the comma before it; commas within quotes belong to the field.
+FIELD_PATTERN = r',((?:"[^"]*+"|[^,"]++)*+)'
 # A whole quoted field (line breaks allowed inside).
-QUOTED = r'(?s)^".*"$'
+QUOTED = r'(?s)\A".*"\z'
 
 ACCEPTED, REJECTED = "loaded", "rejected"
 
@@ -58,7 +59,7 @@ def _field_value(token: Column) -> Column:
 def _cast(raw: Column, kind: str) -> tuple[Column, Column]:
     """(typed value, ok) for one raw CSV field; NULL stays NULL and is fine."""
     if kind == "int":
-        value = F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast("bigint"))
+        value = F.when(raw.rlike(r"\A[+-]?[0-9]+\z"), raw.try_cast("bigint"))
     elif kind == "timestamp":
         value = parse_iso_time(raw)
     else:
@@ -73,13 +74,17 @@ def records(files: DataFrame, spec: TableSpec) -> DataFrame:
     being record 1), ``ok`` (the record has enough fields and every value
     casts), then the schema's columns.
     """
+    # Blank lines hold no record, but a blank first line is still the one to skip.
+    blank_first = F.col("content").rlike(r"\A\r?\n").cast("int")
+    quotes = F.length("content") - F.length(F.replace("content", F.lit('"'), F.lit("")))
     split = files.select(
-        "file_path",
+        "file_path", blank_first.alias("blank"), (quotes % 2 == 0).alias("closed"),
         F.posexplode(F.regexp_extract_all("content", F.lit(RECORD_PATTERN), 0)).alias("pos", "text"))
-    body = split.where(F.col("pos") > 0)
-    parsed = body.select("file_path", (F.col("pos") + 1).cast("bigint").alias("record"),
-                         F.split("text", FIELD_SEPARATOR, -1).alias("tokens"))
-    values, ok = [], F.size("tokens") >= len(spec.columns)
+    body = split.where(F.col("pos") + F.col("blank") > 0)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(FIELD_PATTERN), 1)
+    parsed = body.select("file_path", (F.col("pos") + F.col("blank") + 1).cast("bigint").alias("record"),
+                         "closed", fields.alias("tokens"))
+    values, ok = [], F.col("closed") & (F.size("tokens") >= len(spec.columns))
     for i, name in enumerate(spec.columns):
         raw = _field_value(F.try_element_at("tokens", F.lit(i + 1)))
         value, good = _cast(raw, spec.kind(name))

@@ -7,9 +7,9 @@ at any time: a restart resumes after the last committed micro-batch.
 
 * :func:`start_continuous_ingest` validates, appends, quarantines and writes
   receipts per micro-batch, exactly as one batch run would.  A ``batch_id``
-  already receipted (in an earlier micro-batch or before a restart) is
-  skipped, and a replayed micro-batch whose receipts are already written is
-  not applied again.
+  already receipted (in an earlier micro-batch, before a restart or by another
+  stream) is skipped, and a micro-batch that is run again after a crash adds
+  only what is still missing.
 * :func:`start_department_counts`, :func:`start_hires_by_quarter` and
   :func:`start_ingest_monitor` keep running aggregates in Spark's state store
   (no watermark, so no late batch is dropped) and rewrite a small result
@@ -17,19 +17,22 @@ at any time: a restart resumes after the last committed micro-batch.
 * :func:`start_late_records` appends flagged records to an alert folder with
   the exactly-once file sink.
 
-Redelivered requests are removed with streaming deduplication on
-``batch_id``; its state holds one key per request, not per record.
+The running reports remove redelivered requests with streaming deduplication
+on ``batch_id``; its state holds one key per request, not per record.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.catalog import HiringCatalog, replace_table
-from hirelake.operators.ingest import RECEIPT_SCHEMA, IngestPlan, plan_ingest, run_ingest
+from hirelake.operators.ingest import RECEIPT_SCHEMA, IngestPlan, plan_ingest, prepare_ingest, write_quarantine
 from hirelake.plans import ingest_reports, reports
 from hirelake.session import configure
 from hirelake.tables import HIRE_BATCHES_SCHEMA
@@ -51,20 +54,66 @@ def _trigger(writer, available_now: bool):
 
 # -- continuous ingest ---------------------------------------------------------------
 
-def _ingest_micro_batch(catalog: HiringCatalog, quarantine_root: str):
-    receipts_name = catalog.qualified(RECEIPTS_TABLE)
+class _Publisher:
+    """Applies micro-batches so that a repeated one changes nothing.
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        done = catalog.table(RECEIPTS_TABLE)
-        if done.where(F.col("epoch_id") == epoch_id).limit(1).count() > 0:
-            return  # this micro-batch was fully applied before a restart
-        seen = done.select("batch_id")
-        fresh = batch.join(seen, "batch_id", "left_anti")
-        result = run_ingest(catalog, fresh, quarantine_root)
-        (result.receipts.withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
-         .write.mode("append").insertInto(receipts_name))
+    Everything a micro-batch will add is first written to an attempt folder,
+    which one rename then declares ready.  Its files are moved into the tables
+    and the quarantine folder under names made of the stream and the epoch.
+    After a crash the same micro-batch comes again, finds its ready folder and
+    moves whatever is still there; an attempt that never got ready is unused.
+    """
 
-    return handle
+    def __init__(self, catalog: HiringCatalog, quarantine_root: str, checkpoint: str) -> None:
+        self.catalog, self.quarantine_root = catalog, quarantine_root.rstrip("/")
+        self.epochs = f"{checkpoint.rstrip('/')}-epochs"
+        self.stream = hashlib.sha256(self.epochs.encode()).hexdigest()[:12]
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        ready = self._path(f"{self.epochs}/{epoch_id}")
+        files = ready.getFileSystem(self._hadoop())
+        if not files.exists(ready):
+            attempt = f"{self.epochs}/attempt-{epoch_id}-{uuid.uuid4().hex[:8]}"
+            self.prepare(batch, epoch_id, attempt)
+            if not files.rename(self._path(attempt), ready):
+                raise OSError(f"cannot rename {attempt}")
+        self.publish(epoch_id)
+
+    def _hadoop(self):
+        return self.catalog.spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _path(self, path: str):
+        return self.catalog.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+    def prepare(self, batch: DataFrame, epoch_id: int, folder: str) -> None:
+        """Write what the batches without a receipt add, below ``folder``."""
+        fresh = batch.join(self.catalog.table(RECEIPTS_TABLE).select("batch_id"), "batch_id", "left_anti")
+        plan, quarantined, receipts = prepare_ingest(self.catalog.specs, fresh, self.quarantine_root)
+        for name in self.catalog.specs:
+            self.catalog.conform(name, plan.appended(name)).write.parquet(f"{folder}/{name}")
+        write_quarantine(quarantined, f"{folder}/quarantine")
+        (receipts.withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
+         .write.parquet(f"{folder}/{RECEIPTS_TABLE}"))
+
+    def publish(self, epoch_id: int) -> None:
+        """Move an epoch's files to where they belong; receipts go last."""
+        folder = f"{self.epochs}/{epoch_id}"
+        for name in self.catalog.specs:
+            self._move(f"{folder}/{name}", self.catalog.location(name), f"{self.stream}-{epoch_id}-", "part-")
+        self._move(f"{folder}/quarantine", self.quarantine_root, "", "file=")
+        self._move(f"{folder}/{RECEIPTS_TABLE}", self.catalog.location(RECEIPTS_TABLE),
+                   f"{self.stream}-{epoch_id}-", "part-")
+
+    def _move(self, source: str, target: str, prefix: str, kind: str) -> None:
+        old, new = self._path(source), self._path(target)
+        files = old.getFileSystem(self._hadoop())
+        if not files.exists(old):
+            return
+        files.mkdirs(new)
+        for status in files.listStatus(old):
+            name = status.getPath().getName()
+            if name.startswith(kind) and not files.rename(status.getPath(), self._path(f"{target}/{prefix}{name}")):
+                raise OSError(f"cannot move {name} to {target}")
 
 
 def ensure_receipts_table(catalog: HiringCatalog) -> None:
@@ -81,13 +130,17 @@ def start_continuous_ingest(catalog: HiringCatalog, source: str, checkpoint: str
     """Start ingesting batches landing in ``source`` into ``catalog``.
 
     Receipts go to the ``ingest_receipts`` table of the catalog, with the
-    micro-batch (epoch) that wrote them.
+    micro-batch (epoch) that wrote them.  What each micro-batch adds is kept in
+    ``<checkpoint>-epochs`` until it is in place, so that folder, the tables
+    and the quarantine folder must share a file system.
     """
     ensure_receipts_table(catalog)
     for name in catalog.specs:
         catalog.create_empty(name)
-    stream = batch_stream(catalog.spark, source, files_per_trigger).dropDuplicates(["batch_id"])
-    writer = (stream.writeStream.foreachBatch(_ingest_micro_batch(catalog, quarantine_root))
+    if catalog.read_only:
+        raise PermissionError(f"{', '.join(sorted(catalog.read_only))}: attached read-only")
+    stream = batch_stream(catalog.spark, source, files_per_trigger)
+    writer = (stream.writeStream.foreachBatch(_Publisher(catalog, quarantine_root, checkpoint))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 import csv_rules as ref
-from conftest import normalize
+from comparing import normalize
 from hirelake import commands
 from hirelake.catalog import HiringCatalog
 from hirelake.operators import bulk

@@ -11,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 import csv_rules as ref
-from conftest import normalize
+from comparing import normalize
 from hirelake.sources.csv_files import file_verdicts, records
 from hirelake.tables import CSV_UPLOADS_SCHEMA, DEPARTMENTS
 

@@ -9,7 +9,7 @@ import unicodedata
 
 import duckdb
 
-from conftest import normalize
+from comparing import normalize
 from hirelake import commands
 from hirelake.operators import identity
 from hirelake.tables import HIRED_EMPLOYEES
@@ -134,5 +134,5 @@ def test_forecast_extends_a_linear_series(spark):
             next_id += 1
     df = spark.createDataFrame(rows, HIRED_EMPLOYEES.schema)
     got = [(r.year, r.quarter, round(r.forecast_hires, 6))
-           for r in forecast.forecast_hires(df, horizon=4, history_quarters=12).orderBy("year", "quarter").collect()]
+           for r in forecast.forecast_hires(df, horizon=4).orderBy("year", "quarter").collect()]
     assert got == [(2024, 1, 130.0), (2024, 2, 140.0), (2024, 3, 150.0), (2024, 4, 160.0)]

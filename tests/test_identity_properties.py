@@ -13,7 +13,7 @@ import unicodedata
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import normalize
+from comparing import normalize
 from hirelake.operators import identity
 from hirelake.tables import HIRED_EMPLOYEES
 

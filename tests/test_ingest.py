@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Row
 
 import ingest_rules as ref
-from conftest import normalize
+from comparing import normalize
 from hirelake import commands
 from hirelake.catalog import HiringCatalog
 from hirelake.operators.ingest import run_ingest
@@ -186,7 +186,7 @@ def test_upsert_latest_arrival_wins(spark):
 
 
 def test_shape_reports_match_check_sql(spark, folder):
-    from conftest import assert_same_rows
+    from comparing import assert_same_rows
     assert_same_rows(commands.replayed_batches(spark, folder), folder,
                      ingest_reports.REPLAYED_BATCHES_SQL)
 

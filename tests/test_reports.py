@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from hirelake import commands
 from hirelake.operators import quality
 from hirelake.plans import reports, trends

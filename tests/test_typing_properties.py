@@ -15,7 +15,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 import ingest_rules as ref
-from conftest import normalize
+from comparing import normalize
 from hirelake.plans import ingest_reports
 from hirelake.tables import HIRE_BATCHES_SCHEMA
 
