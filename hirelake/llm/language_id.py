@@ -96,17 +96,16 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
 @dataclass
 class LanguageModel:
     languages: list[str]
-    #: Logarithm of each trigram's share, by slot and language.
+    #: Logarithm of each trigram's share, by language and slot.
     trigrams: np.ndarray
     #: Whether a language uses a script, by script and language.
     scripts: np.ndarray
 
     def word_scores(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, slots: np.ndarray) -> np.ndarray:
         sums = np.zeros((len(starts), len(self.languages)), np.float32)
-        if len(starts):
-            borders = np.stack([starts, ends], 1).ravel()
-            gathered = np.concatenate([self.trigrams[slots], np.zeros((1, len(self.languages)), np.float32)])
-            sums = np.add.reduceat(gathered, borders, axis=0)[::2]
+        for number, shares in enumerate(self.trigrams):
+            running = np.concatenate([[0], np.cumsum(shares[slots], dtype=np.float64)])
+            sums[:, number] = running[ends] - running[starts]
         allowed = self.scripts[script_of(data, starts)]
         sums = np.where(allowed | ~allowed.any(1, keepdims=True), sums, sums + WRONG_SCRIPT)
         return np.where(allowed.any(1, keepdims=True), sums, 0)
@@ -158,7 +157,7 @@ def fit_languages(docs: DataFrame, per_language: int = EXAMPLES_PER_LANGUAGE) ->
             scripts[:, number] += np.bincount(script_of(data, starts), minlength=len(scripts))
     shares = (counts + 0.5) / (counts.sum(0) + 0.5 * SLOTS)
     own = scripts >= np.maximum(1, LEAST_SCRIPT_SHARE * scripts.sum(0))
-    return LanguageModel(languages, np.log(shares).astype(np.float32), own)
+    return LanguageModel(languages, np.ascontiguousarray(np.log(shares).T, np.float32), own)
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

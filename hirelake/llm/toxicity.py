@@ -36,17 +36,35 @@ LEAST_RATIO = 8
 _SEPARATORS = byte_set(bytes([*range(0x61), *range(0x7B, 0x80)]))
 
 
-def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text numbers and hashes of all terms: each word, and its beginnings, which catch inflected forms."""
+def openings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 16-bit hash of each word's first three bytes."""
+    padded = np.concatenate([data, np.zeros(2, np.uint8)]).astype(np.uint32)
+    code = padded[starts] * np.uint32(0x9E3779B1)
+    code += np.where(sizes > 1, padded[starts + 1], 0).astype(np.uint32) * np.uint32(0x85EBCA77)
+    code += np.where(sizes > 2, padded[starts + 2], 0).astype(np.uint32) * np.uint32(0xC2B2AE3D)
+    return code >> np.uint32(16)
+
+
+def text_terms(texts: pa.Array, opened: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text numbers and hashes of all terms, and the openings of their words.
+
+    Terms are the words and their beginnings, which catch inflected forms.
+    ``opened`` is a table of the openings that matter; other words are skipped.
+    """
     data, offsets = text_bytes(texts)
     data = lower_ascii(data)
     words = find_words(data, offsets, _SEPARATORS)
     text_of = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    hasher, sizes = RangeHasher(data), words.ends - words.starts
-    parts = [(text_of, words.hashes ^ np.uint64(1))]
+    starts, hashes, sizes = words.starts, words.hashes, words.ends - words.starts
+    opening = openings(data, starts, sizes)
+    if opened is not None:
+        some = np.flatnonzero(opened[opening])
+        text_of, starts, hashes, sizes, opening = (x[some] for x in (text_of, starts, hashes, sizes, opening))
+    hasher = RangeHasher(data)
+    parts = [(text_of, hashes ^ np.uint64(1), opening)]
     for size in BEGINNINGS:
-        longer = sizes >= size
-        parts.append((text_of[longer], hasher(words.starts[longer], words.starts[longer] + size)))
+        longer = np.flatnonzero(sizes >= size)
+        parts.append((text_of[longer], hasher(starts[longer], starts[longer] + size), opening[longer]))
     return tuple(map(np.concatenate, zip(*parts)))
 
 
@@ -64,7 +82,7 @@ def telling_terms(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.nd
     """Terms that mark toxic or other examples, and in how many examples each occurs."""
     terms, seen = np.zeros(0, np.uint64), np.zeros((0, 2))
     for start, end in text_slices(texts):
-        text_of, some, _ = count_pairs(*text_terms(texts.slice(start, end - start)))
+        text_of, some, _ = count_pairs(*text_terms(texts.slice(start, end - start))[:2])
         both = np.concatenate([terms, some])
         counts = np.concatenate([seen, np.eye(2)[toxic[start + text_of]]])
         terms, number = np.unique(both, return_inverse=True)
@@ -91,6 +109,8 @@ class ExampleIndex:
     block_max: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
     doc_ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     labels: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    #: Openings of the words that hold a term; all if not known.
+    opened: np.ndarray | None = None
     #: The calibration: score = sigmoid(slope * vote + shift), and the score of a text without any known word.
     slope: float = 0.0
     shift: float = 0.0
@@ -100,11 +120,7 @@ class ExampleIndex:
         """Text numbers, term numbers and TF-IDF weights, each text's weights of length one."""
         if not len(self.terms):
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        text_of, hashes = text_terms(texts)
-        hint = np.zeros(1 << 16, bool)
-        hint[self.terms & np.uint64(0xFFFF)] = True
-        likely = np.flatnonzero(hint[hashes & np.uint64(0xFFFF)])
-        text_of, hashes = text_of[likely], hashes[likely]
+        text_of, hashes, _ = text_terms(texts, self.opened)
         at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
         known = self.terms[at] == hashes
         text_of, at, counts = count_pairs(text_of[known], at[known])
@@ -175,6 +191,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_P
     n = len(y)
     index = ExampleIndex(terms, np.log((1 + n) / (1 + seen)) + 0.1,
                          doc_ids=np.array(sample["doc_id"].to_pylist()), labels=y)
+    opened = np.zeros(1 << 16, bool)
+    for start, end in text_slices(texts):
+        _, hashes, opening = text_terms(texts.slice(start, end - start))
+        opened[opening[np.isin(hashes, terms)]] = True
+    index.opened = opened
     parts = [(start, index.vectors(texts.slice(start, end - start))) for start, end in text_slices(texts)]
     text_of, at, weights = map(np.concatenate, zip(*[(start + x, a, w) for start, (x, a, w) in parts]))
     blocks = -(-n // BLOCK)
