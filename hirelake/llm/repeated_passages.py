@@ -38,7 +38,7 @@ from hirelake.session import new_work_dir, stage
 #: Documents in a file, which one task holds in memory.
 BLOCK_DOCUMENTS = 2_500
 #: Bytes of the k-grams that pick candidates.
-GRAM = 32
+GRAM = 24
 #: Stands for a null id.
 _NO_ID = -(1 << 63)
 _MESSAGE = "bucket int, block int, keys binary, docs binary"
@@ -99,6 +99,15 @@ def _read_block(path: str, length: int) -> Iterator[tuple[_Slice, pa.Array]]:
         yield _Slice(data, offsets, ids[start:end], length), table["doc_id"].slice(start, end - start).combine_chunks()
 
 
+def _pack(ids: np.ndarray) -> bytes:
+    """Ids as bytes, all lowest ones first, so that the many zeros of high ones compress well."""
+    return np.ascontiguousarray(ids).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def _least_docs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, and the smallest document of each."""
     order = np.lexsort([docs, keys])
@@ -151,7 +160,7 @@ class _Rounds:
             yield pa.RecordBatch.from_arrays([
                 pa.array([b for b, _, _ in full], pa.int32()), pa.array([block] * len(full), pa.int32()),
                 pa.array([keys[x:y].astype(kind).tobytes() for _, x, y in full], pa.binary()),
-                pa.array([None if docs is None else docs[x:y].tobytes() for _, x, y in full], pa.binary())],
+                pa.array([None if docs is None else _pack(docs[x:y]) for _, x, y in full], pa.binary())],
                 ["bucket", "block", "keys", "docs"])
 
     def grams(self, block: int, path: str) -> Iterator[pa.RecordBatch]:
@@ -240,11 +249,11 @@ def _answer(table: pa.Table) -> pa.Table:
         shared = np.unique(every[1:][every[1:] == every[:-1]])
         told = [k[_among(k, shared)] for k in keys]
     else:
-        docs = [np.frombuffer(x, np.int64) for x in table["docs"].to_pylist()]
+        docs = [_unpack(x) for x in table["docs"].to_pylist()]
         known, least = _least_docs(every, np.concatenate(docs))
         told = [k[least[np.searchsorted(known, k)] < d] for k, d in zip(keys, docs)]
     return pa.table({"bucket": table["bucket"], "block": table["block"],
-                     "keys": pa.array([x.tobytes() for x in told], pa.binary()), "docs": table["docs"]})
+                     "keys": pa.array([x.tobytes() for x in told], pa.binary()), "docs": pa.nulls(len(keys), pa.binary())})
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
