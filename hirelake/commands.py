@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import bulk, identity, quality, snapshots
-from hirelake.operators.ingest import run_ingest, upsert_by_id
+from hirelake.operators.ingest import read_quarantine, run_ingest, upsert_by_id
 from hirelake.plans import approx, forecast, ingest_reports, reports, stored, trends
 from hirelake.sources import exports
 from hirelake.session import configure
@@ -267,27 +267,27 @@ def ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_hired_employees(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest every batch; return the records appended to hired_employees."""
-    _, result = _ingested(spark, folder)
-    return result.appended["hired_employees"]
+    """Ingest every batch; return the records that hired_employees, empty before, now holds."""
+    ws, _ = _ingested(spark, folder)
+    return ws.catalog.table("hired_employees")
 
 
 def ingest_departments(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest every batch; return the records appended to departments."""
-    _, result = _ingested(spark, folder)
-    return result.appended["departments"]
+    """Ingest every batch; return the records that departments, empty before, now holds."""
+    ws, _ = _ingested(spark, folder)
+    return ws.catalog.table("departments")
 
 
 def ingest_jobs(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest every batch; return the records appended to jobs."""
-    _, result = _ingested(spark, folder)
-    return result.appended["jobs"]
+    """Ingest every batch; return the records that jobs, empty before, now holds."""
+    ws, _ = _ingested(spark, folder)
+    return ws.catalog.table("jobs")
 
 
 def quarantine_hired_employees(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest every batch; return the hire records written to quarantine, with batch and position."""
-    _, result = _ingested(spark, folder)
-    return result.quarantined["hired_employees"]
+    """Ingest every batch; return the hire records in the quarantine files, with batch and position."""
+    ws, _ = _ingested(spark, folder)
+    return read_quarantine(spark, ws.quarantine_root, HIRED_EMPLOYEES)
 
 
 def hires_by_quarter_after_ingest(spark: SparkSession, folder: str) -> DataFrame:

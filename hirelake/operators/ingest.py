@@ -22,7 +22,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -195,6 +195,16 @@ def write_quarantine(parts: list[DataFrame], folder: str) -> None:
              .option("ignoreNullFields", "false").json(folder))
 
 
+def read_quarantine(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Quarantined records of one table as they stand in the files: batch, position and the table's columns."""
+    kinds = {c: spec.schema[c].dataType for c in spec.columns}
+    written = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("position", T.IntegerType())] + [
+        T.StructField(c, T.StringType() if spec.kind(c) == "timestamp" else kind) for c, kind in kinds.items()])
+    return (spark.read.schema(written).json(folder)
+            .where(F.col("_metadata.file_path").contains(f"/file={spec.name}_invalid_"))
+            .select("batch_id", "position", *[F.col(c).cast(kind).alias(c) for c, kind in kinds.items()]))
+
+
 def run_ingest(catalog, batches: DataFrame, quarantine_root: str,
                now: _dt.datetime | None = None, max_records: int = 1000,
                missing: str = "reject") -> IngestResult:
@@ -223,11 +233,13 @@ def upsert_by_id(stored: DataFrame, incoming: DataFrame, columns: list[str],
     aggregation of a struct maximum rather than a window over each id.  Stored
     rows whose id is null or not incoming stay as they are, repeats included;
     stored rows with an incoming id are replaced by the single winner.
-    Running the merge twice gives the same table.
+    Running the merge twice gives the same table.  The winners are staged, so
+    payloads behind ``incoming`` are typed once.
     """
     ranked = F.struct(*[F.col(c) for c in order], F.struct(*[F.col(c) for c in columns]).alias("_r"))
     winners = (incoming.where(F.col("id").isNotNull()).groupBy("id")
                .agg(F.max(ranked).alias("_w"))
                .select(*[F.col(f"_w._r.{c}").alias(c) for c in columns]))
+    winners = stage(winners, new_work_dir(stored.sparkSession, "upsert-winners"))
     kept = stored.join(winners.select("id"), "id", "left_anti").select(*columns)
     return kept.unionByName(winners)

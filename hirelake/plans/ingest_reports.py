@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.batches import OK, elements, gate, type_items
 from hirelake.operators.ingest import IngestPlan, plan_ingest
+from hirelake.session import new_work_dir, stage
 from hirelake.sources.batches import one_delivery_per_batch
 from hirelake.tables import HIRED_EMPLOYEES, HIRING_TABLES
 
@@ -150,10 +151,23 @@ def volume_anomalies(plan: IngestPlan, z: float = 3.5) -> DataFrame:
     hour is a volume anomaly when its robust z-score exceeds ``z``.  The
     normal rejection rate is the target's overall share of rejected batches;
     an hour is a rejection anomaly when its rejected count exceeds the
-    binomial expectation by more than ``z`` standard deviations.  Every active
-    hour is returned with its scores and ``is_anomaly``.
+    binomial expectation by more than ``z`` standard deviations.
+
+    Every hour between a target's first and last arrival is returned with its
+    scores and ``is_anomaly``.  An hour without any batch counts as an outage
+    by the same volume score, but only where the target is active in more than
+    half of its hours: elsewhere silence is normal.
     """
-    hourly = hourly_volume(plan)
+    hourly = stage(hourly_volume(plan), new_work_dir(plan.other.sparkSession, "hourly-volume"))
+    active = hourly.groupBy("target").agg(
+        F.min("window_start").alias("first"), F.max("window_start").alias("last"),
+        F.count("window_start").alias("active_hours"))
+    hours = active.where("first IS NOT NULL").select("target", F.explode(
+        F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("window_start"))
+    none = F.lit(0).cast("bigint")
+    silent = hours.join(hourly, ["target", "window_start"], "left_anti").select(
+        "window_start", "target", none.alias("batches"), none.alias("records"), none.alias("rejected"))
+    all_hours = (F.unix_seconds("last") - F.unix_seconds("first")) / 3600 + 1
     centre = hourly.groupBy("target").agg(
         F.percentile_approx("records", 0.5, 10_000).alias("median_records"),
         (F.sum("rejected") / F.sum("batches")).alias("reject_rate"))
@@ -161,7 +175,8 @@ def volume_anomalies(plan: IngestPlan, z: float = 3.5) -> DataFrame:
               .groupBy("target")
               .agg(F.percentile_approx(F.abs(F.col("records") - F.col("median_records")), 0.5, 10_000)
                    .alias("mad")))
-    scored = hourly.join(centre, "target").join(spread, "target")
+    steady = active.select("target", (2 * F.col("active_hours") > all_hours).alias("steady"))
+    scored = hourly.unionByName(silent).join(centre, "target").join(spread, "target").join(steady, "target")
     sigma = F.greatest(F.col("mad") * 1.4826, F.lit(1.0))
     volume_score = (F.col("records") - F.col("median_records")) / sigma
     expected_rejects = F.col("batches") * F.col("reject_rate")
@@ -171,10 +186,11 @@ def volume_anomalies(plan: IngestPlan, z: float = 3.5) -> DataFrame:
         "window_start", "target", "batches", "records", "rejected",
         F.col("median_records").cast("double").alias("expected_records"),
         volume_score.alias("volume_score"),
-        (F.col("rejected") / F.col("batches")).alias("reject_rate"),
+        F.try_divide("rejected", "batches").alias("reject_rate"),
         F.col("reject_rate").alias("expected_reject_rate"),
         reject_score.alias("reject_score"),
-        ((F.abs(volume_score) > z) | (reject_score > z)).alias("is_anomaly"))
+        (((F.abs(volume_score) > z) & ((F.col("batches") > 0) | F.col("steady")))
+         | (reject_score > z)).alias("is_anomaly"))
 
 
 # Check SQL (DuckDB dialect) for the reports that need no record typing, over

@@ -229,7 +229,9 @@ def test_volume_anomalies_flag_spikes_and_rejection_bursts(spark):
     rows += [(f"bad-{k}", "jobs", start + dt.timedelta(hours=60), "[{") for k in range(4)]
     plan = ingest_reports.ingest_plan(spark.createDataFrame(rows, HIRE_BATCHES_SCHEMA))
     flagged = {r.window_start: r for r in ingest_reports.volume_anomalies(plan).collect() if r.is_anomaly}
-    assert set(flagged) == {start + dt.timedelta(hours=50), start + dt.timedelta(hours=60)}
+    # From hour 40 on nothing arrives but in these two hours, which is an outage.
+    assert set(flagged) == {start + dt.timedelta(hours=h) for h in range(40, 61)}
+    assert {h.hour for h, r in flagged.items() if r.batches} == {2, 12}
     assert flagged[start + dt.timedelta(hours=60)].rejected == 4
 
 
