@@ -3,16 +3,18 @@
 1. Each text becomes the set of its word shingles, as 64-bit hashes; the
    smallest of them are its sketch.  Texts with the same set are one node.
 2. Inverted lists find nodes that may be alike.  A list's key is a small
-   combination of retained values, so that a common phrase alone puts no two
-   texts on one list.
+   combination of the set's values, so that a common phrase alone puts no two
+   texts on one list.  All values are ranked, not just the sketch's: sketches
+   of a text and of a longer one that contains it end at different values.
 3. Each node is first compared with one partner on its lists.  Once these links
    have formed groups, only pairs from different groups are left to compare,
    so a large group of copies never yields all its pairs.
 4. A pair's similarity is estimated from the sketch of its union, and where that
    leaves a chance, the full sets decide.
 
-A pair of at least the threshold's similarity shares no list with a
-probability of about one in a hundred million.
+At the default threshold, a pair that reaches it is missed with a probability
+of at most about five in a hundred million: two in that its sets share no list,
+and three, where a text has more shingles than a sketch, in the estimate.
 """
 
 from __future__ import annotations
@@ -33,12 +35,14 @@ from hirelake.session import new_work_dir, stage
 
 #: Values that a sketch retains.
 SKETCH = 128
-#: Orders in which a sketch's values are ranked to form keys, and values in a key: for short texts and for others.
+#: Orders in which a set's values are ranked to form keys, and values in a key: for short texts and for others.
 SHORT_KEYS, LONG_KEYS = (32, 3), (48, 5)
 #: Shingles from which on a text isn't short.
 LONG_FROM = 64
+#: Shingles ranked in one step, which bounds the memory that a long text takes.
+RANKED_AT_ONCE = 4096
 #: Standard deviations by which an estimate may fall short of the threshold.
-SLACK = 5
+SLACK = 6
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ORDERS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -68,11 +72,13 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return sets
 
 
-def _ranked_keys(sketch: np.ndarray, orders: int, values: int) -> np.ndarray:
-    """For each order, a hash of the ``values`` retained values that come first in it."""
-    ranked = sketch[None, :] * _ORDERS[:orders, None]
-    if ranked.shape[1] > values:
-        ranked = np.partition(ranked, values - 1, axis=1)[:, :values]
+def _ranked_keys(shingles: np.ndarray, orders: int, values: int) -> np.ndarray:
+    """For each order, a hash of the ``values`` shingles of the whole set that come first in it."""
+    ranked = np.zeros((orders, 0), np.uint64)
+    for start in range(0, len(shingles), RANKED_AT_ONCE):
+        some = shingles[None, start:start + RANKED_AT_ONCE] * _ORDERS[:orders, None]
+        ranked = np.concatenate([ranked, _first(some, values)], axis=1)
+    ranked = _first(ranked, values)
     ranked.sort(axis=1)
     keys = _ORDERS[:orders] * np.uint64(values)
     for column in ranked.T:
@@ -80,6 +86,11 @@ def _ranked_keys(sketch: np.ndarray, orders: int, values: int) -> np.ndarray:
     return mix(keys)
 
 
+def _first(ranked: np.ndarray, values: int) -> np.ndarray:
+    """The ``values`` smallest of each row, in any order."""
+    return np.partition(ranked, values - 1, axis=1)[:, :values] if ranked.shape[1] > values else ranked
+
+
 def list_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
     """Keys of the inverted lists that a text stands on.
 
@@ -94,9 +105,9 @@ def list_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
         keys.append(mix(np.concatenate([[members.sum()], members.sum() - members])))
     if n >= threshold * one_apart - 1e-6:
         if threshold * n < LONG_FROM:
-            keys.append(_ranked_keys(shingles[:SKETCH], *SHORT_KEYS))
+            keys.append(_ranked_keys(shingles, *SHORT_KEYS))
         if n >= threshold * LONG_FROM:
-            keys.append(_ranked_keys(shingles[:SKETCH], *LONG_KEYS))
+            keys.append(_ranked_keys(shingles, *LONG_KEYS))
     return np.unique(np.concatenate(keys)).view(np.int64) if keys else np.zeros(0, np.int64)
 
 

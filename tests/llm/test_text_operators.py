@@ -81,6 +81,24 @@ def test_near_duplicates(docs, none, texts, words):
     assert near_duplicates.find_near_duplicates(none).count() == 0
 
 
+def test_long_texts_meet_the_longer_ones_that_contain_them():
+    rng = np.random.default_rng(4)
+    apart = 0
+    for _ in range(3000):
+        whole = np.unique(rng.integers(0, 1 << 63, 500, dtype=np.uint64))
+        part = np.sort(rng.permutation(whole)[:400])
+        keys = [near_duplicates.list_keys(x, 0.8) for x in (whole, part)]
+        apart += not len(np.intersect1d(*keys))
+    assert apart == 0
+
+
+def test_ranked_keys_do_not_depend_on_the_step(monkeypatch):
+    shingles = np.unique(np.random.default_rng(2).integers(0, 1 << 63, 1000, dtype=np.uint64))
+    at_once = near_duplicates.list_keys(shingles, 0.8)
+    monkeypatch.setattr(near_duplicates, "RANKED_AT_ONCE", 3)
+    assert near_duplicates.list_keys(shingles, 0.8).tolist() == at_once.tolist()
+
+
 def test_repeated_passages(docs, none, texts, monkeypatch):
     monkeypatch.setattr(repeated_passages, "BLOCK_DOCUMENTS", 9)
     first: dict[bytes, int] = {}
