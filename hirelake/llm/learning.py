@@ -20,19 +20,23 @@ def sample_by_class(docs: DataFrame, examples: DataFrame, per_class: int) -> pa.
 
     ``examples`` holds ``(doc_id, label)``; rows with a null and held-out ids
     are left out, and an id with several labels counts under the smallest.
-    Returns ``(doc_id, label, text)``, in order of id.
+    Returns ``(doc_id, label, weight, text)``, in order of id.  ``weight`` is the
+    number of examples that a chosen one stands for: a bounded class is a
+    smaller share of the sample than of the examples, and weights undo that.
     """
     known = (examples.where(F.col("doc_id").isNotNull() & F.col("label").isNotNull() & ~is_held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.min("label").alias("label")))
-    classes = [row.label for row in known.select("label").distinct().collect()]
+    classes = known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()
     chosen = None
-    for label in classes:
-        some = known.where(F.col("label") == F.lit(label)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+    for label, n in classes:
+        some = (known.where(F.col("label") == F.lit(label)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+                .withColumn("weight", F.lit(max(1.0, n / per_class))))
         chosen = some if chosen is None else chosen.unionByName(some)
     if chosen is None:
-        return pa.table({"doc_id": pa.array([], pa.int64()), "label": pa.array([]), "text": pa.array([], pa.string())})
+        return pa.table({"doc_id": pa.array([], pa.int64()), "label": pa.array([]),
+                         "weight": pa.array([], pa.float64()), "text": pa.array([], pa.string())})
     texts = docs.select(docs["doc_id"], docs["text"]).where(
         F.col("text").isNotNull() & (F.octet_length("text") <= LONGEST_EXAMPLE))
     # At most per_class rows for each class are broadcast.
-    return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text").toArrow().sort_by(
+    return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "weight", "text").toArrow().sort_by(
         [("doc_id", "ascending"), ("text", "ascending")])

@@ -134,17 +134,18 @@ def logits(features: np.ndarray, layers: tuple[np.ndarray, ...]) -> np.ndarray:
     return np.tanh((features - shift) / scale @ w1 + b1) @ w2 + b2
 
 
-def train_network(features: np.ndarray, labels: np.ndarray, steps: int = 600) -> tuple[np.ndarray, ...]:
-    """A network with one hidden layer, by full-batch Adam on the cross entropy."""
+def train_network(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, steps: int = 600) -> tuple[np.ndarray, ...]:
+    """A network with one hidden layer, by full-batch Adam on the cross entropy; each row counts ``counts`` times."""
     rng = np.random.Generator(np.random.PCG64(11))
     shift, scale = features.mean(0), features.std(0) + 1e-3
     x = (features - shift) / scale
+    shares = counts / counts.sum()
     weights = [rng.normal(0, DIMENSIONS ** -0.5, (x.shape[1], HIDDEN)), np.zeros(HIDDEN),
                rng.normal(0, HIDDEN ** -0.5, HIDDEN), np.zeros(1)]
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in weights]
     for step in range(1, steps + 1):
         hidden = np.tanh(x @ weights[0] + weights[1])
-        error = (sigmoid(hidden @ weights[2] + weights[3]) - labels) / len(x)
+        error = (sigmoid(hidden @ weights[2] + weights[3]) - labels) * shares
         back = error[:, None] * weights[2] * (1 - hidden ** 2)
         slopes = [x.T @ back + 1e-4 * weights[0], back.sum(0), hidden.T @ error + 1e-4 * weights[2], error.sum(keepdims=True)]
         for w, g, m in zip(weights, slopes, moments):
@@ -157,21 +158,23 @@ def train_network(features: np.ndarray, labels: np.ndarray, steps: int = 600) ->
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_PER_CLASS) -> QualityModel:
     """Learn from ``labels(doc_id, label)``, 1 for good and 0 for bad, and the texts of ``docs``.
 
-    At most ``per_class`` documents of each class teach.  Without an example of
-    both classes, every score is the share of good examples, or one half.
+    At most ``per_class`` documents of each class teach, weighted so that scores
+    reflect how common the classes are among all labelled documents.  Without an
+    example of both classes, every score is the share of good examples, or one half.
     """
     sample = sample_by_class(docs, labels, per_class)
     y = np.array(sample["label"].to_pylist(), float)
     if len(set(y)) < 2:
         return QualityModel(np.zeros((0, 0)), (), 1, float(y.mean()) if len(y) else 0.5)
+    counts = sample["weight"].to_numpy()
     texts = sample["text"].combine_chunks()
     vectors = word_vectors(texts)
     features = np.concatenate([pool(vectors, *token_slots(texts.slice(a, b - a))) for a, b in text_slices(texts)])
     aside = np.arange(len(y)) % 5 == 4
-    layers = train_network(features[~aside], y[~aside])
+    layers = train_network(features[~aside], y[~aside], counts[~aside])
     unseen = logits(features[aside], layers)
     choices = np.geomspace(0.5, 20, 60)
-    loss = [np.logaddexp(0, np.where(y[aside] == 1, -1, 1) * unseen / t).mean() for t in choices]
+    loss = [counts[aside] @ np.logaddexp(0, np.where(y[aside] == 1, -1, 1) * unseen / t) for t in choices]
     return QualityModel(vectors, layers, float(choices[int(np.argmin(loss))]))
 
 

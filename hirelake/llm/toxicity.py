@@ -179,13 +179,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_P
     """Index labelled examples: ``labels(doc_id, label)``, 1 for toxic, and the texts of ``docs``.
 
     At most ``per_class`` documents of each class are indexed.  The vote is
-    calibrated on the examples themselves, each judged by the others.  Without
+    calibrated on the examples themselves, each judged by the others and weighted
+    so that scores reflect how common toxic texts are among all labelled ones.  Without
     examples of both classes every score is the share of toxic ones.
     """
     sample = sample_by_class(docs, labels, per_class)
     y = np.array(sample["label"].to_pylist(), float)
     if len(set(y)) < 2:
         return ExampleIndex(silent=float(y.mean()) if len(y) else 0.0)
+    counts = sample["weight"].to_numpy()
     texts = sample["text"].combine_chunks()
     terms, seen = telling_terms(texts, y.astype(int))
     n = len(y)
@@ -209,20 +211,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_P
     votes = np.array([index.vote(*index.nearest(at[first[i]:first[i + 1]], weights[first[i]:first[i + 1]], i))
                       for i in told])
     rest = np.setdiff1d(np.arange(n), told)
-    # Classes were sampled to a bound each; the silent share stays that of the sample.
-    index.silent = float((y[rest].sum() + 0.01) / (len(rest) + 1))
-    index.slope, index.shift = _fit_line(votes, y[told])
+    index.silent = float((counts[rest] @ y[rest] + 0.01) / (counts[rest].sum() + 1))
+    index.slope, index.shift = _fit_line(votes, y[told], counts[told])
     return index
 
 
-def _fit_line(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on one feature by Newton's method, with a slight pull towards zero."""
+def _fit_line(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """Logistic regression on one feature by Newton's method, with a slight pull towards zero.
+
+    Each row counts ``counts`` times.
+    """
     x = np.stack([votes, np.ones(len(votes))], 1)
     line = np.zeros(2)
     for _ in range(30):
         p = sigmoid(x @ line)
-        slope = x.T @ (p - labels) + 0.01 * line
-        line = line - np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 0.01 * np.eye(2), slope)
+        slope = x.T @ (counts * (p - labels)) + 0.01 * line
+        line = line - np.linalg.solve(x.T @ (x * (counts * p * (1 - p))[:, None]) + 0.01 * np.eye(2), slope)
     return float(line[0]), float(line[1])
 
 

@@ -236,6 +236,22 @@ def test_classifiers_on_held_out_rows(spark, none):
         "doc_id", F.lit(1).alias("label")))).head().result.score == 0
 
 
+def test_scores_keep_the_class_ratio_of_bounded_samples(spark):
+    # Made-up texts: 96% of the rude tenth and 8% of the others hold the word.
+    rng = random.Random(6)
+    rows = []
+    for i in range(6000):
+        rude = int(rng.random() < 0.1)
+        rows.append((i, "der und nicht schon" + " blockhead" * (rng.random() < (0.96 if rude else 0.08)), rude))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int").cache()
+    labels = docs.select("doc_id", "label")
+    share = np.mean([rude for _, text, rude in rows if "blockhead" in text])
+    for scored in (toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, per_class=300)),
+                   quality.score_quality(docs, quality.fit_quality(docs, labels, per_class=300))):
+        got = scored.where(F.col("document.text").contains("blockhead")).agg(F.avg("result.score")).head()[0]
+        assert abs(got - share) < 0.12
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(1)
     index = toxicity.ExampleIndex(labels=np.zeros(1000))
