@@ -191,6 +191,11 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     linked with nothing.  A null ``doc_id`` counts as larger than all others.
     ``text_hash`` tells rows that repeat an id apart; other columns are ignored.
     """
+    return _grouped(docs, words, threshold).drop("stays")
+
+
+def _grouped(docs: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The result of :func:`find_near_duplicates`, and ``stays``: true for one ``(doc_id, text_hash)`` of each group."""
     spark = docs.sparkSession
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"),
                        docs["text"].alias("text"))
@@ -226,17 +231,30 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     members = signatures.select("doc_id", "text_hash", "node", "n_shingles").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     least = members.where("n_shingles > 0").groupBy("component").agg(
-        F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("least"),
+        F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "component", F.col("least.doc_id").alias("least_id"), F.col("least.text_hash").alias("least_hash"))
     linked = members.join(least, "component", "left")
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("least", "doc_id")).otherwise(F.col("doc_id"))
+    alone = (F.col("n_shingles") == 0) | F.col("least_hash").isNull()
+    component = F.when(alone, F.col("doc_id")).otherwise(F.col("least_id"))
+    first = F.col("doc_id").eqNullSafe(F.col("least_id")) & (F.col("text_hash") == F.col("least_hash"))
     return linked.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"),
-                         component.eqNullSafe(F.col("doc_id")).alias("kept"))
+                         component.eqNullSafe(F.col("doc_id")).alias("kept"), (alone | first).alias("stays"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that stay, one document of each group, with all their columns."""
-    gone = find_near_duplicates(docs, words, threshold).where("not kept").select(
-        F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct()
-    gone = small_side(stage(gone, new_work_dir(docs.sparkSession, "near-duplicates")))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("gone_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("gone_hash")), "left_anti")
+    """The rows of ``docs`` that stay, one of each group even where ids repeat or are null, with all their columns."""
+    found = (_grouped(docs, words, threshold).where("n_shingles > 0")
+             .groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
+             .agg(F.first("stays").alias("stays"), F.count(F.lit(1)).alias("n")).where("not stays or n > 1"))
+    found = stage(found, new_work_dir(docs.sparkSession, "near-duplicates"))
+
+    def matching(rows: DataFrame, how: str) -> DataFrame:
+        return docs.join(small_side(rows), docs["doc_id"].eqNullSafe(F.col("found_id"))
+                         & (F.xxhash64(docs["text"]) == F.col("found_hash")), how)
+
+    rest, repeated = matching(found, "left_anti"), found.where("stays")
+    if not repeated.head(1):
+        return rest
+    # Rows with the same id and text: one of them stays.
+    return rest.unionByName(matching(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -81,6 +81,18 @@ def test_near_duplicates(docs, none, texts, words):
     assert near_duplicates.find_near_duplicates(none).count() == 0
 
 
+def test_one_near_duplicate_stays_where_ids_repeat_or_are_null(spark):
+    words = [f"word{i}" for i in range(40)]
+    one, other, third = " ".join(words), " ".join([*words, "more"]), " ".join(reversed(words))
+    rows = [(1, one), (1, other), (1, third), (None, third), (None, "a b c d e f"), (None, "A b c d e f"),
+            (2, "x y z"), (2, "x y z"), (3, None), (3, None)]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(r.text in (one, other) for r in left) == 1
+    assert [r.doc_id for r in left if r.text == third] == [1]
+    assert sorted((r.text or "").lower() for r in left if r.text not in (one, other, third)) == [
+        "", "", "a b c d e f", "x y z"]
+
+
 def test_long_texts_meet_the_longer_ones_that_contain_them():
     rng = np.random.default_rng(4)
     apart = 0
