@@ -46,11 +46,11 @@ class BenchmarkWindows:
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> BenchmarkWindows:
     """Every run of ``size`` words of each item; an item of fewer words is one window.
 
-    Items without words, or with a null id, have no window.
+    Items without words have no window.
     """
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - size, F.lit(0)))
     runs = (benchmark.select("item_id", words_of(F.col("text")).alias("words"))
-            .where(F.col("item_id").isNotNull() & (F.size("words") > 0))
+            .where(F.size("words") > 0)
             .select("item_id", "words", F.explode(starts).alias("start"))
             .select("item_id", F.slice("words", F.col("start") + 1, F.lit(size)).alias("words"))
             .withColumn("window", F.xxhash64("words")))
@@ -110,7 +110,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
 
     ``n_hit`` counts the words that lie inside an occurrence of a window of
     ``benchmark(item_id, text)``, and ``item_ids`` lists the items concerned,
-    sorted as strings.  ``text_hash`` tells rows that repeat a ``doc_id``
+    sorted as strings, but for null ids.  ``text_hash`` tells rows that repeat a ``doc_id``
     apart.  A null text has no words; other columns are ignored.
     """
     windows = benchmark_windows(benchmark, size)

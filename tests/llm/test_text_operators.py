@@ -132,14 +132,14 @@ def test_repeated_passages(docs, none, texts, monkeypatch):
 
 
 def test_decontamination(spark, docs, none, texts):
-    items = [(1, texts[2][1]), (2, "x"), (3, None), (4, "!!"), (5, texts[20][1].upper()), (None, "a b")]
+    items = [(1, texts[2][1]), (2, "x"), (3, None), (4, "!!"), (5, texts[20][1].upper()), (None, "a b"), (None, texts[5][1])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     find = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     windows = {}
     for i, t in items:
         w = find(t)
-        for k in range(max(1, len(w) - 9)) if w and i else []:
-            windows.setdefault(tuple(w[k:k + 10]), set()).add(str(i))
+        for k in range(max(1, len(w) - 9)) if w else []:
+            windows.setdefault(tuple(w[k:k + 10]), set()).update([str(i)] if i else [])
     expected = {}
     for i, t in texts:
         w, hit, own = find(t), set(), set()
