@@ -1,9 +1,9 @@
 """Jobs over a folder of Parquet tables: each applies one text operator to a whole table.
 
 ``documents(doc_id, text, lang, source)`` holds the texts, ``labels(doc_id,
-quality, toxic)`` judges some of them, and ``benchmark(item_id, text)`` holds
-test items.  Tokenizer files
-are read from the folder that the environment variable TOKENIZER_DIR names.
+quality, toxic)`` judges some of them, ``benchmark(item_id, text)`` holds test
+items, and ``pages(page_id, url, html)`` holds web pages.  Tokenizer files are
+read from the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import byte_bpe, decontamination, exact_duplicates, language_id, near_duplicates, quality, repeated_passages, token_files, toxicity
+from hirelake.llm import (byte_bpe, decontamination, exact_duplicates, fill_in_middle, language_id, near_duplicates, page_text,
+                          quality, repeated_passages, token_files, toxicity)
 from hirelake.llm.learning import is_held_out
 from hirelake.session import configure, new_work_dir
 
@@ -96,3 +97,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score_quality(docs, model).select(
         "document.doc_id", is_held_out(F.col("document.doc_id")).alias("held_out"), "result.score",
         (F.col("result.score") >= GOOD).cast("int").alias("predicted"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text: its form, sizes and digest, and that of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(read(spark, folder, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restored_text(F.col("result.output"), F.col("result.form"))
+    return made.select("document.doc_id", "result.n", "result.form", "result.prefix_chars", "result.middle_chars",
+                       F.sha2("result.output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    found = page_text.extract_text(read(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
