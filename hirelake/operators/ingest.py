@@ -198,7 +198,7 @@ def write_quarantine(parts: list[DataFrame], folder: str) -> None:
 def read_quarantine(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Quarantined records of one table as they stand in the files: batch, position and the table's columns."""
     kinds = {c: spec.schema[c].dataType for c in spec.columns}
-    written = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("position", T.IntegerType())] + [
+    written = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("position", T.LongType())] + [
         T.StructField(c, T.StringType() if spec.kind(c) == "timestamp" else kind) for c, kind in kinds.items()])
     return (spark.read.schema(written).json(folder)
             .where(F.col("_metadata.file_path").contains(f"/file={spec.name}_invalid_"))

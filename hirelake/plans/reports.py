@@ -61,15 +61,15 @@ def _dated_facts(hires: DataFrame, job_key: str, *extra) -> DataFrame:
 
 
 def labelled_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
-                   job_key: str = "department_id") -> DataFrame:
+                   job_key: str = "department_id", extra: tuple[str, ...] = ()) -> DataFrame:
     """Hire rows with their department and job labels and UTC quarter.
 
     Rows without a department label, job label or time drop out (the report's
     filter turns the outer joins into inner ones).  A hire that matches two
-    dimension rows appears once per match.
+    dimension rows appears once per match.  ``extra`` columns of the hires come along.
     """
-    facts = _dated_facts(hires, job_key)
-    return _attach_labels(facts, departments, jobs, job_key).select("department", "job", "quarter", "id")
+    facts = _dated_facts(hires, job_key, *extra)
+    return _attach_labels(facts, departments, jobs, job_key).select("department", "job", "quarter", "id", *extra)
 
 
 def _coded_labels(dim: DataFrame, label: str, code: str) -> tuple[DataFrame, DataFrame]:

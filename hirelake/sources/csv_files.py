@@ -77,20 +77,26 @@ def records(files: DataFrame, spec: TableSpec) -> DataFrame:
     # Blank lines hold no record, but a blank first line is still the one to skip.
     blank_first = F.col("content").rlike(r"\A\r?\n").cast("int")
     quotes = F.length("content") - F.length(F.replace("content", F.lit('"'), F.lit("")))
-    split = files.select(
-        "file_path", blank_first.alias("blank"), (quotes % 2 == 0).alias("closed"),
-        F.posexplode(F.regexp_extract_all("content", F.lit(RECORD_PATTERN), 0)).alias("pos", "text"))
+    # What reads the whole text is computed before its records become rows, so once a file.
+    whole = files.select("file_path", blank_first.alias("blank"), (quotes % 2 == 0).alias("closed"),
+                         F.regexp_extract_all("content", F.lit(RECORD_PATTERN), 0).alias("texts"))
+    split = whole.select("file_path", "blank", "closed", F.posexplode("texts").alias("pos", "text"))
     body = split.where(F.col("pos") + F.col("blank") > 0)
+    return typed_fields(body.select("file_path", (F.col("pos") + F.col("blank") + 1).cast("bigint").alias("record"),
+                                    "closed", "text"), spec, ["file_path", "record"])
+
+
+def typed_fields(rows: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
+    """``keep``, ``ok`` and the schema's columns from rows with a record's ``text``, and ``closed`` if all its quotes are."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(FIELD_PATTERN), 1)
-    parsed = body.select("file_path", (F.col("pos") + F.col("blank") + 1).cast("bigint").alias("record"),
-                         "closed", fields.alias("tokens"))
+    parsed = rows.select(*keep, "closed", fields.alias("tokens"))
     values, ok = [], F.col("closed") & (F.size("tokens") >= len(spec.columns))
     for i, name in enumerate(spec.columns):
         raw = _field_value(F.try_element_at("tokens", F.lit(i + 1)))
         value, good = _cast(raw, spec.kind(name))
         values.append(value.cast(spec.schema[name].dataType).alias(name))
         ok = ok & good
-    return parsed.select("file_path", "record", ok.alias("ok"), *values)
+    return parsed.select(*keep, ok.alias("ok"), *values)
 
 
 def verdicts_from_records(files: DataFrame, recs: DataFrame, target: str) -> DataFrame:
