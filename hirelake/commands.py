@@ -13,11 +13,14 @@ docstring says what it returns.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.operators import bulk, identity, quality, snapshots
+from hirelake.catalog import replace_table
+from hirelake.operators import bulk, identity, quality, retention, run_history, salvage, snapshots
 from hirelake.operators.ingest import read_quarantine, run_ingest, upsert_by_id
-from hirelake.plans import approx, forecast, ingest_reports, reports, stored, trends
+from hirelake.plans import approx, forecast, ingest_reports, label_history, reports, stored, trends
 from hirelake.sources import exports
 from hirelake.session import configure
 from hirelake.sources import csv_files
@@ -335,6 +338,27 @@ def upsert_hires_by_id(spark: SparkSession, folder: str) -> DataFrame:
     return ws.catalog.table("hired_employees")
 
 
+def ingest_receipts_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Let every scheduled run ingest the batches it took; return the history of all receipts."""
+    ws = Workspace.create(spark, "history")
+    runs = read_table(configure(spark), folder, "ingest_runs")
+    return run_history.record_runs(ws.catalog, runs, _batches(spark, folder), ws.quarantine_root, f"{ws.root}/pending")
+
+
+def salvage_rejected_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Recover the good records of rejected batches; what became of each of their elements."""
+    ws = Workspace.create(spark, "salvage")
+    return salvage.salvage(ws.catalog, _batches(spark, folder), ws.quarantine_root, f"{ws.root}/pending")
+
+
+def dimension_label_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the periods in which each department and job id carried a label to a table and return it."""
+    ws = Workspace.create(spark, "labels")
+    table = ws.catalog.qualified("dimension_label_history")
+    replace_table(spark, table, label_history.dimension_label_history(ingest_reports.ingest_plan(_batches(spark, folder))))
+    return spark.table(table)
+
+
 # -- bulk loads from CSV ------------------------------------------------------------
 
 def _uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,6 +418,11 @@ def backup_all(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.backup_tables(ws.catalog, ws.backup_root, None, snapshots.utc_today())
 
 
+def snapshot_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated snapshots in the listed backup store, and which of them have expired on 2025-01-01 after 365 days."""
+    return retention.list_snapshots(read_table(configure(spark), folder, "snapshot_files"), dt.date(2025, 1, 1), 365)
+
+
 # -- identities, stored reports, exports, forecasts ------------------------------
 
 def distinct_hires(spark: SparkSession, folder: str) -> DataFrame:

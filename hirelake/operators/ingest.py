@@ -179,15 +179,17 @@ def prepare_ingest(specs: dict[str, TableSpec], batches: DataFrame, quarantine_r
 
     quarantine_parts = []
     for name, spec in plan.specs.items():
-        q = plan.quarantined(name)
         file_name = quarantine_file_name(F.lit(name), run_stamp, run_token, F.col("batch_id"))
-        quarantine_parts.append(q.select(
-            file_name.alias("file"), "batch_id", "position",
-            *[iso_timestamp(c).alias(c) if spec.kind(c) == "timestamp" else F.col(c)
-              for c in spec.columns]))
+        quarantine_parts.append(quarantine_rows(plan.quarantined(name), spec, file_name))
     return plan, quarantine_parts, receipts(plan.batch_counts(), quarantine_root, run_stamp, run_token)
 
 
+def quarantine_rows(records: DataFrame, spec: TableSpec, file_name: Column) -> DataFrame:
+    """Incomplete records as they are written: their file, batch, position and fields, times as ISO-8601 text."""
+    return records.select(file_name.alias("file"), "batch_id", "position",
+                          *[iso_timestamp(c).alias(c) if spec.kind(c) == "timestamp" else F.col(c) for c in spec.columns])
+
+
 def write_quarantine(parts: list[DataFrame], folder: str) -> None:
     """Write quarantined records as JSON lines, one folder per batch, nulls kept."""
     for part in parts:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.catalog import HiringCatalog
+from hirelake.operators.ingest import plan_ingest
 
 # Spark's built-in Avro file format, addressed by class so it also works
 # where the short name "avro" is not registered.
@@ -117,6 +118,23 @@ def restore_tables(catalog: HiringCatalog, backup_root: str, date: _dt.date,
     return catalog.row_counts().where(F.col("table_name").isin(*names))
 
 
+def recover_table(catalog: HiringCatalog, backup_root: str, table: str, date: _dt.date, batches: DataFrame,
+                  moment: _dt.datetime) -> DataFrame:
+    """Put a table back to how it stood at ``moment``: its snapshot of ``date``, and what was ingested since.
+
+    The snapshot holds all that arrived up to the end of its date (UTC).  Of
+    ``batches``, those received after that and up to ``moment`` are replayed, each
+    batch id once, under the rules of ingest.  The table is replaced only when all
+    is written, so a failure leaves it as it was, and recovering again gives the same rows.
+    """
+    end = _dt.datetime.combine(date + _dt.timedelta(days=1), _dt.time(), _dt.timezone.utc)
+    moment = moment if moment.tzinfo else moment.replace(tzinfo=_dt.timezone.utc)
+    since = batches.where((F.col("target") == table) & (F.col("received_at") >= F.lit(end)) & (F.col("received_at") <= F.lit(moment)))
+    stored = read_snapshot(catalog.spark, backup_root, table, date).to(catalog.specs[table].schema)
+    catalog.replace(table, stored.unionByName(plan_ingest(since, catalog.specs).appended(table)))
+    return catalog.table(table)
+
+
 def copy_count_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Records whose number of copies differs between two states of a table.
 
