@@ -6,6 +6,12 @@ first, and only after that write has succeeded is the live table swapped out
 by two renames.  A failed load or restore therefore leaves the old table
 readable, which a plain ``mode("overwrite")`` would not.
 
+Swapping several tables takes several renames.  All of them are first written
+down in a journal, which is itself one table and so appears at once.  If the
+process dies in between, the next :class:`HiringCatalog` of that database
+finishes the renames before anything is read: all tables are old or all are new.
+One process at a time may replace tables of a database.
+
 The replaced table is dropped only when this process created it; any other
 table (one that existed before, or an attached one) is kept under a
 ``_<name>_retired_<token>`` name for its owner to remove.
@@ -13,6 +19,7 @@ table (one that existed before, or an attached one) is kept under a
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -24,38 +31,63 @@ from hirelake.tables import HIRING_TABLES, TableSpec
 
 # Tables created by this process; only these are ever dropped.
 _MADE_HERE: set[str] = set()
+#: What the names of journals begin with.
+JOURNAL = "_journal_"
 
 
 def _key(identifier: str) -> str:
     return identifier.replace("`", "").lower()
 
 
-def _swap(spark: SparkSession, swaps: list[tuple[str, str, str]]) -> None:
-    """For each ``(live, staging, retired)``, rename the live table aside and the staged one into its place.
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+
+
+def _finish(spark: SparkSession, swaps: list[tuple[str, str, str]], done: list[tuple[str, str]]) -> None:
+    """Do those renames that are still to be done, and list them in ``done``.
+
+    For each ``(live, staging, retired)``, the live table is renamed aside and
+    the staged one into its place.
+    """
+    for live, staging, retired in swaps:
+        if spark.catalog.tableExists(_key(staging)):
+            if spark.catalog.tableExists(_key(live)):
+                _rename(spark, live, retired)
+                done.append((live, retired))
+            _rename(spark, staging, live)
+            done.append((staging, live))
+
+
+def _clear(spark: SparkSession, swaps: list[tuple[str, str, str]], journal: str) -> None:
+    """Drop the old tables and the journal if made here; a journal of another process is marked as settled."""
+    for live, _, retired in swaps:
+        if _key(live) in _MADE_HERE:
+            spark.sql(f"DROP TABLE IF EXISTS {retired}")
+    if _key(journal) in _MADE_HERE:
+        spark.sql(f"DROP TABLE IF EXISTS {journal}")
+    else:
+        _rename(spark, journal, journal.replace(JOURNAL, "_settled_"))
+    _MADE_HERE.update(_key(live) for live, _, _ in swaps)
+
+
+def _swap(spark: SparkSession, swaps: list[tuple[str, str, str]], journal: str) -> None:
+    """Put staged tables into place, all or none.
 
     If a rename fails, those already done are undone.  Old tables are dropped
     at the very end, and only if made here.
     """
+    written = json.dumps(swaps).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {journal} (swap STRING) USING parquet TBLPROPERTIES ('swaps' = '{written}')")
+    _MADE_HERE.add(_key(journal))
     done: list[tuple[str, str]] = []
-
-    def rename(old: str, new: str) -> None:
-        spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
-        done.append((old, new))
-
-    replaced = [(live, retired) for live, _, retired in swaps if spark.catalog.tableExists(_key(live))]
     try:
-        for live, staging, retired in swaps:
-            if (live, retired) in replaced:
-                rename(live, retired)
-            rename(staging, live)
+        _finish(spark, swaps, done)
     except Exception:
         for old, new in reversed(done):
-            spark.sql(f"ALTER TABLE {new} RENAME TO {old}")
+            _rename(spark, new, old)
+        spark.sql(f"DROP TABLE IF EXISTS {journal}")
         raise
-    for live, retired in replaced:
-        if _key(live) in _MADE_HERE:
-            spark.sql(f"DROP TABLE IF EXISTS {retired}")
-    _MADE_HERE.update(_key(live) for live, _, _ in swaps)
+    _clear(spark, swaps, journal)
 
 
 class HiringCatalog:
@@ -71,9 +103,19 @@ class HiringCatalog:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
         self._recover()
 
+    def _names(self) -> list[str]:
+        return sorted(row.tableName for row in self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect())
+
     def _recover(self) -> None:
-        """Put back tables that a process set aside and then died before replacing."""
-        names = sorted(row.tableName for row in self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect())
+        """Finish what a process began and then died: swaps with a journal, else put back tables that it set aside."""
+        for name in self._names():
+            if name.startswith(JOURNAL):
+                journal = self.qualified(name)
+                properties = {row.key: row.value for row in self.spark.sql(f"SHOW TBLPROPERTIES {journal}").collect()}
+                swaps = [tuple(swap) for swap in json.loads(properties["swaps"])]
+                _finish(self.spark, swaps, [])
+                _clear(self.spark, swaps, journal)
+        names = self._names()
         for name in set(self.specs) - set(names):
             if aside := [x for x in names if x.startswith(f"_{name}_retired_")]:
                 self.spark.sql(f"ALTER TABLE {self.qualified(aside[-1])} RENAME TO {self.qualified(name)}")
@@ -163,7 +205,7 @@ class HiringCatalog:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(staging)}")
             raise
         _swap(self.spark, [(self.qualified(name), self.qualified(staging), self.qualified(f"_{name}_retired_{token}"))
-                           for name, staging in staged.items()])
+                           for name, staging in staged.items()], self.qualified(f"{JOURNAL}{token}"))
         self.read_only.difference_update(staged)
 
     def seed(self, tables: dict[str, DataFrame]) -> "HiringCatalog":
@@ -181,11 +223,11 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame) -> None:
     this process created it.
     """
     token = uuid.uuid4().hex[:8]
-    quoted = table.endswith("`")
-    staging = f"{table[:-1]}_staging_{token}`" if quoted else f"{table}_staging_{token}"
-    retired = f"{table[:-1]}_retired_{token}`" if quoted else f"{table}_retired_{token}"
+    parts = _key(table).split(".")
+    beside = lambda name: ".".join(f"`{part}`" for part in [*parts[:-1], name])
+    staging, retired = beside(f"{parts[-1]}_staging_{token}"), beside(f"{parts[-1]}_retired_{token}")
     df.write.format("parquet").saveAsTable(staging)
-    _swap(spark, [(table, staging, retired)])
+    _swap(spark, [(table, staging, retired)], beside(f"{JOURNAL}{token}"))
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:

@@ -17,7 +17,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.catalog import replace_table
+from hirelake import maintenance
+from hirelake.catalog import HiringCatalog, replace_table
 from hirelake.operators import bulk, identity, quality, retention, run_history, salvage, snapshots
 from hirelake.operators.ingest import read_quarantine, run_ingest, upsert_by_id
 from hirelake.plans import approx, forecast, ingest_reports, label_history, reports, stored, trends
@@ -423,6 +424,28 @@ def snapshot_retention(spark: SparkSession, folder: str) -> DataFrame:
     return retention.list_snapshots(read_table(configure(spark), folder, "snapshot_files"), dt.date(2025, 1, 1), 365)
 
 
+def named_database_maintenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, back up, ingest into and restore a database by name; each table's rows after each command.
+
+    Every command opens the database anew, as separate runs do.
+    """
+    ws = Workspace.create(spark, "maintenance")
+    date, rows = snapshots.utc_today(), []
+
+    def after(command: str, counts: DataFrame) -> None:
+        rows.extend((command, *row) for row in counts.collect())
+
+    def opened() -> HiringCatalog:
+        return HiringCatalog(spark, ws.catalog.database)
+
+    after("load", bulk.load_tables(opened(), _uploads(spark, folder)).select("table_name", "row_count"))
+    after("backup", maintenance.backup(opened(), ws.backup_root, date=date).select("table_name", "snapshot_rows"))
+    run_ingest(opened(), _batches(spark, folder), ws.quarantine_root)
+    after("ingest", opened().row_counts())
+    after("restore", maintenance.restore(opened(), ws.backup_root, date))
+    return spark.createDataFrame(rows, "stage string, table_name string, row_count long")
+
+
 # -- identities, stored reports, exports, forecasts ------------------------------
 
 def distinct_hires(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,15 +465,25 @@ def employee_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identity.connected_ids(_hires(spark, folder))
 
 
-def stored_sql_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the stored SQL file of Report 1 against the tables of ``folder``."""
-    hires, departments, jobs = _dims(spark, folder)
-    token = Workspace.token()
-    views = {}
-    for name, df in (("hired_employees", hires), ("departments", departments), ("jobs", jobs)):
+def _views(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Temporary views of a folder's hiring tables, by table name."""
+    token, views = Workspace.token(), {}
+    for name, df in zip(("hired_employees", "departments", "jobs"), _dims(spark, folder)):
         views[name] = f"{name}_{token}"
         df.createOrReplaceTempView(views[name])
-    return stored.run_report(spark, "hires_by_quarter", views)
+    return views
+
+
+def stored_sql_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the stored SQL file of Report 1 against the tables of ``folder``."""
+    return stored.run_report(spark, "hires_by_quarter", _views(spark, folder))
+
+
+def stored_reports_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Run both stored reports by name; their rows as JSON objects."""
+    views = _views(spark, folder)
+    return stored.report_json(spark, "hires_by_quarter", views).unionByName(
+        stored.report_json(spark, "departments_above_mean", views, baseline_year=2021))
 
 
 def report_json_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hirelake.catalog import HiringCatalog
 from hirelake.session import new_work_dir, stage
 from hirelake.sources.csv_files import ACCEPTED, records, rows_of_good_files, verdicts_from_records
+from hirelake.sources.csv_split import read_single_file
 
 
 def load_tables(catalog: HiringCatalog, files: DataFrame, tables: list[str] | None = None) -> DataFrame:
@@ -46,3 +47,18 @@ def load_tables(catalog: HiringCatalog, files: DataFrame, tables: list[str] | No
                     F.coalesce("files_loaded", F.lit(0)).cast("bigint").alias("files_loaded"),
                     F.coalesce("files_rejected", F.lit(0)).cast("bigint").alias("files_rejected"),
                     F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
+
+
+def load_single_file(catalog: HiringCatalog, table: str, path: str) -> DataFrame:
+    """Replace ``table`` from one CSV file of any size, read by many tasks; return its records with their line numbers.
+
+    If a record doesn't fit the table, the load fails, names the first such line
+    and leaves the table as it was.
+    """
+    spark, spec = catalog.spark, catalog.specs[table]
+    typed = stage(read_single_file(spark, path, spec), new_work_dir(spark, "csv-file"))
+    bad = typed.where("not ok").agg(F.min("line")).head()[0]
+    if bad is not None:
+        raise ValueError(f"{path}: the record on line {bad} doesn't fit {table}")
+    catalog.replace(table, typed.select(*spec.columns))
+    return typed.drop("ok")

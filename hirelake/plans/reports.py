@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.time import in_year, quarter_of, year_of
+from hirelake.functions.time import in_year, quarter_label, quarter_of, year_of
 from hirelake.operators.joins import small_side, small_sides
 
 QUARTERS = (1, 2, 3, 4)
@@ -111,7 +111,7 @@ def _decode(df: DataFrame, dept_codes: DataFrame, job_codes: DataFrame) -> DataF
 
 
 def _quarter_cells(value: str = "hires") -> list:
-    return [F.max(F.when(F.col("quarter") == q, F.col(value))).cast("bigint").alias(f"Q{q}")
+    return [F.max(F.when(quarter_label("quarter") == f"Q{q}", F.col(value))).cast("bigint").alias(f"Q{q}")
             for q in QUARTERS]
 
 

@@ -11,6 +11,9 @@ from __future__ import annotations
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hirelake.sources.exports import json_objects
 
 DEFAULT_TABLES = {"hired_employees": "hired_employees", "departments": "departments", "jobs": "jobs"}
 
@@ -35,3 +38,9 @@ def run_report(spark: SparkSession, name: str, tables: dict[str, str] | None = N
     args = {**DEFAULT_TABLES, **(tables or {}), **params}
     used = {k: v for k, v in args.items() if f":{k}" in text}
     return spark.sql(text, args=used)
+
+
+def report_json(spark: SparkSession, name: str, tables: dict[str, str] | None = None, **params) -> DataFrame:
+    """``(report, json)``: each row of a stored report as a JSON object, nulls kept, in the report's order."""
+    rows = run_report(spark, name, tables, **params)
+    return rows.select(F.lit(name).alias("report"), json_objects(rows).alias("json"))
