@@ -2,29 +2,29 @@
 
 1. Each text becomes the set of its word shingles, as 64-bit hashes; the
    smallest of them are its sketch.  Texts with the same set are one node.
-2. Inverted lists find nodes that may be alike.  A list's key is a small
-   combination of the set's values, so that a common phrase alone puts no two
-   texts on one list.  All values are ranked, not just the sketch's: sketches
-   of a text and of a longer one that contains it end at different values.
-3. Each node is first compared with one partner on its lists.  Once these links
-   have formed groups, only pairs from different groups are left to compare,
-   so a large group of copies never yields all its pairs.
+2. Inverted lists hold the nodes that retain a value in their sketch.  A node
+   stands only on the lists of its rarest values, and on as many as it takes to
+   meet every node that is similar enough.  So a common phrase, however many
+   texts hold it, makes no list.
+3. In a few rounds, each node is compared with one promising partner from its
+   lists, and links join groups.  Only pairs from different groups are left to
+   compare then, so a large group of copies never yields all its pairs.
 4. A pair's similarity is estimated from the sketch of its union, and where that
    leaves a chance, the full sets decide.
 
-At the default threshold, a pair that reaches it is missed with a probability
-of at most about five in a hundred million: two in that its sets share no list,
-and three, where a text has more shingles than a sketch, in the estimate.
+Texts with fewer shingles than a sketch holds always meet.  Of longer ones, a
+pair at the threshold is missed with a probability of about one in ten million.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm.rows import text_slices
@@ -34,18 +34,17 @@ from hirelake.operators.joins import small_side
 from hirelake.session import new_work_dir, stage
 
 #: Values that a sketch retains.
-SKETCH = 128
-#: Orders in which a set's values are ranked to form keys, and values in a key: for short texts and for others.
-SHORT_KEYS, LONG_KEYS = (32, 3), (48, 5)
-#: Shingles from which on a text isn't short.
-LONG_FROM = 64
-#: Shingles ranked in one step, which bounds the memory that a long text takes.
-RANKED_AT_ONCE = 4096
+SKETCH = 192
+#: Sketches up to which all are sent to every executor (1.5 KB each).
+SENT_SKETCHES = 30_000
+#: Cells in which values are counted to tell rare ones from common ones; their number doesn't grow with the corpus.
+COUNT_CELLS = 1 << 21
+#: Rounds of single partners at most, and the share of them that must turn out similar for another round.
+ROUNDS, FRUITFUL = 6, 0.02
 #: Standard deviations by which an estimate may fall short of the threshold.
 SLACK = 6
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_ORDERS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 _SEPARATORS = byte_set(WHITE_SPACE)
 
 
@@ -72,46 +71,22 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return sets
 
 
-def _ranked_keys(shingles: np.ndarray, orders: int, values: int) -> np.ndarray:
-    """For each order, a hash of the ``values`` shingles of the whole set that come first in it."""
-    ranked = np.zeros((orders, 0), np.uint64)
-    for start in range(0, len(shingles), RANKED_AT_ONCE):
-        some = shingles[None, start:start + RANKED_AT_ONCE] * _ORDERS[:orders, None]
-        ranked = np.concatenate([ranked, _first(some, values)], axis=1)
-    ranked = _first(ranked, values)
-    ranked.sort(axis=1)
-    keys = _ORDERS[:orders] * np.uint64(values)
-    for column in ranked.T:
-        keys = keys * _STEP + column
-    return mix(keys)
-
-
-def _first(ranked: np.ndarray, values: int) -> np.ndarray:
-    """The ``values`` smallest of each row, in any order."""
-    return np.partition(ranked, values - 1, axis=1)[:, :values] if ranked.shape[1] > values else ranked
+def lists_needed(n: int, threshold: float) -> int:
+    """On how many of its values' lists a node with ``n`` shingles must stand to meet all that are similar enough.
 
+    Of two such nodes' retained values at least some number is common to both,
+    so the rarest common one is among the first that remain without the others.
+    Sketches of larger sets end at different values, which takes away from what they share.
+    """
+    if not n:
+        return 0
+    # A sketch shows all of a set that is hardly larger, so chance only governs what it leaves out of the largest partner.
+    unseen = max(0.0, 1 - SKETCH * threshold / n)
+    retained = threshold * SKETCH - SLACK * math.sqrt(SKETCH * threshold * (1 - threshold) * unseen)
+    return min(n, SKETCH) - min(math.ceil(threshold * n - 1e-9), math.floor(retained)) + 1
 
-def list_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
-    """Keys of the inverted lists that a text stands on.
 
-    Two sets of the threshold's similarity whose union has fewer than
-    ``2 / (1 - threshold)`` members differ in one member at most, so sets that
-    small meet under the hash of one set and of the other without a member.
-    """
-    n, keys = len(shingles), []
-    one_apart = 2 / (1 - threshold) - 1e-9
-    if 0 < n < one_apart:
-        members = mix(shingles)
-        keys.append(mix(np.concatenate([[members.sum()], members.sum() - members])))
-    if n >= threshold * one_apart - 1e-6:
-        if threshold * n < LONG_FROM:
-            keys.append(_ranked_keys(shingles, *SHORT_KEYS))
-        if n >= threshold * LONG_FROM:
-            keys.append(_ranked_keys(shingles, *LONG_KEYS))
-    return np.unique(np.concatenate(keys)).view(np.int64) if keys else np.zeros(0, np.int64)
-
-
-def _signatures(docs: DataFrame, words: int, threshold: float) -> DataFrame:
+def _signatures(docs: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in text_slices(batch.column(2)):
@@ -121,12 +96,69 @@ def _signatures(docs: DataFrame, words: int, threshold: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).slice(start, end - start) for c in (0, 1)), pa.array(nodes, pa.int64()),
                      pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())),
-                     pa.array([list_keys(s, threshold) for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "text_hash", "node", "n_shingles", "sketch", "keys"])
+                     pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "text_hash", "node", "n_shingles", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, text_hash long, node long, n_shingles long, "
-                                "sketch array<long>, keys array<long>")
+    return docs.mapInArrow(run, "doc_id long, text_hash long, node long, n_shingles long, sketch array<long>")
+
+
+def _cell(values: np.ndarray) -> np.ndarray:
+    return (mix(values) % np.uint64(COUNT_CELLS)).astype(np.int64)
+
+
+def _value_counts(signatures: DataFrame) -> np.ndarray:
+    """How often the values of each cell are retained."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_CELLS, np.int64)
+        for batch in batches:
+            counts += np.bincount(_cell(batch.column(0).flatten().to_numpy().view(np.uint64)), minlength=COUNT_CELLS)
+        cells = np.flatnonzero(counts)
+        for start in range(0, len(cells), 1 << 16):
+            some = cells[start:start + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["cell", "n"])
+
+    summed = signatures.select("sketch").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_CELLS, np.uint32)
+    counts[summed["cell"].to_numpy()] = np.minimum(summed["n"].to_numpy(), 0xFFFFFFFF)
+    return counts
+
+
+def _inverted_lists(signatures: DataFrame, threshold: float) -> DataFrame:
+    """``(key, node, n, rank)`` for lists of two nodes or more; ``rank`` is the value's place among the node's rarest."""
+    counts = signatures.sparkSession.sparkContext.broadcast(_value_counts(signatures))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            values = batch.column(2).flatten().to_numpy().view(np.uint64)
+            common = counts.value[_cell(values)]
+            columns, start = [], 0
+            for node, n, length in zip(*(c.to_pylist() for c in (batch.column(0), batch.column(1), batch.column(2).value_lengths()))):
+                if node not in seen:
+                    seen.add(node)
+                    own = values[start:start + length]
+                    rarest = own[np.lexsort((own, common[start:start + length]))[:lists_needed(n, threshold)]].view(np.int64)
+                    columns.append((rarest, np.full(len(rarest), node), np.full(len(rarest), n), np.arange(len(rarest))))
+                start += length
+            if columns:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*columns)],
+                                                 ["key", "node", "n", "rank"])
+
+    postings = signatures.select("node", "n_shingles", "sketch").mapInArrow(run, "key long, node long, n long, rank long")
+    distinct = postings.repartition("key").dropDuplicates(["key", "node"])
+    return _lists_with_several("node", distinct)
+
+
+def _lists_with_several(what: str, lists: DataFrame) -> DataFrame:
+    """Those lists whose rows differ in a column."""
+    on_list = Window.partitionBy("key")
+    return (lists.withColumn("low", F.min(what).over(on_list)).withColumn("high", F.max(what).over(on_list))
+            .where("low < high").drop("low", "high"))
+
+
+def _may_be_similar(n: str, other: str, threshold: float) -> Column:
+    """Whether two sets' sizes allow the threshold."""
+    return (F.col(other) >= threshold * F.col(n) - 1e-9) & (F.col(n) >= threshold * F.col(other) - 1e-9)
 
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -155,12 +187,16 @@ class _Comparison:
     def _likely(self, pairs: DataFrame) -> DataFrame:
         """Pairs that the sketch of their union doesn't rule out."""
         sketches = (self._signatures.join(self._nodes(pairs), "node", "left_semi")
-                    .dropDuplicates(["node"]).select("node", "sketch"))
-        both = (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b"))
+                    .dropDuplicates(["node"]).select("node", "sketch", "n_shingles"))
+        # A sketch has a bounded size; few of them spare many pairs the shuffle.
+        sketches = small_side(stage(sketches, new_work_dir(pairs.sparkSession, "sketches")), SENT_SKETCHES)
+        both = (pairs.join(sketches.toDF("a", "sketch_a", "n_a"), "a").join(sketches.toDF("b", "sketch_b", "n_b"), "b"))
         union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
         shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
         t = self._threshold
-        least = t * F.size(union) - SLACK * F.sqrt(t * (1 - t) * F.size(union))
+        # The part of a similar pair's union that sketches don't show is all that leaves doubt.
+        unseen = F.greatest(1 - F.size(union) * (1 + t) / (F.col("n_a") + F.col("n_b")), F.lit(0.0))
+        least = t * F.size(union) - SLACK * F.sqrt(t * (1 - t) * F.size(union) * unseen) - 1e-6
         return both.where(shared >= least).select("a", "b")
 
     def links(self, pairs: DataFrame) -> DataFrame:
@@ -181,6 +217,50 @@ class _Comparison:
             new_work_dir(spark, "links"))
 
 
+def _mixed_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists with nodes from several groups, and each node's ``component``."""
+    labelled = lists.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return _lists_with_several("component", labelled)
+
+
+def _partners(lists: DataFrame, tried: DataFrame, number: int, threshold: float) -> DataFrame:
+    """For each node one node of another group, not tried before, that shares many of its lists: ``(a, b)`` with a > b.
+
+    Each list proposes one node to all others: one that stands on many lists, as
+    texts do that have few changes of their own, and another one in each round.
+    """
+    standing = lists.groupBy("node").agg(F.count(F.lit(1)).alias("standing"))
+    luck = 1 - F.pmod(F.xxhash64("node", F.lit(number)), F.lit(1000)) / 1000 * min(number, 3) / 10
+    proposed = (lists.join(standing, "node").withColumn("score", luck * F.col("standing"))
+                .withColumn("hub", F.max(F.struct("score", "node", "component", "n")).over(Window.partitionBy("key")))
+                .select("node", "component", "n", F.col("hub.node").alias("other"), F.col("hub.component").alias("of_other"),
+                        F.col("hub.n").alias("other_n"))
+                .where((F.col("component") != F.col("of_other")) & _may_be_similar("n", "other_n", threshold)))
+    counted = (proposed.groupBy("node", "other").agg(F.count(F.lit(1)).alias("shared"))
+               .withColumn("a", F.greatest("node", "other")).withColumn("b", F.least("node", "other"))
+               .join(tried, ["a", "b"], "left_anti"))
+    return counted.groupBy("node").agg(F.max(F.struct("shared", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
+
+
+def _remaining_pairs(lists: DataFrame, threshold: float) -> DataFrame:
+    """All pairs ``(a, b)``, a > b, of nodes from different groups that a list brings together.
+
+    Of two such nodes, one at least is outside the list's largest group.  Where
+    sketches hold whole sets, a pair is left to the list of its rarest common
+    value: from others, too few values follow in both nodes' order.
+    """
+    sizes = lists.groupBy("key", "component").agg(F.count(F.lit(1)).alias("members"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("members", "component")).alias("top")).select("key", F.col("top.component").alias("main"))
+    outside = (lists.join(largest, "key").where("component <> main")
+               .select("key", F.col("node").alias("x"), F.col("component").alias("of_x"), F.col("n").alias("x_n"), F.col("rank").alias("x_rank")))
+    needed = threshold / (1 + threshold) * (F.col("n") + F.col("x_n")) - 1e-6
+    enough = F.least(F.col("n") - F.col("rank"), F.col("x_n") - F.col("x_rank")) >= needed
+    near = ((F.col("inside.key") == F.col("outside.key")) & (F.col("component") != F.col("of_x")) & _may_be_similar("n", "x_n", threshold)
+            & ((F.greatest("n", "x_n") > SKETCH) | enough))
+    return lists.alias("inside").join(outside.alias("outside"), near).select(
+        F.greatest("x", "node").alias("a"), F.least("x", "node").alias("b")).distinct()
+
+
 def find_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row per document: ``(doc_id, text_hash, n_shingles, component_id, kept)``.
 
@@ -199,32 +279,24 @@ def _grouped(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"),
                        docs["text"].alias("text"))
-    signatures = stage(_signatures(docs, words, threshold), new_work_dir(spark, "signatures"))
+    signatures = stage(_signatures(docs, words), new_work_dir(spark, "signatures"))
     compare = _Comparison(docs, signatures, words, threshold)
-
-    listed = signatures.select("node", F.explode("keys").alias("key"))
-    shared = (listed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-              .where("first < last").select("key", "first"))
-    lists = stage(listed.join(shared, "key").distinct(), new_work_dir(spark, "inverted-lists"))
-
-    partner = (lists.where("node > first").groupBy("node", "first").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("node").agg(F.max(F.struct("n", "first")).alias("best")))
-    tried = stage(partner.select(F.col("node").alias("a"), F.col("best.first").alias("b")), new_work_dir(spark, "partners"))
-    links = compare.links(tried)
-
-    groups = connected_components(links)
-    grouped = stage(lists.join(groups, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component")), new_work_dir(spark, "grouped-lists"))
-    # Of two nodes in different groups, one at least is outside the list's largest group.
-    largest = (grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
-               .where("groups > 1").select("key", F.col("top.component").alias("main")))
-    mixed = grouped.join(largest, "key")
-    outside = mixed.where("component <> main").select("key", F.col("node").alias("x"), F.col("component").alias("of_x"))
-    rest = (outside.join(mixed, "key").where("component <> of_x")
-            .select(F.greatest("x", "node").alias("a"), F.least("x", "node").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    rest = stage(rest, new_work_dir(spark, "remaining-pairs"))
+    lists = stage(_inverted_lists(signatures, threshold), new_work_dir(spark, "inverted-lists"))
+
+    links = tried = spark.createDataFrame([], "a long, b long")
+    groups = spark.createDataFrame([], "node long, component long")
+    for number in range(ROUNDS):
+        lists = stage(_mixed_lists(lists, groups), new_work_dir(spark, "mixed-lists"))
+        pairs = stage(_partners(lists, tried, number, threshold), new_work_dir(spark, "partners"))
+        tried = tried.unionByName(pairs)
+        found = compare.links(pairs)
+        links = links.unionByName(found)
+        if found.head(1):
+            groups = connected_components(links)
+        if found.count() <= FRUITFUL * pairs.count():
+            break
+    rest = stage(_remaining_pairs(_mixed_lists(lists, groups), threshold).join(tried, ["a", "b"], "left_anti"),
+                 new_work_dir(spark, "remaining-pairs"))
     if rest.head(1):
         groups = connected_components(links.unionByName(compare.links(rest)))
 
