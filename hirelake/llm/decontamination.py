@@ -140,5 +140,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_
     hits = small_side(stage(find_windows(post_terms(docs, windows), windows).select(
         F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct(),
         new_work_dir(docs.sparkSession, "contaminated")))
-    return docs.join(hits, docs["doc_id"].eqNullSafe(F.col("hit_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("hit_hash")), "left_anti")
+    return docs.join(hits, docs["doc_id"].eqNullSafe(hits["hit_id"])
+                     & (F.xxhash64(docs["text"]) == hits["hit_hash"]), "left_anti")

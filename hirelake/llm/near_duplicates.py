@@ -322,8 +322,8 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     found = stage(found, new_work_dir(docs.sparkSession, "near-duplicates"))
 
     def matching(rows: DataFrame, how: str) -> DataFrame:
-        return docs.join(small_side(rows), docs["doc_id"].eqNullSafe(F.col("found_id"))
-                         & (F.xxhash64(docs["text"]) == F.col("found_hash")), how)
+        return docs.join(small_side(rows), docs["doc_id"].eqNullSafe(rows["found_id"])
+                         & (F.xxhash64(docs["text"]) == rows["found_hash"]), how)
 
     rest, repeated = matching(found, "left_anti"), found.where("stays")
     if not repeated.head(1):

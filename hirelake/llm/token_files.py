@@ -17,6 +17,7 @@ run again writes a new file, and only the successful one enters the manifest.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
@@ -45,12 +46,26 @@ MANIFEST = "path string, part int, first_id long, last_id long, documents long,
 _loaded: dict[str, tuple] = {}
 
 
+#: The rule by which a tokenizer must divide texts for its words to be encoded apart.
+WORD_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def _encodes_words_apart(definition: str) -> bool:
+    """Whether a tokenizer ignores case, drops white space and never merges letters with signs."""
+    parts = json.loads(definition)
+    normalizers = (parts.get("normalizer") or {}).get("normalizers", [])
+    dividers = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
+    return ([x["type"] for x in normalizers] == ["NFC", "Replace", "Lowercase"]
+            and (dividers[0].get("pattern") or {}).get("Regex") == WORD_RULE and dividers[0].get("behavior") == "Removed"
+            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in parts.get("added_tokens", [])))
+
+
 class WordwiseEncoder:
-    """Token ids by the ``tokenizers`` library, each distinct word encoded once.
+    """Token ids by the ``tokenizers`` library, each distinct word encoded once where the tokenizer allows it.
 
-    For tokenizers that ignore case and drop white space, and that never merge
-    letters with signs, so that the ids of a text are those of its words in a
-    row, and those of ``word,`` are the ids of ``word`` and of the comma.
+    With tokenizers that :func:`_encodes_words_apart` accepts, the ids of a text
+    are those of its words in a row, and those of ``word,`` are the ids of
+    ``word`` and of the comma.  All others get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -58,15 +73,15 @@ class WordwiseEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         if definition not in _loaded:
-            _loaded[definition] = Tokenizer.from_str(definition), {}
-        self._tokenizer, self._known = _loaded[definition]
+            _loaded[definition] = Tokenizer.from_str(definition), {}, _encodes_words_apart(definition)
+        self._tokenizer, self._known, self._apart = _loaded[definition]
         self.width = 2 if self._tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
 
     def _learn(self, words: list[bytes]) -> None:
         kind = "H" if self.width == 2 else "I"
-        # Plain lower-case letters need neither normalising nor splitting.
+        # ASCII letters alone need no normalising but for their case, and no splitting.
         merge = self._tokenizer.model.tokenize
-        self._known.update((word, array(kind, [token.id for token in merge(word.decode())]).tobytes())
+        self._known.update((word, array(kind, [token.id for token in merge(word.decode().lower())]).tobytes())
                            for word in words if word.isalpha())
         words = [word for word in words if not word.isalpha()]
         for start in range(0, len(words), 20_000):
@@ -76,7 +91,11 @@ class WordwiseEncoder:
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text, little-endian; a null text is empty."""
-        split = [(text or "").encode().lower().split() for text in texts]
+        if not self._apart:
+            kind = "H" if self.width == 2 else "I"
+            found = self._tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False)
+            return [array(kind, x.ids).tobytes() for x in found]
+        split = [(text or "").encode().split() for text in texts]
         known = self._known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
