@@ -21,31 +21,38 @@ from hirelake.session import configure, new_work_dir, stage
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, learned from the labelled ones, doesn't reject."""
+    """Documents that the quality classifier, learned from the labelled ones, doesn't reject; a null text counts as empty."""
     labels = read(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     configure(spark)
     return score_quality(docs, fit_quality(docs, labels)).where(F.col("result.score") >= GOOD).select("document.*")
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts; null, empty and blank texts are one group."""
     return drop_exact_duplicates(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates (five-word shingles, similarity 0.8)."""
+    """One document of each group of near-duplicates (five-word shingles, similarity 0.8), also where ids repeat or are null.
+
+    Texts without words are no one's duplicates.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_clear_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
+    """Documents that hold no passage of the benchmark; rows with a null text or id are judged like others."""
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def add_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document with its ``token_ids`` (packed, 4 bytes each) and ``n_tokens``."""
+    """Every document with its ``token_ids`` (packed, 4 bytes each) and ``n_tokens``, in place of columns so named before.
+
+    A null or empty text has no tokens.
+    """
     encoded = encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
-    return encoded.select("document.*", "result.token_ids", "result.n_tokens")
+    kept = [F.col("document")[c].alias(c) for c in docs.columns if c not in ("token_ids", "n_tokens")]
+    return encoded.select(*kept, "result.token_ids", "result.n_tokens")
 
 
 STAGES = [
