@@ -9,7 +9,8 @@
 3. In a few rounds, each node is compared with one promising partner from its
    lists, and links join groups.  Only pairs from different groups are left to
    compare then, so a large group of copies never yields all its pairs.
-4. A pair's similarity is estimated from the sketch of its union, and where that
+4. Outlines of a few bits rule out pairs that share little more than a value.  The
+   similarity of others is estimated from the sketch of their union, and where that
    leaves a chance, the full sets decide.
 
 Texts with fewer shingles than a sketch holds always meet.  Of longer ones, a
@@ -41,6 +42,10 @@ SENT_SKETCHES = 30_000
 COUNT_CELLS = 1 << 21
 #: Rounds of single partners at most, and the share of them that must turn out similar for another round.
 ROUNDS, FRUITFUL = 6, 0.02
+#: Bits of a set's outline.  Those of two sets at the threshold differ in a share set by the angle between the sets.
+OUTLINE_BITS = 128
+#: Shingles up to which outlines are too coarse to rule out a pair.
+COARSE = 24
 #: Standard deviations by which an estimate may fall short of the threshold.
 SLACK = 6
 
@@ -86,20 +91,31 @@ def lists_needed(n: int, threshold: float) -> int:
     return min(n, SKETCH) - min(math.ceil(threshold * n - 1e-9), math.floor(retained)) + 1
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """Two words of 64 bits; each bit says which value most shingles have in that bit of their hash."""
+    if not len(shingles):
+        return np.zeros(2, np.int64)
+    hashed = np.stack([mix(shingles), mix(shingles ^ _STEP)], axis=1)
+    ones = np.unpackbits(hashed.view(np.uint8), axis=1).sum(axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > len(shingles)).view(np.int64)
+
+
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in text_slices(batch.column(2)):
                 sets = shingle_sets(batch.column(2).slice(start, end - start), words)
+                outlines = np.array([outline(s) for s in sets], np.int64).reshape(-1, 2)
                 nodes = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
                          for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).slice(start, end - start) for c in (0, 1)), pa.array(nodes, pa.int64()),
                      pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "text_hash", "node", "n_shingles", "sketch"])
+                     pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                     pa.array(outlines[:, 0].copy()), pa.array(outlines[:, 1].copy())],
+                    ["doc_id", "text_hash", "node", "n_shingles", "sketch", "bits_1", "bits_2"])
 
-    return docs.mapInArrow(run, "doc_id long, text_hash long, node long, n_shingles long, sketch array<long>")
+    return docs.mapInArrow(run, "doc_id long, text_hash long, node long, n_shingles long, sketch array<long>, bits_1 long, bits_2 long")
 
 
 def _cell(values: np.ndarray) -> np.ndarray:
@@ -156,9 +172,20 @@ def _lists_with_several(what: str, lists: DataFrame) -> DataFrame:
             .where("low < high").drop("low", "high"))
 
 
-def _may_be_similar(n: str, other: str, threshold: float) -> Column:
-    """Whether two sets' sizes allow the threshold."""
-    return (F.col(other) >= threshold * F.col(n) - 1e-9) & (F.col(n) >= threshold * F.col(other) - 1e-9)
+def _may_be_similar(one: dict[str, Column], other: dict[str, Column], threshold: float) -> Column:
+    """Whether two sets' sizes and outlines allow the threshold.
+
+    Outlines rule out nearly all pairs that only have some value in common, before anything else of them is read.
+    """
+    n, m = one["n"], other["n"]
+    # The sets' cosine is least where both have the same size.
+    share = math.acos(2 * threshold / (1 + threshold)) / math.pi
+    most = OUTLINE_BITS * share + SLACK * math.sqrt(OUTLINE_BITS * share * (1 - share))
+    differing = sum((F.bit_count(one[c].bitwiseXOR(other[c])) for c in ("bits_1", "bits_2")), F.lit(0))
+    return (m >= threshold * n - 1e-9) & (n >= threshold * m - 1e-9) & ((F.least(n, m) <= COARSE) | (differing <= most))
+
+
+_LOOKS = ("n", "bits_1", "bits_2")
 
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -232,10 +259,10 @@ def _partners(lists: DataFrame, tried: DataFrame, number: int, threshold: float)
     standing = lists.groupBy("node").agg(F.count(F.lit(1)).alias("standing"))
     luck = 1 - F.pmod(F.xxhash64("node", F.lit(number)), F.lit(1000)) / 1000 * min(number, 3) / 10
     proposed = (lists.join(standing, "node").withColumn("score", luck * F.col("standing"))
-                .withColumn("hub", F.max(F.struct("score", "node", "component", "n")).over(Window.partitionBy("key")))
-                .select("node", "component", "n", F.col("hub.node").alias("other"), F.col("hub.component").alias("of_other"),
-                        F.col("hub.n").alias("other_n"))
-                .where((F.col("component") != F.col("of_other")) & _may_be_similar("n", "other_n", threshold)))
+                .withColumn("hub", F.max(F.struct("score", "node", "component", *_LOOKS)).over(Window.partitionBy("key")))
+                .where((F.col("component") != F.col("hub.component"))
+                       & _may_be_similar({c: F.col(c) for c in _LOOKS}, {c: F.col(f"hub.{c}") for c in _LOOKS}, threshold))
+                .select("node", F.col("hub.node").alias("other")))
     counted = (proposed.groupBy("node", "other").agg(F.count(F.lit(1)).alias("shared"))
                .withColumn("a", F.greatest("node", "other")).withColumn("b", F.least("node", "other"))
                .join(tried, ["a", "b"], "left_anti"))
@@ -252,10 +279,11 @@ def _remaining_pairs(lists: DataFrame, threshold: float) -> DataFrame:
     sizes = lists.groupBy("key", "component").agg(F.count(F.lit(1)).alias("members"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("members", "component")).alias("top")).select("key", F.col("top.component").alias("main"))
     outside = (lists.join(largest, "key").where("component <> main")
-               .select("key", F.col("node").alias("x"), F.col("component").alias("of_x"), F.col("n").alias("x_n"), F.col("rank").alias("x_rank")))
+               .select("key", F.col("node").alias("x"), F.col("component").alias("of_x"), F.col("rank").alias("x_rank"),
+                       *[F.col(c).alias(f"x_{c}") for c in _LOOKS]))
     needed = threshold / (1 + threshold) * (F.col("n") + F.col("x_n")) - 1e-6
     enough = F.least(F.col("n") - F.col("rank"), F.col("x_n") - F.col("x_rank")) >= needed
-    near = ((F.col("inside.key") == F.col("outside.key")) & (F.col("component") != F.col("of_x")) & _may_be_similar("n", "x_n", threshold)
+    near = ((F.col("inside.key") == F.col("outside.key")) & (F.col("component") != F.col("of_x")) & _may_be_similar({c: F.col(c) for c in _LOOKS}, {c: F.col(f"x_{c}") for c in _LOOKS}, threshold)
             & ((F.greatest("n", "x_n") > SKETCH) | enough))
     return lists.alias("inside").join(outside.alias("outside"), near).select(
         F.greatest("x", "node").alias("a"), F.least("x", "node").alias("b")).distinct()
@@ -281,7 +309,9 @@ def _grouped(docs: DataFrame, words: int, threshold: float) -> DataFrame:
                        docs["text"].alias("text"))
     signatures = stage(_signatures(docs, words), new_work_dir(spark, "signatures"))
     compare = _Comparison(docs, signatures, words, threshold)
-    lists = stage(_inverted_lists(signatures, threshold), new_work_dir(spark, "inverted-lists"))
+    outlines = signatures.groupBy("node").agg(F.first("bits_1").alias("bits_1"), F.first("bits_2").alias("bits_2"))
+    lists = stage(stage(_inverted_lists(signatures, threshold), new_work_dir(spark, "inverted-lists")).join(outlines, "node"),
+                  new_work_dir(spark, "outlined-lists"))
 
     links = tried = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, component long")

@@ -77,6 +77,9 @@ def test_similar_sets_share_a_list():
             lists = [sorted(sorted(x.tolist())[:near_duplicates.SKETCH], key=lambda v: (counts[v], v))[
                 :near_duplicates.lists_needed(len(x), 0.8)] for x in (a, b)]
             assert set(lists[0]) & set(lists[1]), n
+            if n > near_duplicates.COARSE:
+                bits = [np.unpackbits(near_duplicates.outline(np.sort(x)).view(np.uint8)) for x in (a, b)]
+                assert (bits[0] != bits[1]).sum() <= 43, n
 
 
 def test_ids_equal_the_librarys():
