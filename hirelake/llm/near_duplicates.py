@@ -13,7 +13,7 @@
    similarity of others is estimated from the sketch of their union, and where that
    leaves a chance, the full sets decide.
 
-Texts with fewer shingles than a sketch holds always meet.  Of longer ones, a
+Texts whose shingles fill less than four fifths of a sketch always meet.  Of longer ones, a
 pair at the threshold is missed with a probability of about one in ten million.
 """
 
