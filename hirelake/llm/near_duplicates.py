@@ -6,9 +6,10 @@
    stands only on the lists of its rarest values, and on as many as it takes to
    meet every node that is similar enough.  So a common phrase, however many
    texts hold it, makes no list.
-3. In a few rounds, each node is compared with one promising partner from its
-   lists, and links join groups.  Only pairs from different groups are left to
-   compare then, so a large group of copies never yields all its pairs.
+3. Short lists give all their pairs at once.  From long ones, each node is compared
+   with one promising partner in each of a few rounds, and links join groups.  Only
+   pairs from different groups are left to compare then, so a large group of copies
+   never yields all its pairs.
 4. Outlines of a few bits rule out pairs that share little more than a value.  The
    similarity of others is estimated from the sketch of their union, and where that
    leaves a chance, the full sets decide.
@@ -40,6 +41,8 @@ SKETCH = 192
 SENT_SKETCHES = 30_000
 #: Cells in which values are counted to tell rare ones from common ones; their number doesn't grow with the corpus.
 COUNT_CELLS = 1 << 21
+#: Nodes on a list up to which all its pairs are looked at: at most half as many for each entry.
+SHORT_LIST = 8
 #: Rounds of single partners at most, and the share of them that must turn out similar for another round.
 ROUNDS, FRUITFUL = 6, 0.02
 #: Bits of a set's outline.  Those of two sets at the threshold differ in a share set by the angle between the sets.
@@ -140,7 +143,10 @@ def _value_counts(signatures: DataFrame) -> np.ndarray:
 
 
 def _inverted_lists(signatures: DataFrame, threshold: float) -> DataFrame:
-    """``(key, node, n, rank)`` for lists of two nodes or more; ``rank`` is the value's place among the node's rarest."""
+    """``(key, node, n, rank)``, with ``rank`` the value's place among the node's rarest.
+
+    Entries are left out if no other set on their list is similar enough in size.
+    """
     counts = signatures.sparkSession.sparkContext.broadcast(_value_counts(signatures))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +168,12 @@ def _inverted_lists(signatures: DataFrame, threshold: float) -> DataFrame:
 
     postings = signatures.select("node", "n_shingles", "sketch").mapInArrow(run, "key long, node long, n long, rank long")
     distinct = postings.repartition("key").dropDuplicates(["key", "node"])
-    return _lists_with_several("node", distinct)
+    # The next smaller and the next larger set are the closest in size.
+    by_size = Window.partitionBy("key").orderBy("n")
+    smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
+    return (distinct.withColumn("smaller", smaller).withColumn("larger", larger)
+            .where((F.col("smaller") >= threshold * F.col("n") - 1e-9) | (F.col("n") >= threshold * F.col("larger") - 1e-9))
+            .drop("smaller", "larger"))
 
 
 def _lists_with_several(what: str, lists: DataFrame) -> DataFrame:
@@ -188,6 +199,33 @@ def _may_be_similar(one: dict[str, Column], other: dict[str, Column], threshold:
 _LOOKS = ("n", "bits_1", "bits_2")
 
 
+def _may_meet(one: dict[str, Column], other: dict[str, Column], threshold: float) -> Column:
+    """Whether two entries of one list are worth a comparison on account of this list.
+
+    Where sketches hold whole sets, a pair is left to the list of its rarest common
+    value: from others, too few values follow in both nodes' order.
+    """
+    needed = threshold / (1 + threshold) * (one["n"] + other["n"]) - 1e-6
+    enough = F.least(one["n"] - one["rank"], other["n"] - other["rank"]) >= needed
+    return _may_be_similar(one, other, threshold) & ((F.greatest(one["n"], other["n"]) > SKETCH) | enough)
+
+
+def _short_list_pairs(lists: DataFrame, threshold: float) -> DataFrame:
+    """All pairs ``(a, b)``, a > b, that lists of at most :data:`SHORT_LIST` nodes bring together."""
+    fields = ("node", "rank", *_LOOKS)
+
+    def pairs(members: Column) -> Column:
+        def with_later(one: Column, place: Column) -> Column:
+            later = F.filter(F.slice(members, place + 2, SHORT_LIST),
+                             lambda other: _may_meet({c: one[c] for c in fields}, {c: other[c] for c in fields}, threshold))
+            return F.transform(later, lambda other: F.struct(F.greatest(one["node"], other["node"]).alias("a"),
+                                                             F.least(one["node"], other["node"]).alias("b")))
+        return F.flatten(F.transform(members, with_later))
+
+    members = lists.where(F.col("members") <= SHORT_LIST).groupBy("key").agg(F.collect_list(F.struct(*fields)).alias("all"))
+    return members.select(F.explode(pairs(F.col("all"))).alias("pair")).select("pair.*").distinct()
+
+
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     """``(node, shingles)`` from rows of ``(doc_id, text_hash, text, node)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,19 +310,16 @@ def _partners(lists: DataFrame, tried: DataFrame, number: int, threshold: float)
 def _remaining_pairs(lists: DataFrame, threshold: float) -> DataFrame:
     """All pairs ``(a, b)``, a > b, of nodes from different groups that a list brings together.
 
-    Of two such nodes, one at least is outside the list's largest group.  Where
-    sketches hold whole sets, a pair is left to the list of its rarest common
-    value: from others, too few values follow in both nodes' order.
+    Of two such nodes, one at least is outside the list's largest group.
     """
     sizes = lists.groupBy("key", "component").agg(F.count(F.lit(1)).alias("members"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("members", "component")).alias("top")).select("key", F.col("top.component").alias("main"))
     outside = (lists.join(largest, "key").where("component <> main")
                .select("key", F.col("node").alias("x"), F.col("component").alias("of_x"), F.col("rank").alias("x_rank"),
                        *[F.col(c).alias(f"x_{c}") for c in _LOOKS]))
-    needed = threshold / (1 + threshold) * (F.col("n") + F.col("x_n")) - 1e-6
-    enough = F.least(F.col("n") - F.col("rank"), F.col("x_n") - F.col("x_rank")) >= needed
-    near = ((F.col("inside.key") == F.col("outside.key")) & (F.col("component") != F.col("of_x")) & _may_be_similar({c: F.col(c) for c in _LOOKS}, {c: F.col(f"x_{c}") for c in _LOOKS}, threshold)
-            & ((F.greatest("n", "x_n") > SKETCH) | enough))
+    fields = ("rank", *_LOOKS)
+    near = ((F.col("inside.key") == F.col("outside.key")) & (F.col("component") != F.col("of_x"))
+            & _may_meet({c: F.col(c) for c in fields}, {c: F.col(f"x_{c}") for c in fields}, threshold))
     return lists.alias("inside").join(outside.alias("outside"), near).select(
         F.greatest("x", "node").alias("a"), F.least("x", "node").alias("b")).distinct()
 
@@ -310,11 +345,13 @@ def _grouped(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     signatures = stage(_signatures(docs, words), new_work_dir(spark, "signatures"))
     compare = _Comparison(docs, signatures, words, threshold)
     outlines = signatures.groupBy("node").agg(F.first("bits_1").alias("bits_1"), F.first("bits_2").alias("bits_2"))
-    lists = stage(stage(_inverted_lists(signatures, threshold), new_work_dir(spark, "inverted-lists")).join(outlines, "node"),
-                  new_work_dir(spark, "outlined-lists"))
+    lists = stage(_inverted_lists(signatures, threshold), new_work_dir(spark, "inverted-lists")).join(outlines, "node")
+    lists = stage(lists.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("key"))), new_work_dir(spark, "outlined-lists"))
 
-    links = tried = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, component long")
+    tried = stage(_short_list_pairs(lists, threshold), new_work_dir(spark, "short-list-pairs"))
+    links = compare.links(tried)
+    groups = connected_components(links)
+    lists = lists.where(F.col("members") > SHORT_LIST).drop("members")
     for number in range(ROUNDS):
         lists = stage(_mixed_lists(lists, groups), new_work_dir(spark, "mixed-lists"))
         pairs = stage(_partners(lists, tried, number, threshold), new_work_dir(spark, "partners"))

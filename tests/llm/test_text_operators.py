@@ -93,22 +93,18 @@ def test_one_near_duplicate_stays_where_ids_repeat_or_are_null(spark):
         "", "", "a b c d e f", "x y z"]
 
 
-def test_long_texts_meet_the_longer_ones_that_contain_them():
-    rng = np.random.default_rng(4)
-    apart = 0
-    for _ in range(3000):
-        whole = np.unique(rng.integers(0, 1 << 63, 500, dtype=np.uint64))
-        part = np.sort(rng.permutation(whole)[:400])
-        keys = [near_duplicates.list_keys(x, 0.8) for x in (whole, part)]
-        apart += not len(np.intersect1d(*keys))
-    assert apart == 0
-
-
-def test_ranked_keys_do_not_depend_on_the_step(monkeypatch):
-    shingles = np.unique(np.random.default_rng(2).integers(0, 1 << 63, 1000, dtype=np.uint64))
-    at_once = near_duplicates.list_keys(shingles, 0.8)
-    monkeypatch.setattr(near_duplicates, "RANKED_AT_ONCE", 3)
-    assert near_duplicates.list_keys(shingles, 0.8).tolist() == at_once.tolist()
+def test_groups_are_the_same_however_long_a_short_list_is(spark, monkeypatch):
+    words = [f"word{i}" for i in range(60)]
+    # Made-up texts: chains of copies with ever more changes, and copies of one text that each change another word.
+    chain = [" ".join([*(f"new{k}" for k in range(i)), *words[i:]]) for i in range(0, 30, 2)]
+    star = [" ".join([*words[::-1][:i], f"own{i}", *words[::-1][i + 1:]]) for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate([*chain, *star, "", None])), "doc_id long, text string")
+    found = []
+    for size in (0, 1000):
+        monkeypatch.setattr(near_duplicates, "SHORT_LIST", size)
+        found.append(sorted(map(tuple, near_duplicates.find_near_duplicates(docs, 2).select("doc_id", "component_id").collect())))
+    assert found[0] == found[1]
+    assert {c for _, c in found[0]} == {0, len(chain), len(chain) + len(star), len(chain) + len(star) + 1}
 
 
 def test_repeated_passages(docs, none, texts, monkeypatch):
