@@ -310,16 +310,20 @@ def _partners(lists: DataFrame, tried: DataFrame, number: int, threshold: float)
 def _remaining_pairs(lists: DataFrame, threshold: float) -> DataFrame:
     """All pairs ``(a, b)``, a > b, of nodes from different groups that a list brings together.
 
-    Of two such nodes, one at least is outside the list's largest group.
+    Of two such nodes, one at least is outside the list's largest group.  Nodes that
+    share several lists are paired on the rarest one alone.
     """
+    before = Window.partitionBy("node").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
+    lists = lists.withColumn("rarer", F.collect_list("key").over(before))
     sizes = lists.groupBy("key", "component").agg(F.count(F.lit(1)).alias("members"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("members", "component")).alias("top")).select("key", F.col("top.component").alias("main"))
     outside = (lists.join(largest, "key").where("component <> main")
-               .select("key", F.col("node").alias("x"), F.col("component").alias("of_x"), F.col("rank").alias("x_rank"),
+               .select("key", F.col("node").alias("x"), F.col("component").alias("of_x"), F.col("rank").alias("x_rank"), F.col("rarer").alias("x_rarer"),
                        *[F.col(c).alias(f"x_{c}") for c in _LOOKS]))
     fields = ("rank", *_LOOKS)
     near = ((F.col("inside.key") == F.col("outside.key")) & (F.col("component") != F.col("of_x"))
-            & _may_meet({c: F.col(c) for c in fields}, {c: F.col(f"x_{c}") for c in fields}, threshold))
+            & _may_meet({c: F.col(c) for c in fields}, {c: F.col(f"x_{c}") for c in fields}, threshold)
+            & ~F.arrays_overlap("rarer", "x_rarer"))
     return lists.alias("inside").join(outside.alias("outside"), near).select(
         F.greatest("x", "node").alias("a"), F.least("x", "node").alias("b")).distinct()
 
