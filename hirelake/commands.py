@@ -21,7 +21,8 @@ from hirelake import maintenance
 from hirelake.catalog import HiringCatalog, replace_table
 from hirelake.operators import bulk, identity, quality, retention, run_history, salvage, snapshots
 from hirelake.operators.ingest import read_quarantine, run_ingest, upsert_by_id
-from hirelake.plans import approx, forecast, ingest_reports, label_history, reports, stored, trends
+from hirelake.plans import (
+    approx, forecast, ingest_reports, label_history, payload_profile, report_changes, reports, stored, trends)
 from hirelake.sources import exports
 from hirelake.session import configure
 from hirelake.sources import csv_files
@@ -346,6 +347,17 @@ def ingest_receipts_history(spark: SparkSession, folder: str) -> DataFrame:
     return run_history.record_runs(ws.catalog, runs, _batches(spark, folder), ws.quarantine_root, f"{ws.root}/pending")
 
 
+def report_changes_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Which figures of Report 1 each scheduled ingest run changed, from what to what."""
+    tables = dict(zip(("hired_employees", "departments", "jobs"), _dims(spark, folder)))
+    return report_changes.report_changes(tables, _batches(spark, folder), read_table(spark, folder, "ingest_runs"))
+
+
+def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and value types that senders put into records of each table, and since when."""
+    return payload_profile.payload_fields(_batches(spark, folder))
+
+
 def salvage_rejected_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Recover the good records of rejected batches; what became of each of their elements."""
     ws = Workspace.create(spark, "salvage")
