@@ -1,16 +1,17 @@
 """Toxicity by nearest labelled examples, with the examples as evidence.
 
-Texts are compared by the cosine of their TF-IDF vectors over the words, and
-beginnings of words, that tell toxic examples from others.  The examples lie in an inverted index whose
-lists are cut into blocks; the largest weight of a block bounds what its
-examples can reach, so blocks that can't hold a nearer neighbour are skipped
+Texts are compared by the cosine of their TF-IDF vectors.  A text that holds words,
+or beginnings of words, that tell toxic examples from others is compared by these;
+any other by all its words but the most common.  The examples lie in inverted
+indexes whose lists are cut into blocks; the largest weight of a block bounds what
+its examples can reach, so blocks that can't hold a nearer neighbour are skipped
 and the neighbours found are still the exact ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from hirelake.llm.learning import sample_by_class
 from hirelake.llm.quality import sigmoid
 from hirelake.llm.rows import text_slices, with_results
-from hirelake.llm.words import RangeHasher, byte_set, find_words, lower_ascii, text_bytes
+from hirelake.llm.words import RangeHasher, Words, byte_set, find_words, lower_ascii, text_bytes
 
 NEIGHBOURS = 15
 BLOCK = 64
@@ -32,6 +33,8 @@ BEGINNINGS = (4, 5, 6, 7, 8)
 LEAST_EXAMPLES, LEAST_SHARE, LEAST_CHI_SQUARE = 4, 0.01, 40.0
 #: How many times as common it must be in one class as in the other.
 LEAST_RATIO = 8
+#: Ordinary words stand in two examples at least, and in at most this share of them or this many.
+COMMON_SHARE, COMMON = 0.02, 20
 
 _SEPARATORS = byte_set(bytes([*range(0x61), *range(0x7B, 0x80)]))
 
@@ -45,16 +48,22 @@ def openings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return code >> np.uint32(16)
 
 
-def text_terms(texts: pa.Array, opened: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text numbers and hashes of all terms, and the openings of their words.
+def text_words(texts: pa.Array) -> tuple[np.ndarray, Words, np.ndarray]:
+    """The texts' bytes, A-Z lower-cased, their words, and the number of each word's text."""
+    data, offsets = text_bytes(texts)
+    data = lower_ascii(data)
+    words = find_words(data, offsets, _SEPARATORS)
+    return data, words, np.repeat(np.arange(len(texts)), np.diff(words.first))
+
+
+def text_terms(found: tuple[np.ndarray, Words, np.ndarray],
+               opened: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text numbers and hashes of all terms in the result of :func:`text_words`, and the openings of their words.
 
     Terms are the words and their beginnings, which catch inflected forms.
     ``opened`` is a table of the openings that matter; other words are skipped.
     """
-    data, offsets = text_bytes(texts)
-    data = lower_ascii(data)
-    words = find_words(data, offsets, _SEPARATORS)
-    text_of = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    data, words, text_of = found
     starts, hashes, sizes = words.starts, words.hashes, words.ends - words.starts
     opening = openings(data, starts, sizes)
     if opened is not None:
@@ -82,7 +91,7 @@ def telling_terms(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.nd
     """Terms that mark toxic or other examples, and in how many examples each occurs."""
     terms, seen = np.zeros(0, np.uint64), np.zeros((0, 2))
     for start, end in text_slices(texts):
-        text_of, some, _ = count_pairs(*text_terms(texts.slice(start, end - start))[:2])
+        text_of, some, _ = count_pairs(*text_terms(text_words(texts.slice(start, end - start)))[:2])
         both = np.concatenate([terms, some])
         counts = np.concatenate([seen, np.eye(2)[toxic[start + text_of]]])
         terms, number = np.unique(both, return_inverse=True)
@@ -97,36 +106,49 @@ def telling_terms(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.nd
     return terms[telling], total[telling]
 
 
+def ordinary_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Words that several examples share but few texts hold, and in how many examples each occurs."""
+    terms, seen = np.zeros(0, np.uint64), np.zeros(0)
+    for start, end in text_slices(texts):
+        _, words, text_of = text_words(texts.slice(start, end - start))
+        _, some, _ = count_pairs(text_of, words.hashes)
+        terms, number = np.unique(np.concatenate([terms, some]), return_inverse=True)
+        seen = np.bincount(number, np.concatenate([seen, np.ones(len(some))]), len(terms))
+    ordinary = (seen >= 2) & (seen <= max(COMMON, COMMON_SHARE * len(texts)))
+    return terms[ordinary], seen[ordinary]
+
+
 @dataclass
 class ExampleIndex:
     """Inverted lists of the examples' normalised weights, in blocks of examples."""
 
-    terms: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    idf: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    #: For each term, weights by example (rows are terms; most entries are zero and few terms exist).
-    lists: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    #: For each term, the largest weight within each block.
-    block_max: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
-    doc_ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    labels: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    #: Openings of the words that hold a term; all if not known.
-    opened: np.ndarray | None = None
-    #: The calibration: score = sigmoid(slope * vote + shift), and the score of a text without any known word.
+    terms: np.ndarray
+    idf: np.ndarray
+    labels: np.ndarray
+    #: Examples and their weights, list after list.
+    examples: np.ndarray
+    weights: np.ndarray
+    #: Where each block of each list begins, and the largest weight within each.
+    borders: np.ndarray
+    block_max: np.ndarray
+    #: The calibration: score = sigmoid(slope * vote + shift).
     slope: float = 0.0
     shift: float = 0.0
-    silent: float = 0.0
-
-    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text numbers, term numbers and TF-IDF weights, each text's weights of length one."""
-        if not len(self.terms):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        text_of, hashes, _ = text_terms(texts, self.opened)
-        at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
-        known = self.terms[at] == hashes
-        text_of, at, counts = count_pairs(text_of[known], at[known])
-        weights = (1 + np.log(counts)) * self.idf[at]
-        lengths = np.sqrt(np.bincount(text_of, weights ** 2, len(texts)))
-        return text_of, at, weights / lengths[text_of]
+
+    @classmethod
+    def of(cls, terms: np.ndarray, idf: np.ndarray, labels: np.ndarray, text_of: np.ndarray, at: np.ndarray,
+           weights: np.ndarray) -> ExampleIndex:
+        """An index of examples ``text_of`` that hold the terms numbered ``at``."""
+        blocks = max(1, -(-len(labels) // BLOCK))
+        order = np.lexsort([text_of, at])
+        text_of, at, weights = text_of[order], at[order], weights[order]
+        cells = at * blocks + text_of // BLOCK
+        highest = np.zeros(len(terms) * blocks)
+        np.maximum.at(highest, cells, weights)
+        # Rounded up, so that it stays a bound.
+        highest = np.where(highest > 0, np.nextafter(highest.astype(np.float32), np.float32(np.inf)), np.float32(0))
+        return cls(terms, idf, labels, text_of, weights, np.searchsorted(cells, np.arange(len(terms) * blocks + 1)),
+                   highest.reshape(len(terms), blocks))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the exact :data:`NEIGHBOURS` nearest examples, nearest first.
@@ -135,50 +157,106 @@ class ExampleIndex:
         hold a nearer example.  Ties go to the smaller number.
         """
         bounds = weights @ self.block_max[terms]
-        sums = np.zeros(len(bounds) * BLOCK)
         order = np.argsort(-bounds, kind="stable")
         best_at, best = np.zeros(0, np.int64), np.zeros(0)
-        at_once = 8
-        for start in range(0, len(order), at_once):
-            blocks = order[start:start + at_once]
-            if len(best) == NEIGHBOURS and bounds[blocks[0]] < best[-1] - 1e-12 or bounds[blocks[0]] <= 0:
+        start, at_once = 0, 8
+        while start < len(order) and bounds[order[start]] > 0:
+            if len(best) == NEIGHBOURS and bounds[order[start]] < best[-1] - 1e-12:
                 break
-            for term, weight in zip(terms, weights):
-                numbers, values = self.lists[term]
-                for block in blocks:
-                    low, high = np.searchsorted(numbers, (block * BLOCK, (block + 1) * BLOCK))
-                    sums[numbers[low:high]] += weight * values[low:high]
-            some = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            some = some[(sums[some] > 0) & (some != leave_out)]
-            best_at = np.concatenate([best_at, some])
-            first = np.lexsort([best_at, -sums[best_at]])[:NEIGHBOURS]
-            best_at, best = best_at[first], sums[best_at[first]]
+            cells = (terms[:, None] * len(bounds) + order[start:start + at_once]).ravel()
+            sizes = self.borders[cells + 1] - self.borders[cells]
+            entries = np.repeat(self.borders[cells + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+            shares = self.weights[entries] * np.repeat(np.repeat(weights, len(cells) // len(terms)), sizes)
+            sums = np.bincount(self.examples[entries], shares)
+            some = np.flatnonzero(sums)
+            some = some[some != leave_out]
+            best_at, best = np.concatenate([best_at, some]), np.concatenate([best, sums[some]])
+            first = np.lexsort([best_at, -best])[:NEIGHBOURS]
+            best_at, best = best_at[first], best[first]
+            start, at_once = start + at_once, 2 * at_once
         return best_at, best
 
     def vote(self, numbers: np.ndarray, cosines: np.ndarray) -> float:
         """The neighbours' mean label, each weighted by its cosine."""
         return float(cosines @ self.labels[numbers] / cosines.sum()) if len(numbers) else 0.0
 
+    def score(self, numbers: np.ndarray, cosines: np.ndarray) -> float:
+        return sigmoid(self.slope * self.vote(numbers, cosines) + self.shift)
+
+
+def weigh(terms: np.ndarray, idf: np.ndarray, text_of: np.ndarray, hashes: np.ndarray,
+          texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text numbers, numbers of the known terms and TF-IDF weights, each text's weights of length one."""
+    if not len(terms):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+    known = terms[at] == hashes
+    text_of, at, counts = count_pairs(text_of[known], at[known])
+    weights = (1 + np.log(counts)) * idf[at]
+    lengths = np.sqrt(np.bincount(text_of, weights ** 2, texts))
+    return text_of, at, weights / lengths[text_of]
+
+
+@dataclass
+class ToxicityModel:
+    """Two indexes of the same examples: by telling terms, and by ordinary words for texts without those."""
+
+    #: The score of a text that has nothing in common with any example.
+    silent: float
+    doc_ids: np.ndarray | None = None
+    telling: ExampleIndex | None = None
+    ordinary: ExampleIndex | None = None
+    #: Openings of the words that hold a telling term.
+    opened: np.ndarray | None = None
+
     def score(self, texts: pa.Array) -> list[pa.Array]:
         """``score`` and ``evidence`` of each text."""
-        text_of, terms, weights = self.vectors(texts)
-        first = np.searchsorted(text_of, np.arange(len(texts) + 1))
         scores, evidence = np.full(len(texts), self.silent), [[] for _ in range(len(texts))]
+        if self.telling is not None:
+            data, words, text_of = text_words(texts)
+            told = self._judge(self.telling, *text_terms((data, words, text_of), self.opened)[:2], scores, evidence)
+            rest = ~told[text_of]
+            self._judge(self.ordinary, text_of[rest], words.hashes[rest], scores, evidence)
+        kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("label", pa.int32()), ("similarity", pa.float64())]))
+        return [pa.array(scores, pa.float64()), pa.array(evidence, kind)]
+
+    def _judge(self, index: ExampleIndex, text_of: np.ndarray, hashes: np.ndarray, scores: np.ndarray, evidence: list) -> np.ndarray:
+        """Fill in score and evidence of the texts that have neighbours in an index; says which those are."""
+        text_of, terms, weights = weigh(index.terms, index.idf, text_of, hashes, len(scores))
+        first = np.searchsorted(text_of, np.arange(len(scores) + 1))
+        told = np.zeros(len(scores), bool)
         for i in np.flatnonzero(np.diff(first)):
-            own = slice(first[i], first[i + 1])
-            numbers, cosines = self.nearest(terms[own], weights[own])
+            numbers, cosines = index.nearest(terms[first[i]:first[i + 1]], weights[first[i]:first[i + 1]])
             if len(numbers):
-                scores[i] = sigmoid(self.slope * self.vote(numbers, cosines) + self.shift)
-                evidence[i] = [{"doc_id": int(self.doc_ids[n]), "label": int(self.labels[n]), "similarity": float(c)}
+                told[i], scores[i] = True, index.score(numbers, cosines)
+                evidence[i] = [{"doc_id": int(self.doc_ids[n]), "label": int(index.labels[n]), "similarity": float(c)}
                                for n, c in zip(numbers[:3], cosines[:3])]
-        kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("label", pa.int32()), ("similarity", pa.float64())]))
-        return [pa.array(scores, pa.float64()), pa.array(evidence, kind)]
+        return told
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_PER_CLASS) -> ExampleIndex:
+def _fit_index(terms: np.ndarray, seen: np.ndarray, texts: pa.Array, labels: np.ndarray, counts: np.ndarray, among: np.ndarray,
+               terms_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> tuple[ExampleIndex, np.ndarray]:
+    """Index all examples by ``terms``, and calibrate on those ``among`` them, each judged by the others.
+
+    Also returns which examples hold a term.
+    """
+    n = len(labels)
+    idf = np.log((1 + n) / (1 + seen)) + 0.1
+    parts = [(start, weigh(terms, idf, *terms_of(texts.slice(start, end - start)), end - start)) for start, end in text_slices(texts)]
+    text_of, at, weights = map(np.concatenate, zip(*[(start + x, a, w) for start, (x, a, w) in parts]))
+    index = ExampleIndex.of(terms, idf, labels, text_of, at, weights)
+    first = np.searchsorted(text_of, np.arange(n + 1))
+    told = np.diff(first) > 0
+    judged = np.flatnonzero(told & among)
+    votes = np.array([index.vote(*index.nearest(at[first[i]:first[i + 1]], weights[first[i]:first[i + 1]], i)) for i in judged])
+    index.slope, index.shift = _fit_line(votes, labels[judged], counts[judged])
+    return index, told
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_PER_CLASS) -> ToxicityModel:
     """Index labelled examples: ``labels(doc_id, label)``, 1 for toxic, and the texts of ``docs``.
 
-    At most ``per_class`` documents of each class are indexed.  The vote is
+    At most ``per_class`` documents of each class are indexed.  Votes are
     calibrated on the examples themselves, each judged by the others and weighted
     so that scores reflect how common toxic texts are among all labelled ones.  Without
     examples of both classes every score is the share of toxic ones.
@@ -186,34 +264,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_P
     sample = sample_by_class(docs, labels, per_class)
     y = np.array(sample["label"].to_pylist(), float)
     if len(set(y)) < 2:
-        return ExampleIndex(silent=float(y.mean()) if len(y) else 0.0)
+        return ToxicityModel(float(y.mean()) if len(y) else 0.0)
     counts = sample["weight"].to_numpy()
     texts = sample["text"].combine_chunks()
     terms, seen = telling_terms(texts, y.astype(int))
-    n = len(y)
-    index = ExampleIndex(terms, np.log((1 + n) / (1 + seen)) + 0.1,
-                         doc_ids=np.array(sample["doc_id"].to_pylist()), labels=y)
     opened = np.zeros(1 << 16, bool)
     for start, end in text_slices(texts):
-        _, hashes, opening = text_terms(texts.slice(start, end - start))
+        _, hashes, opening = text_terms(text_words(texts.slice(start, end - start)))
         opened[opening[np.isin(hashes, terms)]] = True
-    index.opened = opened
-    parts = [(start, index.vectors(texts.slice(start, end - start))) for start, end in text_slices(texts)]
-    text_of, at, weights = map(np.concatenate, zip(*[(start + x, a, w) for start, (x, a, w) in parts]))
-    blocks = -(-n // BLOCK)
-    index.block_max = np.zeros((len(index.terms), blocks))
-    np.maximum.at(index.block_max, (at, text_of // BLOCK), weights)
-    order = np.lexsort([text_of, at])
-    borders = np.searchsorted(at[order], np.arange(len(index.terms) + 1))
-    index.lists = [(text_of[order[a:b]], weights[order[a:b]]) for a, b in zip(borders, borders[1:])]
-    first = np.searchsorted(text_of, np.arange(n + 1))
-    told = np.flatnonzero(np.diff(first))
-    votes = np.array([index.vote(*index.nearest(at[first[i]:first[i + 1]], weights[first[i]:first[i + 1]], i))
-                      for i in told])
-    rest = np.setdiff1d(np.arange(n), told)
-    index.silent = float((counts[rest] @ y[rest] + 0.01) / (counts[rest].sum() + 1))
-    index.slope, index.shift = _fit_line(votes, y[told], counts[told])
-    return index
+
+    def all_words(some: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        _, words, text_of = text_words(some)
+        return text_of, words.hashes
+
+    telling, told = _fit_index(terms, seen, texts, y, counts, np.ones(len(y), bool),
+                               lambda some: text_terms(text_words(some), opened)[:2])
+    ordinary, known = _fit_index(*ordinary_terms(texts), texts, y, counts, ~told, all_words)
+    rest = ~told & ~known
+    silent = float((counts[rest] @ y[rest] + 0.01) / (counts[rest].sum() + 1))
+    return ToxicityModel(silent, np.array(sample["doc_id"].to_pylist()), telling, ordinary, opened)
 
 
 def _fit_line(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
@@ -230,13 +299,13 @@ def _fit_line(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tupl
     return float(line[0]), float(line[1])
 
 
-def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Rows ``(document, result)``: every input row, its ``score`` from 0 to 1, and the nearest examples as ``evidence``.
 
-    A text without any word of the index, such as a null or empty one, has no
+    A text that shares no word with any example, such as a null or empty one, has no
     evidence and gets the share of toxic examples among such texts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)  # grows with per_class only
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # grows with per_class only
     evidence = T.ArrayType(T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("label", T.IntegerType()),
                                          T.StructField("similarity", T.DoubleType())]))
     fields = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("evidence", evidence)])

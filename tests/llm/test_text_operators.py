@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -262,12 +266,43 @@ def test_scores_keep_the_class_ratio_of_bounded_samples(spark):
 
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(1)
-    index = toxicity.ExampleIndex(labels=np.zeros(1000))
     dense = rng.random((30, 1000)) * (rng.random((30, 1000)) < 0.2)
-    index.lists = [(np.flatnonzero(row), row[np.flatnonzero(row)]) for row in dense]
-    padded = np.pad(dense, ((0, 0), (0, -1000 % toxicity.BLOCK)))
-    index.block_max = padded.reshape(30, -1, toxicity.BLOCK).max(2)
+    at, examples = np.nonzero(dense)
+    index = toxicity.ExampleIndex.of(np.arange(30), np.ones(30), np.zeros(1000), examples, at, dense[at, examples])
     for _ in range(50):
         terms, weights = rng.choice(30, 4, replace=False), rng.random(4)
         numbers, found = index.nearest(terms, weights)
         assert np.allclose(found, np.sort(weights @ dense[terms])[::-1][:toxicity.NEIGHBOURS])
+
+
+def test_texts_without_telling_words_have_real_neighbours(spark):
+    """Made-up words in two languages; only the common one's rude words occur often enough to tell classes apart."""
+    rng = np.random.default_rng(3)
+    words = lambda start, n: " ".join(f"{start}{chr(97 + a)}{chr(97 + b)}" for a, b in rng.integers(0, 26, (n, 2)))
+    rows = [(4 * i, words("mo", 30) + (" gruk" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(300)]
+    rows += [(5000 + i, words("zü", 30) + (" vrelk" if i % 2 else ""), i % 2) for i in range(8)]
+    rows += [(9000, words("mo", 60_000), 0), (9001, rows[1][1], 0), (9002, rows[1][1], 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "label"))
+    texts = [r[1] for r in rows[1:40]] + [words("mo", 12), words("zü", 5) + " vrelk", "", None, "7 !"]
+    scores, evidence = (a.to_pylist() for a in model.score(pa.array(texts)))
+    assert [bool(e) for e in evidence] == [True] * 41 + [False] * 3 and scores[-3:] == [model.silent] * 3
+
+    # The same by comparing with every example, for texts that hold no telling term.
+    learned = sorted(r for r in rows if zlib.crc32(str(r[0]).encode()) % 4 != 2)
+    held = Counter(w for r in learned for w in set(re.findall(r"[a-z\x80-\U0010ffff]+", r[1])))
+    idf = {w: math.log((1 + len(learned)) / (1 + n)) + 0.1 for w, n in held.items() if 2 <= n <= max(20, 0.02 * len(learned))}
+
+    def vector(text):
+        weights = {w: (1 + math.log(n)) * idf[w] for w, n in Counter(re.findall(r"[a-z\x80-\U0010ffff]+", text)).items() if w in idf}
+        length = math.sqrt(sum(x * x for x in weights.values()))
+        return {w: x / length for w, x in weights.items()}
+
+    examples = [(r[0], vector(r[1])) for r in learned]
+    for text, found in zip(texts[:41], evidence):
+        if "gruk" not in text:
+            own = vector(text)
+            best = sorted((-sum(x * v.get(w, 0) for w, x in own.items()), i) for i, v in examples if own.keys() & v.keys())[:3]
+            assert np.allclose([e["similarity"] for e in found], [-s for s, _ in best])
+            assert found[0]["doc_id"] == best[0][1] or np.isclose(best[0][0], best[1][0])
+    assert scores[40] > max(s for s, text in zip(scores, texts[:39]) if "gruk" not in text)
