@@ -32,8 +32,13 @@ QUARTERS = (1, 2, 3, 4)
 
 
 def _labels(dim: DataFrame, label: str) -> DataFrame:
-    """(id, label) rows of a dimension with a non-null id and label; '' counts as a label."""
-    return dim.where(F.col("id").isNotNull() & F.col(label).isNotNull()).select("id", label)
+    """Distinct (id, label) of a dimension's rows with neither null; '' counts as a label.
+
+    Ingest appends a label again whenever it is sent again.  The reports count
+    distinct hires, so one row says as much as all of its copies, and copies in
+    both dimensions would multiply each hire.
+    """
+    return dim.where(F.col("id").isNotNull() & F.col(label).isNotNull()).select("id", label).distinct()
 
 
 def _attach_labels(facts: DataFrame, departments: DataFrame, jobs: DataFrame,
@@ -65,8 +70,8 @@ def labelled_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
     """Hire rows with their department and job labels and UTC quarter.
 
     Rows without a department label, job label or time drop out (the report's
-    filter turns the outer joins into inner ones).  A hire that matches two
-    dimension rows appears once per match.  ``extra`` columns of the hires come along.
+    filter turns the outer joins into inner ones).  A hire that matches
+    several labels appears once for each pair of them.  ``extra`` columns of the hires come along.
     """
     facts = _dated_facts(hires, job_key, *extra)
     return _attach_labels(facts, departments, jobs, job_key).select("department", "job", "quarter", "id", *extra)

@@ -63,3 +63,17 @@ def test_report1_order(spark, sf_mid):
 def test_report2_order(spark, sf_mid):
     counts = [r.hires_count for r in commands.departments_above_mean(spark, sf_mid).collect()]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_labels_stored_many_times_do_not_multiply_hires(spark):
+    # Made-up tables, as they stand after each label was ingested 200 times.
+    hires = spark.range(50).selectExpr("id", "'N' AS name", "TIMESTAMP '2021-02-01' AS datetime", "1L AS department_id", "1L AS job_id")
+    copies = spark.range(400)
+    departments = copies.selectExpr("1L AS id", "concat('D', id % 2) AS department")
+    jobs = copies.selectExpr("1L AS id", "'J' AS job")
+    for job_key in ("department_id", "job_id"):
+        assert reports.labelled_hires(hires, departments, jobs, job_key).count() == 100
+        coded, _, _ = reports._coded_facts(reports._dated_facts(hires, job_key), departments, jobs, job_key)
+        assert coded.count() == 100
+    assert [tuple(r) for r in reports.hires_by_quarter(hires, departments, jobs).collect()] == [
+        ("D0", "J", 50, None, None, None), ("D1", "J", 50, None, None, None)]
