@@ -87,8 +87,9 @@ def final_status(typed: DataFrame) -> Column:
 
 def explode_typed(typed: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
     """One row per element of the accepted batches: ``keep`` columns, position and fields."""
-    accepted = typed.where(final_status(typed) == OK)
-    exploded = accepted.select(*keep, F.posexplode("_typed").alias("position", "_t"))
+    # A filter on the verdict would move down to the scan and type every batch a second time there.
+    accepted = F.when(final_status(typed) == OK, F.col("_typed"))
+    exploded = typed.select(*keep, F.posexplode(accepted).alias("position", "_t"))
     return exploded.select(*keep, F.col("position").cast("bigint").alias("position"),
                            *[F.col(f"_t.{c}").alias(c) for c in spec.columns])
 

@@ -35,18 +35,25 @@ def read_request_files(spark: SparkSession, path: str, target: str) -> DataFrame
     )
 
 
+def spread(batches: DataFrame) -> DataFrame:
+    """``batches`` dealt by ``batch_id`` over at least as many partitions as the cluster has cores.
+
+    Batches are few but large, and parsing and typing them is CPU-bound.  A file
+    of them is read by a task or two, which would otherwise do all that work.
+    """
+    spark = batches.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return batches.repartition(parts, "batch_id")
+
+
 def one_delivery_per_batch(batches: DataFrame) -> DataFrame:
     """Keep one row per ``batch_id``; redelivered copies are identical rows.
 
-    Batches are few but large, and parsing and typing them is CPU-bound, so
-    the rows are hash-partitioned by ``batch_id`` over as many partitions as
-    the cluster has cores (an explicit count, which adaptive execution does
-    not coalesce into a handful of large partitions).  The deduplication
-    reuses that partitioning, and so do later per-batch steps.
+    The rows are dealt by :func:`spread` (into an explicit count of partitions,
+    which adaptive execution does not coalesce into a handful of large ones).
+    The deduplication reuses that partitioning, and so do later per-batch steps.
     """
     if batches.isStreaming:
         return batches.dropDuplicates(["batch_id"])
-    spark = batches.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return batches.repartition(parts, "batch_id").dropDuplicates(["batch_id"])
+    return spread(batches).dropDuplicates(["batch_id"])

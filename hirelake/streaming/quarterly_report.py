@@ -30,6 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from hirelake.functions.predicates import all_present
 from hirelake.operators.batches import explode_typed, gate, type_items
 from hirelake.plans import reports
+from hirelake.sources.batches import spread
 from hirelake.streaming.ingest_stream import _trigger, batch_stream
 from hirelake.tables import HIRED_EMPLOYEES
 
@@ -139,7 +140,7 @@ def start_quarterly_report(spark: SparkSession, source: str, checkpoint: str, fo
     no state of their own, as ids are counted once.
     """
     stream = batch_stream(spark, source, files_per_trigger).withWatermark("received_at", f"{MARGIN_DAYS} days")
-    hires = explode_typed(type_items(gate(stream), HIRED_EMPLOYEES), HIRED_EMPLOYEES, ["received_at"]).where(
+    hires = explode_typed(type_items(gate(spread(stream)), HIRED_EMPLOYEES), HIRED_EMPLOYEES, ["received_at"]).where(
         all_present(HIRED_EMPLOYEES.columns))
     hires = hires.withColumn("ends", F.date_trunc("quarter", "datetime") + F.expr("INTERVAL 3 MONTHS"))
     matches = reports.labelled_hires(hires, departments, jobs, extra=("ends", "received_at"))

@@ -8,9 +8,12 @@ import random
 
 import pytest
 from comparing import normalize
+from pyspark.sql import functions as F
 
+from hirelake.operators.batches import explode_typed, gate, type_items
+from hirelake.sources.batches import spread
 from hirelake.streaming import quarterly_report
-from hirelake.tables import HIRE_BATCHES_SCHEMA
+from hirelake.tables import HIRE_BATCHES_SCHEMA, HIRED_EMPLOYEES
 
 
 def requests(seed: int = 4, n: int = 60):
@@ -88,3 +91,14 @@ def test_late_hires_count_after_their_state_is_gone(spark, tmp_path, labels, mon
 
 def test_no_requests_yet(spark, tmp_path):
     assert quarterly_report.quarterly_report(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_batches_are_read_and_typed_once_by_all_workers(spark):
+    one_file = spark.createDataFrame(requests(), HIRE_BATCHES_SCHEMA).coalesce(1)
+    dealt = spread(one_file)
+    sizes = dealt.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) >= spark.sparkContext.defaultParallelism
+    hires = explode_typed(type_items(gate(dealt), HIRED_EMPLOYEES), HIRED_EMPLOYEES, ["received_at"])
+    assert hires.count() == 360
+    plan = hires._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
