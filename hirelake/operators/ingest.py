@@ -190,10 +190,15 @@ def quarantine_rows(records: DataFrame, spec: TableSpec, file_name: Column) -> D
                           *[iso_timestamp(c).alias(c) if spec.kind(c) == "timestamp" else F.col(c) for c in spec.columns])
 
 
-def write_quarantine(parts: list[DataFrame], folder: str) -> None:
-    """Write quarantined records as JSON lines, one folder per batch, nulls kept."""
+def write_quarantine(parts: list[DataFrame], folder: str, unseen: bool = False) -> None:
+    """Write quarantined records as JSON lines, one folder per batch, nulls kept.
+
+    ``unseen`` says that nobody reads ``folder`` before all is written.  Then each
+    task puts its own folders into place, instead of one process those of all tasks.
+    """
     for part in parts:
         (part.write.mode("append").partitionBy("file")
+             .option("mapreduce.fileoutputcommitter.algorithm.version", "2" if unseen else "1")
              .option("ignoreNullFields", "false").json(folder))
 
 

@@ -62,7 +62,7 @@ def record_runs(catalog: HiringCatalog, runs: DataFrame, batches: DataFrame, qua
             plan, quarantined, receipts = prepare_ingest(catalog.specs, due, quarantine_root)
             for name in catalog.specs:
                 catalog.conform(name, plan.appended(name)).write.parquet(f"{folder}/{name}")
-            write_quarantine(quarantined, f"{folder}/quarantine")
+            write_quarantine(quarantined, f"{folder}/quarantine", unseen=True)
             (receipts.join(taken, "batch_id").select("run_id", "run_time", "batch_id", "target", "status", "inserted",
                                                      "invalid", "quarantine_path").write.parquet(f"{folder}/{HISTORY}"))
         publisher.publish(prepare)

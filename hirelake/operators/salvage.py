@@ -74,7 +74,7 @@ def salvage(catalog: HiringCatalog, batches: DataFrame, quarantine_root: str, pe
             untypable = F.col("outcome") == UNTYPABLE
             parts.append(rows.select("batch_id", "position", "target", F.when(~untypable, F.col("id")).alias("id"), "outcome",
                                      F.when(untypable, F.col("element")).alias("element")))
-        write_quarantine(quarantined, f"{folder}/quarantine")
+        write_quarantine(quarantined, f"{folder}/quarantine", unseen=True)
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)

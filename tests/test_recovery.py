@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 
 import pytest
 from comparing import normalize
@@ -13,6 +14,7 @@ from hirelake.catalog import HiringCatalog
 from hirelake.operators.batches import gate
 from hirelake.operators.components import connected_components
 from hirelake.operators.identity import connected_ids
+from hirelake.operators.publishing import Files
 from hirelake.plans import approx, forecast
 from hirelake.sources.csv_files import file_verdicts, records
 from hirelake.streaming import ingest_stream
@@ -131,3 +133,19 @@ def test_old_quarters_change_the_forecast(spark):
         rows = [(1, "n", dt.datetime(y, 2, 1), 1, 1) for y in range(2010, 2020) for _ in range(first if y < 2014 else 3)]
         return spark.createDataFrame(rows, HIRED_EMPLOYEES.schema)
     assert forecast.forecast_hires(hires(1)).collect() != forecast.forecast_hires(hires(9)).collect()
+
+
+def test_many_files_are_moved_at_a_time(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / "from" / f"file={i}").mkdir(parents=True)
+    (tmp_path / "from" / "_SUCCESS").touch()
+    files, waiting = Files(spark), threading.Barrier(8, timeout=20)
+
+    def slow(old, new):
+        # Goes on only when seven others are on their way, too.
+        waiting.wait()
+        files.rename(old, new)
+
+    files.move(f"{tmp_path}/from", f"{tmp_path}/to", "x-", slow)
+    assert sorted(p.name for p in (tmp_path / "to").iterdir()) == sorted(f"x-file={i}" for i in range(40))
+    assert [p.name for p in (tmp_path / "from").iterdir()] == ["_SUCCESS"]
