@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.catalog import HiringCatalog, replace_table
 from hirelake.operators.ingest import RECEIPT_SCHEMA, IngestPlan, plan_ingest, prepare_ingest, write_quarantine
+from hirelake.operators.publishing import Files
 from hirelake.plans import ingest_reports, reports
 from hirelake.session import configure
 from hirelake.tables import HIRE_BATCHES_SCHEMA
@@ -91,7 +92,7 @@ class _Publisher:
         plan, quarantined, receipts = prepare_ingest(self.catalog.specs, fresh, self.quarantine_root)
         for name in self.catalog.specs:
             self.catalog.conform(name, plan.appended(name)).write.parquet(f"{folder}/{name}")
-        write_quarantine(quarantined, f"{folder}/quarantine")
+        write_quarantine(quarantined, f"{folder}/quarantine", unseen=True)
         (receipts.withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
          .write.parquet(f"{folder}/{RECEIPTS_TABLE}"))
 
@@ -99,21 +100,12 @@ class _Publisher:
         """Move an epoch's files to where they belong; receipts go last."""
         folder = f"{self.epochs}/{epoch_id}"
         for name in self.catalog.specs:
-            self._move(f"{folder}/{name}", self.catalog.location(name), f"{self.stream}-{epoch_id}-", "part-")
-        self._move(f"{folder}/quarantine", self.quarantine_root, "", "file=")
-        self._move(f"{folder}/{RECEIPTS_TABLE}", self.catalog.location(RECEIPTS_TABLE),
-                   f"{self.stream}-{epoch_id}-", "part-")
-
-    def _move(self, source: str, target: str, prefix: str, kind: str) -> None:
-        old, new = self._path(source), self._path(target)
-        files = old.getFileSystem(self._hadoop())
-        if not files.exists(old):
-            return
-        files.mkdirs(new)
-        for status in files.listStatus(old):
-            name = status.getPath().getName()
-            if name.startswith(kind) and not files.rename(status.getPath(), self._path(f"{target}/{prefix}{name}")):
-                raise OSError(f"cannot move {name} to {target}")
+            self._move(f"{folder}/{name}", self.catalog.location(name), f"{self.stream}-{epoch_id}-")
+        self._move(f"{folder}/quarantine", self.quarantine_root, "")
+        self._move(f"{folder}/{RECEIPTS_TABLE}", self.catalog.location(RECEIPTS_TABLE), f"{self.stream}-{epoch_id}-")
+
+    def _move(self, source: str, target: str, prefix: str) -> None:
+        Files(self.catalog.spark).move(source, target, prefix)
 
 
 def ensure_receipts_table(catalog: HiringCatalog) -> None:
