@@ -118,6 +118,8 @@ def test_stored_report2_equals_dataframe_report(spark, odd):
     expected = reports.departments_above_mean(hires, departments, baseline_year=2021)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
     assert stored.report_names() == ["departments_above_mean", "hires_by_quarter"]
+    for view in ("stored_r2_hires", "stored_r2_departments"):
+        spark.catalog.dropTempView(view)
 
 
 def test_forecast_extends_a_linear_series(spark):
