@@ -111,6 +111,35 @@ def test_groups_are_the_same_however_long_a_short_list_is(spark, monkeypatch):
     assert {c for _, c in found[0]} == {0, len(chain), len(chain) + len(star), len(chain) + len(star) + 1}
 
 
+def test_large_groups_of_near_copies_make_few_pairs(spark, monkeypatch):
+    """Made-up copies of one text with few or many changed words; most of the latter are similar to some copies or to none."""
+    rng, docs = random.Random(4), []
+    for i in range(240):
+        words = [f"word{k}" for k in range(200)]
+        for k in rng.sample(range(200), rng.randrange(4, 12) if i % 3 else rng.randrange(14, 22)):
+            words[k] = f"new{i}x{k}"
+        docs.append(words)
+    sets = [set(zip(w, w[1:])) for w in docs]
+    label = list(range(len(docs)))
+    links = [(a, b) for b in label for a in range(b) if 180 * len(sets[a] & sets[b]) >= 80 * (len(sets[a]) + len(sets[b]))]
+    for _ in range(10):
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    made, stage = {}, near_duplicates.stage
+
+    def counting(rows, folder):
+        written = stage(rows, folder)
+        made[folder.rsplit("/", 1)[1].rsplit("-", 1)[0]] = written.count()
+        return written
+
+    monkeypatch.setattr(near_duplicates, "stage", counting)
+    monkeypatch.setattr(near_duplicates, "ROUNDS", 1)
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.find_near_duplicates(table, 2).collect()}
+    assert got == dict(enumerate(label)) and 10 < len(set(label)) < 200
+    assert made["remaining-pairs"] < 2 * len(docs)
+
+
 def test_repeated_passages(docs, none, texts, monkeypatch):
     monkeypatch.setattr(repeated_passages, "BLOCK_DOCUMENTS", 9)
     first: dict[bytes, int] = {}
