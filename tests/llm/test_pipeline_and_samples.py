@@ -82,6 +82,21 @@ def test_similar_sets_share_a_list():
                 assert (bits[0] != bits[1]).sum() <= 43, n
 
 
+def test_long_sets_share_a_band_only_if_similar():
+    """Made-up sets just at the threshold agree in a band; those that have a long phrase in common hardly ever do."""
+    rng, chance = np.random.default_rng(8), 0
+    bands = near_duplicates.bands_needed(0.8)
+    assert bands == near_duplicates.BANDS < near_duplicates.bands_needed(0.7)
+    for n in [*range(120, 400, 5), 3000]:
+        values = np.unique(rng.integers(0, 1 << 63, 3 * n, dtype=np.uint64))
+        rng.shuffle(values)
+        one, other, unrelated = values[:n], values[:n + n // 4], np.concatenate([values[:n // 10], values[2 * n:3 * n - n // 10]])
+        a, b, c = near_duplicates.band_keys([np.sort(x) for x in (one, other, unrelated)], bands)
+        assert (a == b).any(), n
+        chance += (a == c).any()
+    assert chance <= 3
+
+
 def test_ids_equal_the_librarys():
     from tokenizers import Tokenizer
     definition = tokenizer_file("word_bpe_49k.json").decode()
